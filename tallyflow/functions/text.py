@@ -26,7 +26,12 @@ def byte_length(col: Column | str) -> Column:
     return F.coalesce(F.octet_length(c), F.lit(0)).cast("long")
 
 
+# Characters trimmed around free-text labels: space, tab, newline, carriage
+# return, form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def normalise_label(col: Column | str) -> Column:
     """Trim surrounding white space and lower-case, for grouping free text labels."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.lower(F.trim(c))
+    return F.lower(F.btrim(c, F.lit(WHITE_SPACE)))
