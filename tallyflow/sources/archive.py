@@ -7,6 +7,7 @@ column, so any one of them stands for the message.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +51,10 @@ def stream_archive(
     reader = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if os.path.isfile(path):
+        # A stream watches a folder: watch the file's folder for that one name.
+        reader = reader.option("pathGlobFilter", os.path.basename(path))
+        path = os.path.dirname(path)
     return _topic_filter(reader.parquet(path), topics)
 
 
