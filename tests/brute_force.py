@@ -133,3 +133,36 @@ def decode(value: bytes | None):
     except Bad:
         return "bad_value", False, None
     return None, False, rec
+
+
+def decoded_messages(folder: str) -> list[dict]:
+    """Distinct transaction messages decoded row by row (dates as epoch milliseconds)."""
+    import os
+
+    import duckdb
+
+    path = os.path.join(folder, "topic_archive.parquet")
+    rows = duckdb.sql(
+        f"""SELECT DISTINCT "partition", "offset", epoch_us("timestamp") AS ts, value
+            FROM '{path}' WHERE topic = 'transaction'"""
+    ).fetchall()
+    out = []
+    for p, o, ts, v in rows:
+        err, _, rec = decode(v)
+        if err is None and rec is not None:
+            out.append({"partition": p, "offset": o, "ts": ts, **rec})
+    return out
+
+
+def latest_by_id(decoded: list[dict]) -> dict:
+    """transactionId -> (winning record, deliveries)."""
+    best, count = {}, {}
+    for r in decoded:
+        tid = r["transactionId"]
+        if tid is None:
+            continue
+        count[tid] = count.get(tid, 0) + 1
+        rank = (r["ts"], r["partition"], r["offset"])
+        if tid not in best or rank > best[tid][0]:
+            best[tid] = (rank, r)
+    return {k: (v[1], count[k]) for k, v in best.items()}
