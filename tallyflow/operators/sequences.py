@@ -93,7 +93,8 @@ def customer_sessions(latest: DataFrame, gap_minutes: int = 30, block_micros: in
     block_start = starts.groupBy("customerId", "_block").agg(F.max("_start").alias("_bstart"))
     earlier = cust.rowsBetween(Window.unboundedPreceding, -1)
     carried = block_start.select("customerId", "_block", F.max("_bstart").over(earlier).alias("_carry"))
-    upto = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A range frame includes purchases at the same instant, which always share a session.
+    upto = in_block.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     assigned = starts.withColumn("_local_start", F.max("_start").over(upto)).join(
         carried, ["customerId", "_block"]
     )
