@@ -66,6 +66,15 @@ def last_value(entries: Column, key: str) -> Column:
     return F.try_element_at(hits, F.lit(-1))["value"]
 
 
+def field_value(parsed: Column, entries: Column, has_repeats: Column, key: str) -> Column:
+    """Value of ``key``, the last one when the object repeats a key.
+
+    A direct map lookup (compiled code) serves the usual payload; only payloads
+    that repeat a key pay for scanning all entries.
+    """
+    return F.when(has_repeats, last_value(entries, key)).otherwise(F.try_element_at(parsed, F.lit(key)))
+
+
 def _is_number_kind(kind: Column) -> Column:
     return kind.isin(*_INT_KINDS, *_FLOAT_KINDS) | kind.startswith("DECIMAL")
 
@@ -143,19 +152,24 @@ def parse_transaction_payload(df: DataFrame, value: str = "value") -> DataFrame:
                     empty.alias("_empty"),
                     utf8_ok.alias("_utf8"),
                     null_record.alias("_null_record"),
-                    F.map_entries(parsed).alias("_entries"),
+                    parsed.alias("_map"),
                 )
             )
         ),
     )
 
-    entries = F.col("_entries")
-    unknown = F.exists(entries, lambda e: ~e["key"].isin(*TRANSACTION_FIELDS))
-    raws = [last_value(entries, f).alias(f"_v_{f}") for f in TRANSACTION_FIELDS]
-    stage2 = stage1.select(
-        "*",
-        F.inline(F.array(F.struct(unknown.alias("_unknown"), *raws))),
-    ).drop("_entries")
+    parsed_map = F.col("_map")
+    keys = F.map_keys(parsed_map)
+    known = F.array(*[F.lit(f) for f in TRANSACTION_FIELDS])
+    unknown = F.when(parsed_map.isNotNull(), F.size(F.array_except(keys, known)) > 0)
+    has_repeats = F.size(keys) != F.size(F.array_distinct(keys))
+    entries = F.map_entries(parsed_map)
+    raws = [field_value(parsed_map, entries, F.col("_repeats"), f).alias(f"_v_{f}") for f in TRANSACTION_FIELDS]
+    stage2 = (
+        stage1.select("*", F.inline(F.array(F.struct(unknown.alias("_unknown"), has_repeats.alias("_repeats")))))
+        .select("*", F.inline(F.array(F.struct(*raws))))
+        .drop("_map", "_repeats")
+    )
 
     kinds = [F.schema_of_variant(F.col(f"_v_{f}")).alias(f"_k_{f}") for f in TRANSACTION_FIELDS]
     stage3 = stage2.select("*", F.inline(F.array(F.struct(*kinds))))

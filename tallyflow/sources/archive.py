@@ -31,10 +31,17 @@ def read_archive(
     """Batch read of an archive, optionally restricted to some topics.
 
     The topic filter reaches the Parquet scan, so row groups (or topic
-    partition folders) of other topics are skipped.
+    partition folders) of other topics are skipped.  Decoding is CPU-bound and
+    runs where the rows are read; when the archive yields fewer input splits
+    than the session has task slots (one large row group, say), the rows are
+    spread round-robin over the slots first.  A large archive already yields
+    many splits and is left as it is.
     """
-    df = spark.read.schema(ENVELOPE).parquet(path)
-    return _topic_filter(df, topics)
+    df = _topic_filter(spark.read.schema(ENVELOPE).parquet(path), topics)
+    slots = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        df = df.repartition(slots)
+    return df
 
 
 def stream_archive(
