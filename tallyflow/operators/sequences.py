@@ -26,15 +26,25 @@ def running_customer_spend(current: DataFrame, block_micros: int = HOUR_MICROS)
     """Purchase number and cumulative spend within (customerId, currency).
 
     Rows are ordered by transactionDate, then transactionId; purchase_no
-    starts at 1 and cumulative_spend includes the row itself.
+    starts at 1 and cumulative_spend includes the row itself.  The rows are
+    shuffled once, by (customer, currency, block); block totals come from the
+    already partitioned rows, and only the small block table moves again.
     """
     key = ["customerId", "currency"]
     rows = current.where(F.col("customerId").isNotNull() & F.col("transactionDate").isNotNull()).select(
         *key, "transactionId", "transactionDate", "totalAmount", _block("transactionDate", block_micros)
     )
-    per_block = rows.groupBy(*key, "_block").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("totalAmount").alias("_s")
+    block = Window.partitionBy(*key, "_block")
+    ordered = block.orderBy("transactionDate", "transactionId")
+    local = rows.select(
+        *key,
+        "_block",
+        "transactionId",
+        "transactionDate",
+        F.row_number().over(ordered).alias("_rn"),
+        F.sum("totalAmount").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_run"),
     )
+    per_block = local.groupBy(*key, "_block").agg(F.max("_rn").alias("_n"), F.max_by("_run", "_rn").alias("_s"))
     before = Window.partitionBy(*key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_block.select(
         *key,
@@ -42,19 +52,6 @@ def running_customer_spend(current: DataFrame, block_micros: int = HOUR_MICROS)
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_prior_n"),
         F.coalesce(F.sum("_s").over(before), F.lit(0.0)).alias("_prior_s"),
     )
-    within = (
-        Window.partitionBy(*key, "_block")
-        .orderBy("transactionDate", "transactionId")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    local = rows.select(
-        *key,
-        "_block",
-        "transactionId",
-        "transactionDate",
-        F.row_number().over(Window.partitionBy(*key, "_block").orderBy("transactionDate", "transactionId")).alias("_rn"),
-        F.sum("totalAmount").over(within).alias("_run"),
-    )
     joined = local.join(carried, [*key, "_block"])
     return joined.select(
         "transactionId",
@@ -71,34 +68,53 @@ def customer_sessions(latest: DataFrame, gap_minutes: int = 30, block_micros: in
 
     session_end is the last purchase time plus the gap.  Built as
     gaps-and-islands over time blocks so a busy customer's long sessions are
-    processed by many tasks.
+    processed by many tasks:
+
+    1. rows are shuffled once by (customer, block) and ordered in the block;
+       a purchase whose predecessor in the block is at least ``gap`` earlier
+       starts a session, and each row keeps the latest such start before it;
+    2. a per-block table (first and last time, last inner start) is ordered
+       per customer over blocks to decide whether each block's first purchase
+       starts a session and which start carries in from earlier blocks;
+    3. each row's session start is its inner start, else its block's first
+       purchase when that starts a session, else the carried start.
     """
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
     rows = latest.where(F.col("customerId").isNotNull() & F.col("transactionDate").isNotNull()).select(
         "customerId", "transactionDate", "totalAmount", _block("transactionDate", block_micros)
     )
-    cust = Window.partitionBy("customerId").orderBy("_block")
-    block_max = rows.groupBy("customerId", "_block").agg(F.max("transactionDate").alias("_bmax"))
-    prev_block = block_max.select("customerId", "_block", F.lag("_bmax").over(cust).alias("_prev_block_max"))
-
     in_block = Window.partitionBy("customerId", "_block").orderBy("transactionDate")
-    with_prev = rows.withColumn("_prev_local", F.lag("transactionDate").over(in_block)).join(
-        prev_block, ["customerId", "_block"]
-    )
-    prev = F.coalesce(F.col("_prev_local"), F.col("_prev_block_max"))
-    starts = with_prev.withColumn(
-        "_start", F.when(prev.isNull() | (F.col("transactionDate") >= prev + gap), F.col("transactionDate"))
+    prev_local = F.lag("transactionDate").over(in_block)
+    flagged = rows.withColumn(
+        "_inner_start",
+        F.when(prev_local.isNotNull() & (F.col("transactionDate") >= prev_local + gap), F.col("transactionDate")),
     )
-
-    block_start = starts.groupBy("customerId", "_block").agg(F.max("_start").alias("_bstart"))
-    earlier = cust.rowsBetween(Window.unboundedPreceding, -1)
-    carried = block_start.select("customerId", "_block", F.max("_bstart").over(earlier).alias("_carry"))
     # A range frame includes purchases at the same instant, which always share a session.
     upto = in_block.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    assigned = starts.withColumn("_local_start", F.max("_start").over(upto)).join(
-        carried, ["customerId", "_block"]
+    local = flagged.withColumn("_run_start", F.max("_inner_start").over(upto))
+
+    blocks = local.groupBy("customerId", "_block").agg(
+        F.min("transactionDate").alias("_first"),
+        F.max("transactionDate").alias("_last_in_block"),
+        F.max("_inner_start").alias("_last_inner"),
+    )
+    cust = Window.partitionBy("customerId").orderBy("_block")
+    prev_last = F.lag("_last_in_block").over(cust)
+    resolved = blocks.select(
+        "customerId",
+        "_block",
+        "_last_inner",
+        F.when(prev_last.isNull() | (F.col("_first") >= prev_last + gap), F.col("_first")).alias("_first_start"),
+    )
+    block_last_start = F.coalesce(F.col("_last_inner"), F.col("_first_start"))
+    carried = resolved.select(
+        "customerId",
+        "_block",
+        "_first_start",
+        F.max(block_last_start).over(cust.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
     )
-    session_start = F.coalesce(F.col("_local_start"), F.col("_carry"))
+    assigned = local.join(carried, ["customerId", "_block"])
+    session_start = F.coalesce(F.col("_run_start"), F.col("_first_start"), F.col("_carry"))
     return (
         assigned.groupBy("customerId", session_start.alias("session_start"))
         .agg(

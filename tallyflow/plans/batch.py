@@ -236,7 +236,7 @@ def top_products_by_units(spark: SparkSession, folder: str, k: int = 10) -> Data
 
 
 def top_customers_share(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
-    return analytics.top_customers_share(inputs.current(spark, folder), k)
+    return analytics.top_customers_share(inputs.materialised(inputs.current(spark, folder)), k)
 
 
 def customer_spend_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,7 +248,7 @@ def category_brand_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quantity_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.quantity_distribution(inputs.current(spark, folder))
+    return analytics.quantity_distribution(inputs.materialised(inputs.current(spark, folder)))
 
 
 def amount_mismatch_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -256,7 +256,7 @@ def amount_mismatch_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def spend_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.spend_outliers(inputs.current(spark, folder))
+    return analytics.spend_outliers(inputs.materialised(inputs.current(spark, folder)))
 
 
 def category_spellings(spark: SparkSession, folder: str) -> DataFrame:
@@ -264,15 +264,15 @@ def category_spellings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def new_customers_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.new_customers_daily(inputs.current(spark, folder))
+    return analytics.new_customers_daily(inputs.materialised(inputs.current(spark, folder)))
 
 
 def customer_weekly_cohorts(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.customer_weekly_cohorts(inputs.current(spark, folder))
+    return analytics.customer_weekly_cohorts(inputs.materialised(inputs.current(spark, folder)))
 
 
 def running_customer_spend(spark: SparkSession, folder: str) -> DataFrame:
-    return sequences.running_customer_spend(inputs.current(spark, folder))
+    return sequences.running_customer_spend(inputs.materialised(inputs.current(spark, folder)))
 
 
 def approx_distinct_customers_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -284,7 +284,7 @@ def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
-    return sketches.heavy_hitter_products(inputs.current(spark, folder))
+    return sketches.heavy_hitter_products(inputs.materialised(inputs.current(spark, folder)))
 
 
 def stratified_transaction_sample(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:

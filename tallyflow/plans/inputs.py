@@ -9,6 +9,7 @@ from tallyflow.operators.decode import decode_activity, decode_transactions, par
 from tallyflow.schema import ACTIVITY_TOPIC, TRANSACTION_TOPIC
 from tallyflow.sources.archive import distinct_messages, read_archive
 from tallyflow.sources.tables import read_table, table_path
+from tallyflow.streaming.sinks import shared_folder
 
 DECODED_KEEP = ("partition", "offset", "key", "timestamp")
 
@@ -19,7 +20,7 @@ def archive_path(folder: str) -> str:
 
 def messages(spark: SparkSession, folder: str, topic: str | None = TRANSACTION_TOPIC) -> DataFrame:
     """Distinct messages of a topic (all topics when ``topic`` is None)."""
-    return distinct_messages(read_archive(spark, archive_path(folder), topic))
+    return distinct_messages(read_archive(spark, archive_path(folder), topic, spread=False))
 
 
 def parsed_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,6 +56,18 @@ def current(spark: SparkSession, folder: str) -> DataFrame:
     return history_upsert(history(spark, folder), decoded_with_copies(spark, folder))
 
 
+def materialised(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the session's shared checkpoint folder and read it from there.
+
+    Used for inputs that a job reads more than once (a table joined back to
+    its own aggregates, or model training that passes over its data many
+    times): the decode and deduplication behind them then run once, and the
+    cut lineage survives the loss of executors.
+    """
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def activity(spark: SparkSession, folder: str) -> DataFrame:
     return decode_activity(messages(spark, folder, ACTIVITY_TOPIC))
 

@@ -15,7 +15,7 @@ from tallyflow.streaming.sinks import new_run, run_to_end, start_file_sink
 
 def train_and_save_fraud_model(spark: SparkSession, folder: str, model_path: str) -> PipelineModel:
     """Train on labelled purchases before the cutoff and save the model for the scoring stream."""
-    model = models.train_fraud_model(inputs.current(spark, folder), inputs.disputes(spark, folder))
+    model = models.train_fraud_model(inputs.materialised(inputs.current(spark, folder)), inputs.disputes(spark, folder))
     model.write().overwrite().save(model_path)
     return model
 
@@ -24,7 +24,8 @@ def fraud_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Fraud probability of every purchase dated on or after the training cutoff."""
     run = new_run(spark, "fraud_model")
     model = train_and_save_fraud_model(spark, folder, run.sub("model"))
-    return models.fraud_scores(inputs.current(spark, folder), inputs.disputes(spark, folder), model)
+    current = inputs.materialised(inputs.current(spark, folder))
+    return models.fraud_scores(current, inputs.disputes(spark, folder), model)
 
 
 def fraud_score_stream(spark: SparkSession, folder: str, threshold: float = 0.5) -> DataFrame:
@@ -44,8 +45,8 @@ def fraud_score_stream(spark: SparkSession, folder: str, threshold: float = 0.5)
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
-    return models.customer_segments(inputs.current(spark, folder))
+    return models.customer_segments(inputs.materialised(inputs.current(spark, folder)))
 
 
 def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    return models.product_recommendations(inputs.current(spark, folder))
+    return models.product_recommendations(inputs.materialised(inputs.current(spark, folder)))

@@ -26,7 +26,7 @@ def _topic_filter(df: DataFrame, topics: str | Iterable[str] | None) -> DataFram
 
 
 def read_archive(
-    spark: SparkSession, path: str, topics: str | Iterable[str] | None = None
+    spark: SparkSession, path: str, topics: str | Iterable[str] | None = None, spread: bool = True
 ) -> DataFrame:
     """Batch read of an archive, optionally restricted to some topics.
 
@@ -35,11 +35,12 @@ def read_archive(
     runs where the rows are read; when the archive yields fewer input splits
     than the session has task slots (one large row group, say), the rows are
     spread round-robin over the slots first.  A large archive already yields
-    many splits and is left as it is.
+    many splits and is left as it is.  Pass ``spread=False`` when a shuffle
+    follows before any decoding anyway.
     """
     df = _topic_filter(spark.read.schema(ENVELOPE).parquet(path), topics)
     slots = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    if spread and df.rdd.getNumPartitions() < slots:
         df = df.repartition(slots)
     return df
 
@@ -65,14 +66,15 @@ def stream_archive(
     return _topic_filter(reader.parquet(path), topics)
 
 
-def distinct_messages(df: DataFrame, key: Iterable[str] = MESSAGE_KEY) -> DataFrame:
+def distinct_messages(df: DataFrame) -> DataFrame:
     """One row per message: drop archive copies of the same (topic, partition, offset).
 
-    Runs as a hash aggregate with map-side combine, so copies within an input
-    split collapse before the shuffle, and only the columns used downstream
-    travel through it.
+    Copies are equal in every column, so a whole-row ``distinct`` removes
+    exactly them.  It runs as a hash aggregate with map-side combine (copies
+    within an input split collapse before the shuffle); keeping a first value
+    per key instead would force a sort-based aggregate over binary payloads.
     """
-    return df.dropDuplicates(list(key))
+    return df.distinct()
 
 
 def distinct_messages_streaming(
