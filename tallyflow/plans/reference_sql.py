@@ -12,11 +12,22 @@ import os
 SQL_FOLDER = os.path.join(os.path.dirname(__file__), "sql")
 
 
+# A report file whose first line is this marker is appended to the shared
+# definitions of decoded transactions in ``_transactions.sql``.
+USES_TRANSACTIONS = "-- uses: transactions"
+
+
+def _read(name: str) -> str:
+    with open(os.path.join(SQL_FOLDER, name), encoding="utf-8") as fh:
+        return fh.read()
+
+
 def reference_sql() -> dict[str, str]:
-    """Report name -> SQL text."""
+    """Report name -> complete SQL text."""
+    shared = _read("_transactions.sql")
     out = {}
     for name in sorted(os.listdir(SQL_FOLDER)):
-        if name.endswith(".sql"):
-            with open(os.path.join(SQL_FOLDER, name), encoding="utf-8") as fh:
-                out[name[:-4]] = fh.read()
+        if name.endswith(".sql") and not name.startswith("_"):
+            text = _read(name)
+            out[name[:-4]] = shared + text if text.startswith(USES_TRANSACTIONS) else text
     return out

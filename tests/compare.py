@@ -23,7 +23,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -33,16 +33,33 @@ def _norm(v):
     if isinstance(v, bytes):
         return v.hex()
     if hasattr(v, "__float__") and not isinstance(v, (int, bool)):
-        return float(f"{float(v):.9g}")
+        return float(v)
     return v
 
 
+def _coarse(row: tuple) -> str:
+    return repr(tuple(float(f"{x:.6g}") if isinstance(x, float) else x for x in row))
+
+
 def rows_of_spark(df) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_coarse)
 
 
 def rows_of_sql(con, sql: str) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=_coarse)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def same_rows(a: list[tuple], b: list[tuple]) -> bool:
+    """Equal row lists, with floats equal to a relative 1e-9 (sums may run in another order)."""
+    return len(a) == len(b) and all(
+        len(x) == len(y) and all(_same(p, q) for p, q in zip(x, y)) for x, y in zip(a, b)
+    )
 
 
 def diff(a: list[tuple], b: list[tuple], limit: int = 5) -> str:
