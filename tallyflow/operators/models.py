@@ -11,7 +11,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -35,6 +35,8 @@ NUMERIC_FEATURES = [
     "prior_avg_amount",
     "amount_to_prior_avg",
     "amount_gap",
+    "night",
+    "gift_card",
 ]
 
 
@@ -53,6 +55,15 @@ def fraud_labels(current: DataFrame, disputes: DataFrame) -> DataFrame:
     return joined.withColumn("label", label).drop("_fraud", "_closed")
 
 
+def _habit_features() -> list:
+    """Night-time purchase (00:00-04:59 UTC) and gift-card payment, as 0/1."""
+    hour = F.hour(F.col("transactionDate"))
+    return [
+        F.coalesce((hour < 5).cast("double"), F.lit(0.0)).alias("night"),
+        F.coalesce((normalise_label("paymentMethod") == "gift_card").cast("double"), F.lit(0.0)).alias("gift_card"),
+    ]
+
+
 def fraud_features(current: DataFrame) -> DataFrame:
     """Features from each transaction's own fields and the same customer's earlier purchases.
 
@@ -77,6 +88,7 @@ def fraud_features(current: DataFrame) -> DataFrame:
         prior_avg.alias("prior_avg_amount"),
         F.when(prior_avg > 0, F.col("totalAmount") / prior_avg).otherwise(F.lit(0.0)).alias("amount_to_prior_avg"),
         (F.col("totalAmount") - expected).alias("amount_gap"),
+        *_habit_features(),
         normalise_label("paymentMethod").alias("payment_key"),
         normalise_label("productCategory").alias("category_key"),
         F.col("currency").cast("string").alias("currency_key"),
@@ -96,10 +108,13 @@ def fraud_pipeline(seed: int = 11) -> Pipeline:
     assembler = VectorAssembler(
         inputCols=NUMERIC_FEATURES + encoder.getOutputCols(), outputCol="features", handleInvalid="keep"
     )
-    gbt = GBTClassifier(
-        featuresCol="features", labelCol="label", weightCol="weight", maxIter=40, maxDepth=4, stepSize=0.1, seed=seed
+    # A random forest of shallow-ish trees: positives are rare, and averaging
+    # many trees keeps the model from memorising them.
+    forest = RandomForestClassifier(
+        featuresCol="features", labelCol="label", weightCol="weight", numTrees=200, maxDepth=6,
+        minInstancesPerNode=10, seed=seed,
     )
-    return Pipeline(stages=[*indexers, encoder, assembler, gbt])
+    return Pipeline(stages=[*indexers, encoder, assembler, forest])
 
 
 def train_fraud_model(current: DataFrame, disputes: DataFrame, cutoff: datetime | str = TRAIN_CUTOFF) -> PipelineModel:
@@ -159,6 +174,7 @@ def stream_fraud_features(purchases: DataFrame, stats: DataFrame) -> DataFrame:
         prior_avg.alias("prior_avg_amount"),
         F.when(prior_avg > 0, F.col("totalAmount") / prior_avg).otherwise(F.lit(0.0)).alias("amount_to_prior_avg"),
         (F.col("totalAmount") - expected).alias("amount_gap"),
+        *_habit_features(),
         normalise_label("paymentMethod").alias("payment_key"),
         normalise_label("productCategory").alias("category_key"),
         F.col("currency").cast("string").alias("currency_key"),

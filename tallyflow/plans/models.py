@@ -28,7 +28,7 @@ def fraud_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return models.fraud_scores(current, inputs.disputes(spark, folder), model)
 
 
-def fraud_score_stream(spark: SparkSession, folder: str, threshold: float = 0.5) -> DataFrame:
+def fraud_score_stream(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:
     """Score purchases as they arrive with the saved model; write high scores to an alert output."""
     run = new_run(spark, "fraud_alerts")
     train_and_save_fraud_model(spark, folder, run.sub("model"))
