@@ -37,6 +37,24 @@ def transaction_validation(spark: SparkSession, folder: str) -> DataFrame:
     return inputs.parsed_transactions(spark, folder).select("partition", "offset", "error", "null_record")
 
 
+def topic_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every message of topic transaction with its envelope, key and value as hexadecimal text."""
+    msgs = inputs.messages(spark, folder)
+    return msgs.select(
+        F.hex("key").alias("key_hex"), F.hex("value").alias("value_hex"), "topic", "partition", "offset", "timestamp"
+    )
+
+
+def value_projection(spark: SparkSession, folder: str) -> DataFrame:
+    """The payload of every transaction message, metadata dropped (value as hexadecimal text)."""
+    return inputs.messages(spark, folder).select("partition", "offset", F.hex("value").alias("value_hex"))
+
+
+def text_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Every transaction payload as UTF-8 text, invalid bytes replaced by U+FFFD (batch form)."""
+    return raw_lines(inputs.messages(spark, folder))
+
+
 def activity_event_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Browse events of topic activity as typed rows."""
     return inputs.activity(spark, folder)
