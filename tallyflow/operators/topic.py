@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyflow.functions.text import byte_length, hex_text
+from tallyflow.functions.text import hex_text
 
 # Offsets per block when a running value is computed along a partition.
 OFFSET_BLOCK = 1 << 20
@@ -36,18 +36,21 @@ def compaction(messages: DataFrame) -> DataFrame:
     )
 
 
-def partition_offset_ranges(messages: DataFrame) -> DataFrame:
-    """Offset range, count, gaps, time range, payload bytes and tombstones per partition."""
+def partition_offset_ranges(sizes: DataFrame) -> DataFrame:
+    """Offset range, count, gaps, time range, payload bytes and tombstones per partition.
+
+    ``sizes`` has one row per message with ``value_len`` (null for a tombstone).
+    """
     return (
-        messages.groupBy("topic", "partition")
+        sizes.groupBy("topic", "partition")
         .agg(
             F.min("offset").alias("min_offset"),
             F.max("offset").alias("max_offset"),
             F.count(F.lit(1)).alias("messages"),
             F.min("timestamp").alias("first_ts"),
             F.max("timestamp").alias("last_ts"),
-            F.sum(byte_length("value")).alias("value_bytes"),
-            F.count(F.when(F.col("value").isNull(), 1)).alias("tombstones"),
+            F.sum(F.coalesce(F.col("value_len"), F.lit(0))).alias("value_bytes"),
+            F.count(F.when(F.col("value_len").isNull(), 1)).alias("tombstones"),
         )
         .select(
             "topic",
@@ -90,10 +93,10 @@ def utc_minute(ts: Column) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 60) * 60)
 
 
-def throughput_per_minute(messages: DataFrame) -> DataFrame:
+def throughput_per_minute(sizes: DataFrame) -> DataFrame:
     """Messages and bytes per topic and minute, with the busiest partition's share."""
-    per_partition = messages.groupBy("topic", utc_minute(F.col("timestamp")).alias("minute"), "partition").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(byte_length("value")).alias("b")
+    per_partition = sizes.groupBy("topic", utc_minute(F.col("timestamp")).alias("minute"), "partition").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.coalesce(F.col("value_len"), F.lit(0))).alias("b")
     )
     return (
         per_partition.groupBy("topic", "minute")
@@ -108,14 +111,14 @@ def throughput_per_minute(messages: DataFrame) -> DataFrame:
     )
 
 
-def payload_size_profile(messages: DataFrame, quantile: float = 0.99) -> DataFrame:
+def payload_size_profile(sizes: DataFrame, quantile: float = 0.99) -> DataFrame:
     """Sizes per topic, with an exact nearest-rank percentile.
 
     The percentile comes from the histogram of value lengths: one row per
     (topic, length), whose count is bounded by the largest payload size, not
     by the number of messages.
     """
-    sized = messages.select("topic", F.octet_length("value").cast("long").alias("len"))
+    sized = sizes.select("topic", F.col("value_len").alias("len"))
     hist = sized.groupBy("topic", "len").agg(F.count(F.lit(1)).alias("n"))
     non_null = hist.where(F.col("len").isNotNull())
     run = Window.partitionBy("topic").orderBy("len").rowsBetween(Window.unboundedPreceding, Window.currentRow)

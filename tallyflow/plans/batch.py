@@ -178,28 +178,32 @@ def group_offset_resume(spark: SparkSession, folder: str, group: str = "txn-type
 
 
 def topic_compaction(spark: SparkSession, folder: str) -> DataFrame:
-    return topic.compaction(inputs.messages(spark, folder, None))
+    # Copies share offset and value, so the latest-per-key aggregate needs no prior dedup.
+    archived = inputs.read_archive(spark, inputs.archive_path(folder), None, spread=False)
+    return topic.compaction(archived.select("topic", "partition", "key", "offset", "value"))
 
 
 def partition_offset_ranges(spark: SparkSession, folder: str) -> DataFrame:
-    return topic.partition_offset_ranges(inputs.messages(spark, folder, None))
+    return topic.partition_offset_ranges(inputs.message_sizes(spark, folder))
 
 
 def out_of_order_timestamps(spark: SparkSession, folder: str) -> DataFrame:
-    return topic.out_of_order(inputs.messages(spark, folder, None))
+    return topic.out_of_order(inputs.messages(spark, folder, None, ["topic", "partition", "offset", "timestamp"]))
 
 
 def topic_throughput_per_minute(spark: SparkSession, folder: str) -> DataFrame:
-    return topic.throughput_per_minute(inputs.messages(spark, folder, None))
+    return topic.throughput_per_minute(inputs.message_sizes(spark, folder))
 
 
 def payload_size_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return topic.payload_size_profile(inputs.messages(spark, folder, None))
+    return topic.payload_size_profile(inputs.message_sizes(spark, folder))
 
 
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     commits = inputs.commits(spark, folder).dropDuplicates()
-    return topic.consumer_lag(commits, inputs.messages(spark, folder, None).select("topic", "partition", "offset"))
+    positions = inputs.read_archive(spark, inputs.archive_path(folder), None, spread=False)
+    # Log bounds are min/max per partition: archive copies cannot change them.
+    return topic.consumer_lag(commits, positions.select("topic", "partition", "offset"))
 
 
 def commit_regressions(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,9 +18,27 @@ def archive_path(folder: str) -> str:
     return table_path(folder, "topic_archive")
 
 
-def messages(spark: SparkSession, folder: str, topic: str | None = TRANSACTION_TOPIC) -> DataFrame:
-    """Distinct messages of a topic (all topics when ``topic`` is None)."""
-    return distinct_messages(read_archive(spark, archive_path(folder), topic, spread=False))
+def messages(
+    spark: SparkSession, folder: str, topic: str | None = TRANSACTION_TOPIC, columns: list | None = None
+) -> DataFrame:
+    """Distinct messages of a topic (all topics when ``topic`` is None).
+
+    ``columns`` (names or expressions) are projected before archive copies are
+    removed.  Copies agree in every column, so this is exact, and a report
+    that needs only positions and sizes never shuffles payload bytes.
+    """
+    archived = read_archive(spark, archive_path(folder), topic, spread=False)
+    if columns is not None:
+        archived = archived.select(*columns)
+    return distinct_messages(archived)
+
+
+def message_sizes(spark: SparkSession, folder: str, topic: str | None = None) -> DataFrame:
+    """Distinct messages as (topic, partition, offset, timestamp, value_len); value_len is null for tombstones."""
+    from pyspark.sql import functions as F
+
+    cols = ["topic", "partition", "offset", "timestamp", F.octet_length("value").cast("long").alias("value_len")]
+    return messages(spark, folder, topic, cols)
 
 
 def parsed_transactions(spark: SparkSession, folder: str) -> DataFrame:
