@@ -17,7 +17,7 @@ from tallyflow.functions.text import utf8_text
 from tallyflow.operators import analytics, catalog as cat, current as cur, disputes as disp
 from tallyflow.operators import sequences, sketches, topic
 from tallyflow.operators.analytics import utc_date
-from tallyflow.operators.decode import accepted, decode_transactions, raw_lines, rejected
+from tallyflow.operators.decode import decode_transactions, raw_lines, rejected
 from tallyflow.plans import inputs
 from tallyflow.schema import TRANSACTION_FIELDS, TRANSACTION_TOPIC
 

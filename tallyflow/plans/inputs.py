@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyflow.operators.current import dedup_latest, history_upsert
 from tallyflow.operators.decode import decode_activity, decode_transactions, parse_transactions
 from tallyflow.schema import ACTIVITY_TOPIC, TRANSACTION_TOPIC
-from tallyflow.sources.archive import distinct_messages, read_archive
+from tallyflow.sources.archive import distinct_messages, read_archive, stream_archive
 from tallyflow.sources.tables import read_table, table_path
 from tallyflow.streaming.sinks import shared_folder
 
@@ -41,6 +41,11 @@ def message_sizes(spark: SparkSession, folder: str, topic: str | None = None) ->
     return messages(spark, folder, topic, cols)
 
 
+def archive_stream(spark: SparkSession, folder: str, topic: str | None = TRANSACTION_TOPIC) -> DataFrame:
+    """The topic archive read as a stream (a stand-in for the live topic)."""
+    return stream_archive(spark, archive_path(folder), topic)
+
+
 def parsed_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct transaction message with its validation outcome and typed fields."""
     return parse_transactions(messages(spark, folder))

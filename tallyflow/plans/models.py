@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tallyflow.operators import models
 from tallyflow.plans import inputs
-from tallyflow.plans.streams import _source
 from tallyflow.streaming import pipelines as pipe
 from tallyflow.streaming.sinks import new_run, run_to_end, start_file_sink
 
@@ -34,7 +33,7 @@ def fraud_score_stream(spark: SparkSession, folder: str, threshold: float = 0.8)
     train_and_save_fraud_model(spark, folder, run.sub("model"))
     model = PipelineModel.load(run.sub("model"))
     stats = models.customer_stats(inputs.history(spark, folder))
-    purchases = pipe.typed_records(pipe._dedup(_source(spark, folder), pipe.DEFAULT_DEDUP_HORIZON), strict=False)
+    purchases = pipe.typed_records(pipe.drop_copies(inputs.archive_stream(spark, folder), pipe.DEFAULT_DEDUP_HORIZON), strict=False)
     scored = models.score_fraud(model, models.stream_fraud_features(purchases, stats))
     alerts = scored.where(F.col("fraud_score") >= threshold).select(
         "partition", "offset", "transactionId", "customerId", "totalAmount", "transactionDate", "fraud_score"

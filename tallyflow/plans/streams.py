@@ -16,8 +16,6 @@ from tallyflow.functions.text import hex_text
 from tallyflow.operators.analytics import utc_date
 from tallyflow.operators.current import new_history_rows
 from tallyflow.plans import inputs
-from tallyflow.schema import TRANSACTION_TOPIC
-from tallyflow.sources.archive import stream_archive
 from tallyflow.streaming import pipelines as pipe
 from tallyflow.streaming.sinks import (
     RECORD_COLUMNS,
@@ -31,14 +29,11 @@ from tallyflow.streaming.sinks import (
 LINE_SCHEMA = "partition INT, offset BIGINT, line STRING"
 
 
-def _source(spark: SparkSession, folder: str, topic: str | None = TRANSACTION_TOPIC) -> DataFrame:
-    return stream_archive(spark, inputs.archive_path(folder), topic)
-
 
 def run_raw_job(spark: SparkSession, folder: str, name: str = "raw_topic_lines") -> DataFrame:
     run = new_run(spark, name)
     query = pipe.raw_pipeline(
-        _source(spark, folder), run.output, run.checkpoint, query_name=f"{name}-{run.root[-8:]}",
+        inputs.archive_stream(spark, folder), run.output, run.checkpoint, query_name=f"{name}-{run.root[-8:]}",
         available_now=True, dedup_horizon=pipe.DEFAULT_DEDUP_HORIZON,
     )
     run_to_end(query)
@@ -60,7 +55,7 @@ def transaction_topic_json_lines(spark: SparkSession, folder: str, strict: bool
     """Typed job writing one JSON line per accepted record (with its partition and offset)."""
     run = new_run(spark, "transaction_json_lines")
     query = pipe.transaction_pipeline(
-        _source(spark, folder), run.output, run.checkpoint, strict=strict, with_position=True,
+        inputs.archive_stream(spark, folder), run.output, run.checkpoint, strict=strict, with_position=True,
         query_name=f"typed-{run.root[-8:]}", available_now=True, dedup_horizon=pipe.DEFAULT_DEDUP_HORIZON,
     )
     run_to_end(query)
@@ -71,7 +66,7 @@ def transaction_quarantine_ingest(spark: SparkSession, folder: str) -> DataFrame
     """Ingest that never stops: returns the quarantine of rejected messages."""
     run = new_run(spark, "quarantine_ingest")
     query = pipe.quarantine_pipeline(
-        _source(spark, folder), run.sub("typed"), run.sub("quarantine"), run.checkpoint,
+        inputs.archive_stream(spark, folder), run.sub("typed"), run.sub("quarantine"), run.checkpoint,
         query_name=f"quarantine-{run.root[-8:]}", available_now=True, dedup_horizon=pipe.DEFAULT_DEDUP_HORIZON,
     )
     run_to_end(query)
@@ -82,7 +77,7 @@ def topic_archive_writer(spark: SparkSession, folder: str) -> DataFrame:
     """Copy all topics into a Parquet archive partitioned by topic and message date."""
     run = new_run(spark, "topic_archive_writer")
     query = pipe.archive_pipeline(
-        _source(spark, folder, None), run.output, run.checkpoint, query_name=f"archive-{run.root[-8:]}",
+        inputs.archive_stream(spark, folder, None), run.output, run.checkpoint, query_name=f"archive-{run.root[-8:]}",
         available_now=True,
     )
     run_to_end(query)
@@ -97,7 +92,7 @@ def dead_letter_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected messages republished to the dead-letter topic (here its Parquet archive)."""
     run = new_run(spark, "dead_letter_topic")
     query = pipe.dead_letter_pipeline(
-        _source(spark, folder), run.checkpoint, archive_path=run.output,
+        inputs.archive_stream(spark, folder), run.checkpoint, archive_path=run.output,
         query_name=f"dlq-{run.root[-8:]}", available_now=True, dedup_horizon=pipe.DEFAULT_DEDUP_HORIZON,
     )
     run_to_end(query)
@@ -120,7 +115,7 @@ def streaming_dedup_first_seen(spark: SparkSession, folder: str) -> DataFrame:
     """Each transactionId once, from the delivery seen first in the stream."""
     run = new_run(spark, "first_seen")
     query = pipe.first_seen_pipeline(
-        _source(spark, folder), run.output, run.checkpoint, query_name=f"first-seen-{run.root[-8:]}",
+        inputs.archive_stream(spark, folder), run.output, run.checkpoint, query_name=f"first-seen-{run.root[-8:]}",
         available_now=True,
     )
     run_to_end(query)
@@ -130,7 +125,7 @@ def streaming_dedup_first_seen(spark: SparkSession, folder: str) -> DataFrame:
 def transaction_daily_partitions(spark: SparkSession, folder: str) -> DataFrame:
     """Stream decoded records into a table partitioned by UTC transaction date; report each partition."""
     run = new_run(spark, "daily_partitions")
-    source = pipe._dedup(_source(spark, folder), pipe.DEFAULT_DEDUP_HORIZON)
+    source = pipe.drop_copies(inputs.archive_stream(spark, folder), pipe.DEFAULT_DEDUP_HORIZON)
     rows = pipe.typed_records(source, strict=False).withColumn("tx_date", utc_date(F.col("transactionDate")))
     query = start_file_sink(
         rows, run.output, run.checkpoint, "parquet", f"daily-{run.root[-8:]}", True, ("tx_date",)
