@@ -11,8 +11,8 @@ CATALOG_COLUMNS = ["product_id", "version", "name", "category", "brand", "list_p
 
 
 def distinct_versions(catalog: DataFrame) -> DataFrame:
-    """One row per (product_id, version); repeated rows are exact copies."""
-    return catalog.dropDuplicates(["product_id", "version"])
+    """One row per (product_id, version); repeated rows are exact copies, so a hash distinct removes them."""
+    return catalog.distinct()
 
 
 def catalog_current(catalog: DataFrame) -> DataFrame:

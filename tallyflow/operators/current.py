@@ -67,8 +67,12 @@ def retry_report(decoded: DataFrame) -> DataFrame:
 
 
 def history_dedup(history: DataFrame) -> DataFrame:
-    """Drop at-least-once landing copies: one row per (src_topic, src_partition, src_offset)."""
-    return history.dropDuplicates(["src_topic", "src_partition", "src_offset"]).select(*HISTORY_COLUMNS)
+    """Drop at-least-once landing copies: one row per (src_topic, src_partition, src_offset).
+
+    Copies of a landed message are equal in every column, so a whole-row hash
+    ``distinct`` removes exactly them without sorting.
+    """
+    return history.select(*HISTORY_COLUMNS).distinct()
 
 
 def as_history_rows(decoded: DataFrame, landed_at: Column | None = None, topic: str = TRANSACTION_TOPIC) -> DataFrame:
