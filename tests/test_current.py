@@ -72,3 +72,19 @@ def test_retry_report_counts(spark, small):
     }
     got = {r.transactionId: (r.deliveries, r.versions) for r in batch.retry_duplicate_report(spark, small).collect()}
     assert got == expected
+
+
+def test_canonical_messages_decode_back_to_the_latest_records(spark, small):
+    from tallyflow.operators.decode import parse_transactions
+
+    clean = batch.canonical_topic_republish(spark, small)
+    as_messages = clean.select(
+        F.encode("key", "UTF-8").alias("key"), F.encode("value", "UTF-8").alias("value"),
+        F.lit("transaction.clean").alias("topic"), F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset"),
+    )
+    decoded = parse_transactions(as_messages)
+    assert decoded.where(F.col("error").isNotNull() | F.col("null_record")).count() == 0
+    back = decoded.select(*TRANSACTION_FIELDS)
+    latest = batch.transaction_dedup_latest(spark, small).select(*TRANSACTION_FIELDS)
+    assert back.exceptAll(latest).count() == 0 and latest.exceptAll(back).count() == 0
+    assert clean.where(F.col("key") != F.get_json_object("value", "$.transactionId")).count() == 0
