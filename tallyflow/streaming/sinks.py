@@ -36,12 +36,12 @@ def shared_folder(spark: SparkSession) -> str:
     when neither is set, as in a local session, a new local folder is made and
     registered as the session's checkpoint directory.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         folder = tempfile.mkdtemp(prefix="tallyflow-")
         spark.conf.set("spark.checkpoint.dir", folder)
+    if not spark.sparkContext.getCheckpointDir():
+        # DataFrame.checkpoint writes below the SparkContext's directory.
         spark.sparkContext.setCheckpointDir(folder)
     return folder
 
