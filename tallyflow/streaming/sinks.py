@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyflow.schema import TRANSACTION_FIELDS
 
-# Checkpoint pace of the reference jobs: source positions saved every 5 seconds.
+# Default pace of continuous jobs: source positions are checkpointed every 5 seconds.
 CHECKPOINT_INTERVAL = "5 seconds"
 
 # JSON writer options: dates as UTC ISO-8601 text with milliseconds and 'Z',
