@@ -178,28 +178,34 @@ def group_offset_resume(spark: SparkSession, folder: str, group: str = "txn-type
 
 
 def topic_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive compacted as a compacted topic would be: latest value per key, tombstoned keys removed."""
     # Copies share offset and value, so the latest-per-key aggregate needs no prior dedup.
     archived = inputs.read_archive(spark, inputs.archive_path(folder), None, spread=False)
     return topic.compaction(archived.select("topic", "partition", "key", "offset", "value"))
 
 
 def partition_offset_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Offset range, count, gaps, time range, payload bytes and tombstones of every topic partition."""
     return topic.partition_offset_ranges(inputs.message_sizes(spark, folder))
 
 
 def out_of_order_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages stamped earlier than some lower offset of the same partition."""
     return topic.out_of_order(inputs.messages(spark, folder, None, ["topic", "partition", "offset", "timestamp"]))
 
 
 def topic_throughput_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages and payload bytes per topic and minute, with the busiest partition's share."""
     return topic.throughput_per_minute(inputs.message_sizes(spark, folder))
 
 
 def payload_size_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Payload size profile per topic: empties, tombstones, min, max, mean and exact 99th percentile."""
     return topic.payload_size_profile(inputs.message_sizes(spark, folder))
 
 
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest committed offset per consumer group and partition against the end of the log."""
     commits = inputs.commits(spark, folder).dropDuplicates()
     positions = inputs.read_archive(spark, inputs.archive_path(folder), None, spread=False)
     # Log bounds are min/max per partition: archive copies cannot change them.
@@ -207,6 +213,7 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def commit_regressions(spark: SparkSession, folder: str) -> DataFrame:
+    """Commits that moved a consumer group's position backwards in a partition."""
     return topic.commit_regressions(inputs.commits(spark, folder))
 
 
@@ -214,26 +221,32 @@ def commit_regressions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def transaction_dedup_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per transactionId: the latest delivery, with the number of deliveries."""
     return inputs.latest(spark, folder)
 
 
 def retry_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions delivered more than once, telling identical retries from corrections."""
     return cur.retry_report(inputs.decoded(spark, folder))
 
 
 def history_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed history without its at-least-once landing copies."""
     return cur.history_dedup(inputs.history(spark, folder))
 
 
 def history_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Current transactions: the history merged with decoded topic messages, newer messages winning."""
     return inputs.current(spark, folder)
 
 
 def history_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed transactions whose latest topic version changed quantity or total."""
     return cur.history_corrections(inputs.history(spark, folder), inputs.latest(spark, folder))
 
 
 def transactions_as_of(spark: SparkSession, folder: str, as_of: datetime | str = "2026-03-15 00:00:00+00:00") -> DataFrame:
+    """Current transactions as they stood at ``as_of``."""
     return cur.transactions_as_of(inputs.history(spark, folder), inputs.decoded_with_copies(spark, folder), as_of)
 
 
@@ -246,70 +259,87 @@ def canonical_topic_republish(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_by_category_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily units and revenue per normalised category and currency."""
     return analytics.revenue_by_category_daily(inputs.current(spark, folder))
 
 
 def revenue_by_payment_method(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions, revenue and average amount per normalised payment method and currency."""
     return analytics.revenue_by_payment_method(inputs.current(spark, folder))
 
 
 def top_products_by_units(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` products with the most units sold."""
     return analytics.top_products_by_units(inputs.current(spark, folder), k)
 
 
 def top_customers_share(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The ``k`` customers with the most purchases and their share of all purchases."""
     return analytics.top_customers_share(inputs.materialised(inputs.current(spark, folder)), k)
 
 
 def customer_spend_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases, spend, distinct products and first and last purchase per customer and currency."""
     return analytics.customer_spend_summary(inputs.current(spark, folder))
 
 
 def category_brand_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions and units per category and brand, with category subtotals and a grand total."""
     return analytics.category_brand_rollup(inputs.current(spark, folder))
 
 
 def quantity_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, share and cumulative share of each purchased quantity."""
     return analytics.quantity_distribution(inputs.materialised(inputs.current(spark, folder)))
 
 
 def amount_mismatch_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals more than half a cent away from unit price times quantity."""
     return analytics.amount_mismatch_audit(inputs.current(spark, folder))
 
 
 def spend_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases more than three standard deviations above their customer's mean amount."""
     return analytics.spend_outliers(inputs.materialised(inputs.current(spark, folder)))
 
 
 def category_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw spellings behind each normalised category, to audit text normalisation."""
     return analytics.category_spellings(inputs.current(spark, folder))
 
 
 def new_customers_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers making their first purchase, and returning customers, per UTC day."""
     return analytics.new_customers_daily(inputs.materialised(inputs.current(spark, folder)))
 
 
 def customer_weekly_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Retention by weekly cohort: customers purchasing again in each later week."""
     return analytics.customer_weekly_cohorts(inputs.materialised(inputs.current(spark, folder)))
 
 
 def running_customer_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Each purchase's position and cumulative spend within its customer and currency."""
     return sequences.running_customer_spend(inputs.materialised(inputs.current(spark, folder)))
 
 
 def approx_distinct_customers_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct purchasing customers per UTC day, in bounded memory."""
     return sketches.approx_distinct_customers_daily(inputs.current(spark, folder))
 
 
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of transaction amount per currency."""
     return sketches.approx_amount_quantiles(inputs.current(spark, folder))
 
 
 def heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products holding at least 1% of purchases, with their counts."""
     return sketches.heavy_hitter_products(inputs.materialised(inputs.current(spark, folder)))
 
 
 def stratified_transaction_sample(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+    """A reproducible 1% sample of current transactions, at the same rate in every category."""
     return sketches.stratified_sample(inputs.current(spark, folder), fraction, seed)
 
 
@@ -317,18 +347,22 @@ def stratified_transaction_sample(spark: SparkSession, folder: str, fraction: fl
 
 
 def catalog_current(spark: SparkSession, folder: str) -> DataFrame:
+    """The current version of every catalog product."""
     return cat.catalog_current(inputs.catalog(spark, folder))
 
 
 def catalog_validity_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog versions as validity intervals, each valid until the next version starts."""
     return cat.validity_intervals(inputs.catalog(spark, folder))
 
 
 def transaction_catalog_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    """Each current transaction with the catalog version valid at its transaction time."""
     return cat.enrich_with_catalog(inputs.current(spark, folder), inputs.catalog(spark, folder))
 
 
 def price_deviation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions charged more than 1% away from the list price valid at that time."""
     return cat.price_deviation(inputs.current(spark, folder), inputs.catalog(spark, folder))
 
 
@@ -336,22 +370,27 @@ def price_deviation_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_dispute_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims, fraud, open claims, amount and first and last claim per customer."""
     return disp.customer_dispute_summary(inputs.disputes(spark, folder))
 
 
 def dispute_reason_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Dispute counts and amounts per normalised reason and outcome."""
     return disp.dispute_reason_breakdown(inputs.disputes(spark, folder))
 
 
 def disputes_unmatched(spark: SparkSession, folder: str) -> DataFrame:
+    """Dispute claims whose transaction id matches no current transaction."""
     return disp.disputes_unmatched(inputs.disputes(spark, folder), inputs.current(spark, folder))
 
 
 def dispute_rate_by_payment_method(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of current transactions disputed, and confirmed as fraud, per payment method."""
     return disp.dispute_rate_by_payment_method(inputs.current(spark, folder), inputs.disputes(spark, folder))
 
 
 def dispute_latency_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours from purchase to dispute, per normalised reason."""
     return disp.dispute_latency_summary(inputs.disputes(spark, folder), inputs.current(spark, folder))
 
 

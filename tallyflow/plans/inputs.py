@@ -15,6 +15,7 @@ DECODED_KEEP = ("partition", "offset", "key", "timestamp")
 
 
 def archive_path(folder: str) -> str:
+    """Location of the topic archive in the table folder."""
     return table_path(folder, "topic_archive")
 
 
@@ -62,6 +63,7 @@ def decoded_with_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def history(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed history of transactions landed before the topic's retention cut."""
     return read_table(spark, folder, "txn_history")
 
 
@@ -92,16 +94,20 @@ def materialised(df: DataFrame) -> DataFrame:
 
 
 def activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Browse events of topic activity, decoded."""
     return decode_activity(messages(spark, folder, ACTIVITY_TOPIC))
 
 
 def catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Product catalog versions."""
     return read_table(spark, folder, "product_catalog")
 
 
 def disputes(spark: SparkSession, folder: str) -> DataFrame:
+    """Chargeback claims."""
     return read_table(spark, folder, "disputes")
 
 
 def commits(spark: SparkSession, folder: str) -> DataFrame:
+    """Consumer group offset commits."""
     return read_table(spark, folder, "offset_commits")

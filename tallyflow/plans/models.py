@@ -44,8 +44,10 @@ def fraud_score_stream(spark: SparkSession, folder: str, threshold: float = 0.8)
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer spending segments by k-means over frequency, spend, basket size and payment mix."""
     return models.customer_segments(inputs.materialised(inputs.current(spark, folder)))
 
 
 def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten products per customer from implicit purchase feedback (ALS)."""
     return models.product_recommendations(inputs.materialised(inputs.current(spark, folder)))

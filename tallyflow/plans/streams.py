@@ -31,6 +31,7 @@ LINE_SCHEMA = "partition INT, offset BIGINT, line STRING"
 
 
 def run_raw_job(spark: SparkSession, folder: str, name: str = "raw_topic_lines") -> DataFrame:
+    """Run the raw job over the archive into fresh folders and read its lines back."""
     run = new_run(spark, name)
     query = pipe.raw_pipeline(
         inputs.archive_stream(spark, folder), run.output, run.checkpoint, query_name=f"{name}-{run.root[-8:]}",
