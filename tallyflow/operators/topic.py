@@ -111,6 +111,42 @@ def throughput_per_minute(sizes: DataFrame) -> DataFrame:
     )
 
 
+def utc_hour(ts: Column) -> Column:
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+
+
+def partition_skew(sizes: DataFrame) -> DataFrame:
+    """Per topic and UTC hour: how unevenly messages and bytes spread over partitions.
+
+    skew is the busiest partition's messages over the mean of the partitions
+    that received any; 1.0 means perfectly even.  A hot message key shows up as
+    one partition whose skew stays high hour after hour.
+    """
+    per_partition = sizes.groupBy("topic", utc_hour(F.col("timestamp")).alias("hour"), "partition").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.coalesce(F.col("value_len"), F.lit(0))).alias("b")
+    )
+    return (
+        per_partition.groupBy("topic", "hour")
+        .agg(
+            F.sum("n").alias("messages"),
+            F.sum("b").alias("value_bytes"),
+            F.count(F.lit(1)).alias("partitions"),
+            F.max_by("partition", F.struct("n", F.col("partition"))).alias("busiest_partition"),
+            F.max("n").alias("busiest_messages"),
+        )
+        .select(
+            "topic",
+            "hour",
+            F.col("messages").cast("long"),
+            F.col("value_bytes").cast("long"),
+            "partitions",
+            "busiest_partition",
+            "busiest_messages",
+            (F.col("busiest_messages") * F.col("partitions") / F.col("messages")).alias("skew"),
+        )
+    )
+
+
 def payload_size_profile(sizes: DataFrame, quantile: float = 0.99) -> DataFrame:
     """Sizes per topic, with an exact nearest-rank percentile.
 

@@ -199,6 +199,11 @@ def topic_throughput_per_minute(spark: SparkSession, folder: str) -> DataFrame:
     return topic.throughput_per_minute(inputs.message_sizes(spark, folder))
 
 
+def partition_skew_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic and UTC hour of message time: messages, bytes and how unevenly partitions share them."""
+    return topic.partition_skew(inputs.message_sizes(spark, folder))
+
+
 def payload_size_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Payload size profile per topic: empties, tombstones, min, max, mean and exact 99th percentile."""
     return topic.payload_size_profile(inputs.message_sizes(spark, folder))
