@@ -133,9 +133,15 @@ def parse_transaction_payload(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``error``, ``null_record`` and the 12 typed fields to a message frame.
 
     ``value`` names a BINARY (or STRING) payload column.  All input columns are
-    kept.  Works on batch and streaming frames alike.  The payload is parsed
-    exactly once per row: each stage is wrapped in a generator so that Catalyst
-    cannot inline the parse into several expressions.
+    kept.  Works on batch and streaming frames alike.
+
+    The stages are plain projections: Catalyst keeps each one separate because
+    its expensive columns (the parsed map, the per-field values and JSON kinds)
+    are read more than once above it, so the payload is parsed exactly once.
+    The result passes through one generator at the end, which stops a later
+    filter on the decoded columns from being pushed below it (a pushed-down
+    filter would repeat the whole decode inside the filter).  Filters on the
+    envelope columns still reach the scan.
     """
     raw = F.col(value)
     text = raw.cast("string")
@@ -143,19 +149,8 @@ def parse_transaction_payload(df: DataFrame, value: str = "value") -> DataFrame:
     utf8_ok = F.is_valid_utf8(text)
     null_record = ~empty & utf8_ok & text.rlike(NULL_LITERAL)
     parsed = F.when(~empty & utf8_ok & ~null_record, json_object_map(text))
-
-    stage1 = df.select(
-        "*",
-        F.inline(
-            F.array(
-                F.struct(
-                    empty.alias("_empty"),
-                    utf8_ok.alias("_utf8"),
-                    null_record.alias("_null_record"),
-                    parsed.alias("_map"),
-                )
-            )
-        ),
+    staged = df.select(
+        "*", empty.alias("_empty"), utf8_ok.alias("_utf8"), null_record.alias("_null_record"), parsed.alias("_map")
     )
 
     parsed_map = F.col("_map")
@@ -163,16 +158,12 @@ def parse_transaction_payload(df: DataFrame, value: str = "value") -> DataFrame:
     known = F.array(*[F.lit(f) for f in TRANSACTION_FIELDS])
     unknown = F.when(parsed_map.isNotNull(), F.size(F.array_except(keys, known)) > 0)
     has_repeats = F.size(keys) != F.size(F.array_distinct(keys))
+    staged = staged.select("*", unknown.alias("_unknown"), has_repeats.alias("_repeats"))
+
     entries = F.map_entries(parsed_map)
     raws = [field_value(parsed_map, entries, F.col("_repeats"), f).alias(f"_v_{f}") for f in TRANSACTION_FIELDS]
-    stage2 = (
-        stage1.select("*", F.inline(F.array(F.struct(unknown.alias("_unknown"), has_repeats.alias("_repeats")))))
-        .select("*", F.inline(F.array(F.struct(*raws))))
-        .drop("_map", "_repeats")
-    )
-
-    kinds = [F.schema_of_variant(F.col(f"_v_{f}")).alias(f"_k_{f}") for f in TRANSACTION_FIELDS]
-    stage3 = stage2.select("*", F.inline(F.array(F.struct(*kinds))))
+    staged = staged.select("*", *raws).drop("_map")
+    staged = staged.select("*", *[F.schema_of_variant(F.col(f"_v_{f}")).alias(f"_k_{f}") for f in TRANSACTION_FIELDS])
 
     values, bads = [], []
     for f in TRANSACTION_FIELDS:
@@ -182,8 +173,7 @@ def parse_transaction_payload(df: DataFrame, value: str = "value") -> DataFrame:
     any_bad = bads[0]
     for b in bads[1:]:
         any_bad = any_bad | b
-
-    stage4 = stage3.select("*", F.inline(F.array(F.struct(any_bad.alias("_bad"), *values))))
+    staged = staged.select("*", any_bad.alias("_bad"), *values)
 
     error = (
         F.when(F.col("_empty"), F.lit("empty"))
@@ -194,9 +184,9 @@ def parse_transaction_payload(df: DataFrame, value: str = "value") -> DataFrame:
         .when(F.col("_bad"), F.lit("bad_value"))
     )
     accepted = error.isNull() & ~F.col("_null_record")
-    return stage4.select(
-        *[c for c in df.columns],
+    decoded = F.struct(
         error.alias("error"),
         F.col("_null_record").alias("null_record"),
         *[F.when(accepted, F.col(f"_t_{f}")).alias(f) for f in TRANSACTION_FIELDS],
     )
+    return staged.select(*df.columns, F.inline(F.array(decoded)))
