@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.schema import TRANSACTION_FIELDS, TRANSACTION_TOPIC
+from tallyflow.streaming.sinks import shared_folder
 
 HISTORY_COLUMNS = [*TRANSACTION_FIELDS, "src_topic", "src_partition", "src_offset", "landed_at"]
 UPSERT_COLUMNS = [*TRANSACTION_FIELDS, "origin", "src_partition", "src_offset"]
@@ -94,6 +95,23 @@ def new_history_rows(decoded: DataFrame, history: DataFrame, landed_at: Column |
     return rows.join(landed, ["src_topic", "src_partition", "src_offset"], "left_anti").select(*HISTORY_COLUMNS)
 
 
+def append_new_history(decoded: DataFrame, history_path: str, landed_at: Column | None = None) -> DataFrame:
+    """Append decoded messages missing from the Parquet history at ``history_path``; return them.
+
+    The new rows are fixed (checkpointed to the session's shared folder)
+    before they are written, so the returned frame is what was appended and
+    is not re-evaluated against the grown history.  Running it again on the
+    same input appends nothing, and existing history rows are never changed.
+    """
+    spark = decoded.sparkSession
+    history = spark.read.parquet(history_path)
+    fresh = new_history_rows(decoded, history, landed_at)
+    shared_folder(spark)
+    fixed = fresh.checkpoint(eager=True)
+    fixed.write.mode("append").parquet(history_path)
+    return fixed
+
+
 def upsert_candidates(history: DataFrame, decoded: DataFrame) -> DataFrame:
     """History rows and decoded messages in one frame, with a precedence tuple ``_rank``.
 

@@ -88,3 +88,20 @@ def test_canonical_messages_decode_back_to_the_latest_records(spark, small):
     latest = batch.transaction_dedup_latest(spark, small).select(*TRANSACTION_FIELDS)
     assert back.exceptAll(latest).count() == 0 and latest.exceptAll(back).count() == 0
     assert clean.where(F.col("key") != F.get_json_object("value", "$.transactionId")).count() == 0
+
+
+def test_landing_is_idempotent(spark, small, tmp_path):
+    from tallyflow.operators.current import HISTORY_COLUMNS, append_new_history
+    from tallyflow.plans import inputs
+
+    target = str(tmp_path / "history")
+    inputs.history(spark, small).select(*HISTORY_COLUMNS).write.parquet(target)
+    before = spark.read.parquet(target).count()
+    decoded = inputs.decoded(spark, small)
+    first = append_new_history(decoded, target)
+    landed = first.count()
+    assert landed > 0
+    assert spark.read.parquet(target).count() == before + landed
+    second = append_new_history(decoded, target)
+    assert second.count() == 0
+    assert spark.read.parquet(target).count() == before + landed
