@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.schema import TRANSACTION_FIELDS, TRANSACTION_TOPIC
-from tallyflow.streaming.sinks import shared_folder
+from tallyflow.session import shared_folder
 
 HISTORY_COLUMNS = [*TRANSACTION_FIELDS, "src_topic", "src_partition", "src_offset", "landed_at"]
 UPSERT_COLUMNS = [*TRANSACTION_FIELDS, "origin", "src_partition", "src_offset"]

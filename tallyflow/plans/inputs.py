@@ -9,7 +9,7 @@ from tallyflow.operators.decode import decode_activity, decode_transactions, par
 from tallyflow.schema import ACTIVITY_TOPIC, TRANSACTION_TOPIC
 from tallyflow.sources.archive import distinct_messages, read_archive, stream_archive
 from tallyflow.sources.tables import read_table, table_path
-from tallyflow.streaming.sinks import shared_folder
+from tallyflow.session import shared_folder
 
 DECODED_KEEP = ("partition", "offset", "key", "timestamp")
 

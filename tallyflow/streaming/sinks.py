@@ -8,7 +8,6 @@ on a cluster is shared storage that survives the loss of any executor.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 from dataclasses import dataclass
 
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyflow.schema import TRANSACTION_FIELDS
+from tallyflow.session import shared_folder
 
 # Default pace of continuous jobs: source positions are checkpointed every 5 seconds.
 CHECKPOINT_INTERVAL = "5 seconds"
@@ -29,23 +29,6 @@ JSON_LINE_OPTIONS = {
 }
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The shared checkpoint directory of the session.
-
-    Reads ``spark.checkpoint.dir`` (or the SparkContext's checkpoint dir).  Only
-    when neither is set, as in a local session, a new local folder is made and
-    registered as the session's checkpoint directory.
-    """
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        folder = tempfile.mkdtemp(prefix="tallyflow-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-    if not spark.sparkContext.getCheckpointDir():
-        # DataFrame.checkpoint writes below the SparkContext's directory.
-        spark.sparkContext.setCheckpointDir(folder)
-    return folder
-
-
 @dataclass(frozen=True)
 class RunFolders:
     """Output and checkpoint locations of one streaming job run."""
