@@ -27,11 +27,19 @@ def fraud_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return models.fraud_scores(current, inputs.disputes(spark, folder), model)
 
 
-def fraud_score_stream(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:
-    """Score purchases as they arrive with the saved model; write high scores to an alert output."""
+def fraud_score_stream(
+    spark: SparkSession, folder: str, threshold: float = 0.8, model_path: str | None = None
+) -> DataFrame:
+    """Score purchases as they arrive with the saved model; write high scores to an alert output.
+
+    ``model_path`` names a model saved by :func:`train_and_save_fraud_model`;
+    without one, a model is trained and saved first.
+    """
     run = new_run(spark, "fraud_alerts")
-    train_and_save_fraud_model(spark, folder, run.sub("model"))
-    model = PipelineModel.load(run.sub("model"))
+    if model_path is None:
+        model_path = run.sub("model")
+        train_and_save_fraud_model(spark, folder, model_path)
+    model = PipelineModel.load(model_path)
     stats = models.customer_stats(inputs.history(spark, folder))
     purchases = pipe.typed_records(pipe.drop_copies(inputs.archive_stream(spark, folder), pipe.DEFAULT_DEDUP_HORIZON), strict=False)
     scored = models.score_fraud(model, models.stream_fraud_features(purchases, stats))
