@@ -34,7 +34,7 @@ def transaction_decode(spark: SparkSession, folder: str) -> DataFrame:
 
 def transaction_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Every transaction message with its first validation error and null-record flag."""
-    return inputs.parsed_transactions(spark, folder).select("partition", "offset", "error", "null_record")
+    return inputs.validation_outcomes(spark, folder).select("partition", "offset", "error", "null_record")
 
 
 def topic_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +62,7 @@ def activity_event_decode(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per partition: messages = accepted + rejected + null records."""
-    parsed = inputs.parsed_transactions(spark, folder)
+    parsed = inputs.validation_outcomes(spark, folder)
     return parsed.groupBy("partition").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(F.col("error").isNull() & ~F.col("null_record"), 1)).alias("accepted"),
@@ -73,7 +73,7 @@ def ingest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def decode_error_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected messages per UTC day of message time, partition and error kind."""
-    parsed = rejected(inputs.parsed_transactions(spark, folder))
+    parsed = rejected(inputs.validation_outcomes(spark, folder))
     return parsed.groupBy(utc_date(F.col("timestamp")).alias("msg_date"), "partition", "error").agg(
         F.count(F.lit(1)).alias("messages")
     )

@@ -52,6 +52,17 @@ def parsed_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return parse_transactions(messages(spark, folder))
 
 
+def validation_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """(partition, offset, timestamp, error, null_record) of every distinct transaction message.
+
+    Copies decode identically, so messages are validated where they are read
+    and only these few columns are shuffled to drop the copies, not payloads.
+    """
+    archived = read_archive(spark, archive_path(folder), TRANSACTION_TOPIC)
+    outcomes = parse_transactions(archived.select("partition", "offset", "timestamp", "value"))
+    return distinct_messages(outcomes.select("partition", "offset", "timestamp", "error", "null_record"))
+
+
 def decoded(spark: SparkSession, folder: str, keep: tuple[str, ...] = DECODED_KEEP) -> DataFrame:
     """Typed purchase records of distinct transaction messages, with envelope columns ``keep``."""
     return decode_transactions(messages(spark, folder), keep=keep)
