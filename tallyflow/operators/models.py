@@ -55,9 +55,14 @@ def fraud_labels(current: DataFrame, disputes: DataFrame) -> DataFrame:
     return joined.withColumn("label", label).drop("_fraud", "_closed")
 
 
+def utc_hour_of_day(ts: F.Column) -> F.Column:
+    """Hour of the day (0-23) in UTC, whatever the session time zone."""
+    return F.pmod(F.floor(F.unix_seconds(ts) / 3600), F.lit(24)).cast("int")
+
+
 def _habit_features() -> list:
     """Night-time purchase (00:00-04:59 UTC) and gift-card payment, as 0/1."""
-    hour = F.hour(F.col("transactionDate"))
+    hour = utc_hour_of_day(F.col("transactionDate"))
     return [
         F.coalesce((hour < 5).cast("double"), F.lit(0.0)).alias("night"),
         F.coalesce((normalise_label("paymentMethod") == "gift_card").cast("double"), F.lit(0.0)).alias("gift_card"),
@@ -83,7 +88,7 @@ def fraud_features(current: DataFrame) -> DataFrame:
     return rows.select(
         "*",
         F.log1p(F.greatest(F.col("totalAmount"), F.lit(0.0))).alias("log_amount"),
-        F.coalesce(F.hour(F.col("transactionDate")), F.lit(-1)).cast("double").alias("hour"),
+        F.coalesce(utc_hour_of_day(F.col("transactionDate")), F.lit(-1)).cast("double").alias("hour"),
         prior_n.alias("_prior_n"),
         prior_avg.alias("prior_avg_amount"),
         F.when(prior_avg > 0, F.col("totalAmount") / prior_avg).otherwise(F.lit(0.0)).alias("amount_to_prior_avg"),
@@ -169,7 +174,7 @@ def stream_fraud_features(purchases: DataFrame, stats: DataFrame) -> DataFrame:
     return rows.select(
         *[c for c in purchases.columns],
         F.log1p(F.greatest(F.col("totalAmount"), F.lit(0.0))).alias("log_amount"),
-        F.coalesce(F.hour(F.col("transactionDate")), F.lit(-1)).cast("double").alias("hour"),
+        F.coalesce(utc_hour_of_day(F.col("transactionDate")), F.lit(-1)).cast("double").alias("hour"),
         prior_n.alias("prior_purchases"),
         prior_avg.alias("prior_avg_amount"),
         F.when(prior_avg > 0, F.col("totalAmount") / prior_avg).otherwise(F.lit(0.0)).alias("amount_to_prior_avg"),

@@ -133,7 +133,7 @@ decoded AS (
   SELECT "partition", "offset", key, "timestamp",
          transactionId, productId, name, productCategory, productPrice,
          productQuantity_raw AS productQuantity, productBrand, currency, customerId,
-         CAST(make_timestamp(date_ms * 1000) AS TIMESTAMPTZ) AS transactionDate, paymentMethod, totalAmount
+         timezone('UTC', make_timestamp(date_ms * 1000)) AS transactionDate, paymentMethod, totalAmount
   FROM parsed WHERE error IS NULL AND NOT null_record
 ),
 latest AS (

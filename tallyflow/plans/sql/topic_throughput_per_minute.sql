@@ -1,7 +1,7 @@
 -- Messages and payload bytes per topic and UTC minute, with the busiest partition's share.
 WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_archive),
 per AS (
-  SELECT topic, date_trunc('minute', "timestamp" AT TIME ZONE 'UTC') AS minute, "partition",
+  SELECT topic, timezone('UTC', date_trunc('minute', timezone('UTC', "timestamp"))) AS minute, "partition",
          count(*) AS n, sum(coalesce(octet_length(value), 0)) AS b
   FROM m GROUP BY 1, 2, 3
 )
