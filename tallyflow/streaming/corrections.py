@@ -1,0 +1,116 @@
+"""Window totals that follow corrections: a retracted version leaves its window.
+
+A producer may resend a transaction with another quantity and total.  A
+windowed count of deliveries would count both versions; the totals must
+count only the latest one.  This is done in two streaming queries:
+
+1. ``revision_deltas``: per transactionId, state holds the version currently
+   counted (its precedence and its window contribution).  When a delivery
+   with higher precedence (message time, partition, offset) arrives, the
+   operator emits a delta row that removes the old contribution and one that
+   adds the new.  State is one small row per transaction and expires after
+   ``horizon`` of message time without deliveries.
+2. ``window_totals``: a plain streaming aggregation sums the deltas per
+   (window_start, currency) in update mode into a changelog.
+
+Both queries are checkpointed; the deltas travel through a file sink between
+them, so each stage restarts independently and exactly once.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+DELTA_SCHEMA = "window_start TIMESTAMP, currency DOUBLE, transactions BIGINT, revenue DOUBLE"
+STATE_SCHEMA = (
+    "ts TIMESTAMP, partition INT, offset BIGINT, window_start TIMESTAMP, currency DOUBLE, amount DOUBLE"
+)
+HOUR_SECONDS = 3600
+
+
+def _reviser(horizon_ms: int):
+    """The per-transaction state function, with state kept ``horizon_ms`` past the last delivery."""
+
+    def rank(ts, partition, offset) -> tuple:
+        return (pd.Timestamp(ts).value, int(partition), int(offset))
+
+    def revise(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        best = None
+        for pdf in frames:
+            for row in pdf.itertuples(index=False):
+                if best is None or rank(row.timestamp, row.partition, row.offset) > rank(
+                    best.timestamp, best.partition, best.offset
+                ):
+                    best = row
+        old = state.get if state.exists else None
+        if old is not None and rank(best.timestamp, best.partition, best.offset) <= rank(old[0], old[1], old[2]):
+            return
+        rows = []
+        if old is not None and old[3] is not None and not pd.isna(old[3]):
+            rows.append((old[3], old[4], -1, -old[5]))
+        if not pd.isna(best.window_start):
+            rows.append((best.window_start, best.currency, 1, best.totalAmount))
+        state.update(
+            (best.timestamp, int(best.partition), int(best.offset),
+             None if pd.isna(best.window_start) else best.window_start, best.currency, float(best.totalAmount))
+        )
+        # Keep the state until the watermark is ``horizon`` past this delivery's message time.
+        state.setTimeoutTimestamp(max(rank(best.timestamp, 0, 0)[0] // 1_000_000 + horizon_ms,
+                                      state.getCurrentWatermarkMs() + 1))
+        if rows:
+            yield pd.DataFrame(rows, columns=["window_start", "currency", "transactions", "revenue"])
+
+    return revise
+
+
+def revision_deltas(purchases: DataFrame, horizon_days: int = 30) -> DataFrame:
+    """Delta rows (window_start, currency, +/-1, +/-amount) from a stream of decoded purchases.
+
+    ``purchases`` needs transactionId, timestamp, partition, offset,
+    transactionDate, currency and totalAmount.
+    """
+    rows = purchases.where(F.col("transactionId").isNotNull()).select(
+        "transactionId",
+        "timestamp",
+        "partition",
+        "offset",
+        F.timestamp_seconds(
+            F.floor(F.unix_seconds("transactionDate") / HOUR_SECONDS) * HOUR_SECONDS
+        ).alias("window_start"),
+        "currency",
+        "totalAmount",
+    )
+    return (
+        rows.withWatermark("timestamp", f"{int(horizon_days)} days")
+        .groupBy("transactionId")
+        .applyInPandasWithState(
+            _reviser(horizon_days * 24 * 3600 * 1000), DELTA_SCHEMA, STATE_SCHEMA, "append",
+            GroupStateTimeout.EventTimeTimeout,
+        )
+    )
+
+
+def window_totals(deltas: DataFrame) -> DataFrame:
+    """Running totals per (window_start, currency) from delta rows (a streaming aggregation)."""
+    return deltas.groupBy("window_start", "currency").agg(
+        F.sum("transactions").alias("transactions"), F.sum("revenue").alias("revenue")
+    )
+
+
+def final_windows(current: DataFrame) -> DataFrame:
+    """The hourly revenue table from the latest changelog values, windows with purchases only."""
+    return current.where(F.col("transactions") > 0).select(
+        "window_start",
+        (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+        "currency",
+        "transactions",
+        "revenue",
+    )
