@@ -158,8 +158,12 @@ def fraud_auc(current: DataFrame, disputes: DataFrame, scores: DataFrame) -> flo
 
 
 def customer_stats(current: DataFrame) -> DataFrame:
-    """Per-customer purchase count and spend, the history a scoring stream looks up."""
-    return current.where(F.col("customerId").isNotNull()).groupBy("customerId").agg(
+    """Purchases and mean amount per (customer, currency): the earlier history a scoring stream looks up.
+
+    Keyed like the training features, which count a customer's earlier
+    purchases in the same currency.
+    """
+    return current.where(F.col("customerId").isNotNull()).groupBy("customerId", "currency").agg(
         F.count(F.lit(1)).cast("double").alias("prior_purchases"),
         F.avg("totalAmount").alias("prior_avg_amount"),
     )
@@ -167,7 +171,7 @@ def customer_stats(current: DataFrame) -> DataFrame:
 
 def stream_fraud_features(purchases: DataFrame, stats: DataFrame) -> DataFrame:
     """Features of arriving purchases, with customer history from a static table (stream-static join)."""
-    rows = purchases.join(stats, "customerId", "left")
+    rows = purchases.join(stats, ["customerId", "currency"], "left")
     prior_n = F.coalesce(F.col("prior_purchases"), F.lit(0.0))
     prior_avg = F.coalesce(F.col("prior_avg_amount"), F.lit(0.0))
     expected = F.coalesce(F.col("productPrice") * F.col("productQuantity"), F.lit(0.0))

@@ -34,3 +34,11 @@ def test_recommendations_are_ranked_lists_of_known_products(spark, small):
     assert per.where((F.col("n") > 10) | (F.col("top") != F.col("n")) | (F.col("low") != 1)).count() == 0
     known = inputs.current(spark, small).select("productId").distinct()
     assert recs.join(known, "productId", "left_anti").count() == 0
+
+
+def test_scoring_stream_alerts_are_high_scores_of_real_purchases(spark, small):
+    alerts = jobs.fraud_score_stream(spark, small, threshold=0.5)
+    assert alerts.where(F.col("fraud_score") < 0.5).count() == 0
+    decoded = inputs.decoded(spark, small).select("partition", "offset", "transactionId")
+    assert alerts.join(decoded, ["partition", "offset", "transactionId"], "left_anti").count() == 0
+    assert alerts.count() == alerts.select("partition", "offset").distinct().count()
