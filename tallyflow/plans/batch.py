@@ -255,9 +255,19 @@ def transactions_as_of(spark: SparkSession, folder: str, as_of: datetime | str =
     return cur.transactions_as_of(inputs.history(spark, folder), inputs.decoded_with_copies(spark, folder), as_of)
 
 
-def canonical_topic_republish(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean-topic messages (key, canonical JSON value) of the deduplicated transactions."""
-    return cur.canonical_messages(inputs.latest(spark, folder))
+def canonical_topic_republish(spark: SparkSession, folder: str, topic: str = "transaction.clean") -> DataFrame:
+    """Publish the deduplicated transactions as canonical JSON keyed by transactionId; return what was written.
+
+    Without a broker the clean topic is written as a Parquet archive in a new
+    run folder under the shared checkpoint directory.
+    """
+    from tallyflow.sources.kafka import write_topic
+    from tallyflow.streaming.sinks import new_run
+
+    run = new_run(spark, "clean_topic")
+    write_topic(cur.canonical_messages(inputs.latest(spark, folder)), topic, archive_path=run.output)
+    written = spark.read.parquet(run.output)
+    return written.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 
 # --- analytics over current transactions -------------------------------------

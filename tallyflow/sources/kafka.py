@@ -132,3 +132,35 @@ def kafka_sink_options(settings: KafkaSettings, topic: str) -> dict[str, str]:
     opts = settings.client_options()
     opts["topic"] = topic
     return opts
+
+
+def write_topic(
+    messages: DataFrame, topic: str, settings: KafkaSettings | None = None, archive_path: str | None = None
+) -> None:
+    """Publish (key, value) messages to ``topic``: to Kafka, or to the topic's Parquet archive.
+
+    ``key`` and ``value`` may be text or bytes.  Without Kafka settings the
+    messages are appended to an archive with the envelope columns, which
+    :func:`tallyflow.sources.archive.read_archive` reads like any topic.
+    """
+    from pyspark.sql import functions as F
+
+    out = messages.select(
+        F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), F.lit(topic).alias("topic")
+    )
+    if settings is not None:
+        writer = out.write.format("kafka")
+        for k, v in kafka_sink_options(settings, topic).items():
+            writer = writer.option(k, v)
+        writer.save()
+        return
+    if archive_path is None:
+        raise ValueError("either kafka settings or an archive path is needed")
+    archived = out.select(
+        "key", "value", "topic",
+        F.lit(None).cast("int").alias("partition"),
+        F.lit(None).cast("long").alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+    archived.write.mode("append").parquet(archive_path)
