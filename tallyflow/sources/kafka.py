@@ -12,6 +12,7 @@ import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyflow.schema import TRANSACTION_TOPIC
 
@@ -143,10 +144,10 @@ def write_topic(
     messages are appended to an archive with the envelope columns, which
     :func:`tallyflow.sources.archive.read_archive` reads like any topic.
     """
-    from pyspark.sql import functions as F
-
     out = messages.select(
-        F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), F.lit(topic).alias("topic")
+        F.col("key").cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        F.lit(topic).alias("topic"),
     )
     if settings is not None:
         writer = out.write.format("kafka")
