@@ -1,20 +1,23 @@
-"""Window totals that follow corrections: a retracted version leaves its window.
+"""Streaming totals that follow corrections: a superseded version leaves its group.
 
 A producer may resend a transaction with another quantity and total.  A
 windowed count of deliveries would count both versions; the totals must
 count only the latest one.  This is done in two streaming queries:
 
-1. ``revision_deltas``: per transactionId, state holds the version currently
-   counted (its precedence and its window contribution).  When a delivery
-   with higher precedence (message time, partition, offset) arrives, the
-   operator emits a delta row that removes the old contribution and one that
-   adds the new.  State is one small row per transaction and expires after
-   ``horizon`` of message time without deliveries.
-2. ``window_totals``: a plain streaming aggregation sums the deltas per
-   (window_start, currency) in update mode into a changelog.
+1. :func:`revision_deltas`: per transactionId, state holds the version
+   currently counted (its precedence and the group it counts in, e.g. an
+   hour and currency).  When a delivery with higher precedence (message
+   time, partition, offset) arrives, the operator emits a delta row that
+   removes the old contribution and one that adds the new.  State is one
+   small row per transaction and expires ``horizon_days`` of message time
+   after its last delivery.
+2. :func:`group_totals`: a plain streaming aggregation sums the deltas per
+   group in update mode, written with
+   :func:`tallyflow.streaming.windows.changelog_pipeline`.
 
 Both queries are checkpointed; the deltas travel through a file sink between
-them, so each stage restarts independently and exactly once.
+them, so each stage restarts independently and exactly once.  Groups are
+carried as JSON text of their columns so one operator serves any grouping.
 """
 
 from __future__ import annotations
@@ -22,14 +25,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-DELTA_SCHEMA = "window_start TIMESTAMP, currency DOUBLE, transactions BIGINT, revenue DOUBLE"
-STATE_SCHEMA = (
-    "ts TIMESTAMP, partition INT, offset BIGINT, window_start TIMESTAMP, currency DOUBLE, amount DOUBLE"
-)
+DELTA_SCHEMA = "group_key STRING, transactions BIGINT, amount DOUBLE"
+STATE_SCHEMA = "ts TIMESTAMP, partition INT, offset BIGINT, group_key STRING, amount DOUBLE"
 HOUR_SECONDS = 3600
 
 
@@ -54,39 +55,48 @@ def _reviser(horizon_ms: int):
         if old is not None and rank(best.timestamp, best.partition, best.offset) <= rank(old[0], old[1], old[2]):
             return
         rows = []
-        if old is not None and old[3] is not None and not pd.isna(old[3]):
-            rows.append((old[3], old[4], -1, -old[5]))
-        if not pd.isna(best.window_start):
-            rows.append((best.window_start, best.currency, 1, best.totalAmount))
-        state.update(
-            (best.timestamp, int(best.partition), int(best.offset),
-             None if pd.isna(best.window_start) else best.window_start, best.currency, float(best.totalAmount))
+        if old is not None and old[3] is not None:
+            rows.append((old[3], -1, -old[4]))
+        group = None if pd.isna(best.group_key) else best.group_key
+        if group is not None:
+            rows.append((group, 1, float(best.amount)))
+        state.update((best.timestamp, int(best.partition), int(best.offset), group, float(best.amount)))
+        # Keep the state until the watermark is the horizon past this delivery's message time.
+        state.setTimeoutTimestamp(
+            max(rank(best.timestamp, 0, 0)[0] // 1_000_000 + horizon_ms, state.getCurrentWatermarkMs() + 1)
         )
-        # Keep the state until the watermark is ``horizon`` past this delivery's message time.
-        state.setTimeoutTimestamp(max(rank(best.timestamp, 0, 0)[0] // 1_000_000 + horizon_ms,
-                                      state.getCurrentWatermarkMs() + 1))
         if rows:
-            yield pd.DataFrame(rows, columns=["window_start", "currency", "transactions", "revenue"])
+            yield pd.DataFrame(rows, columns=["group_key", "transactions", "amount"])
 
     return revise
 
 
-def revision_deltas(purchases: DataFrame, horizon_days: int = 30) -> DataFrame:
-    """Delta rows (window_start, currency, +/-1, +/-amount) from a stream of decoded purchases.
-
-    ``purchases`` needs transactionId, timestamp, partition, offset,
-    transactionDate, currency and totalAmount.
+def revision_deltas(
+    purchases: DataFrame,
+    group: dict[str, Column],
+    counted: Column | None = None,
+    amount: Column | None = None,
+    horizon_days: int = 30,
+) -> DataFrame:
+    """Delta rows (group_key, +/-1, +/-amount) from a stream of decoded purchases.
+
+    ``group`` maps output column names to expressions over a purchase;
+    ``counted`` says whether a version counts at all (a version that does
+    not still supersedes the one before it).  ``purchases`` needs
+    transactionId, timestamp, partition and offset besides the columns the
+    expressions use.
     """
+    # UTC text keeps a group's key identical whatever the session time zone.
+    key = F.to_json(F.struct(*[expr.alias(name) for name, expr in group.items()]), {"timeZone": "UTC"})
+    if counted is not None:
+        key = F.when(counted, key)
     rows = purchases.where(F.col("transactionId").isNotNull()).select(
         "transactionId",
         "timestamp",
         "partition",
         "offset",
-        F.timestamp_seconds(
-            F.floor(F.unix_seconds("transactionDate") / HOUR_SECONDS) * HOUR_SECONDS
-        ).alias("window_start"),
-        "currency",
-        "totalAmount",
+        key.alias("group_key"),
+        F.coalesce(amount if amount is not None else F.col("totalAmount"), F.lit(0.0)).alias("amount"),
     )
     return (
         rows.withWatermark("timestamp", f"{int(horizon_days)} days")
@@ -98,19 +108,50 @@ def revision_deltas(purchases: DataFrame, horizon_days: int = 30) -> DataFrame:
     )
 
 
-def window_totals(deltas: DataFrame) -> DataFrame:
-    """Running totals per (window_start, currency) from delta rows (a streaming aggregation)."""
-    return deltas.groupBy("window_start", "currency").agg(
-        F.sum("transactions").alias("transactions"), F.sum("revenue").alias("revenue")
+def group_totals(deltas: DataFrame) -> DataFrame:
+    """Running totals per group from delta rows (a streaming aggregation)."""
+    return deltas.groupBy("group_key").agg(F.sum("transactions").alias("transactions"), F.sum("amount").alias("amount"))
+
+
+def expand_groups(totals: DataFrame, group_schema: str) -> DataFrame:
+    """Group columns back from their JSON key, keeping groups that still hold purchases."""
+    parsed = totals.where(F.col("transactions") > 0).select(
+        F.from_json("group_key", group_schema, {"timeZone": "UTC"}).alias("g"), "transactions", "amount"
+    )
+    return parsed.select("g.*", "transactions", "amount")
+
+
+def hour_start(ts: Column) -> Column:
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / HOUR_SECONDS) * HOUR_SECONDS)
+
+
+def window_start(ts: Column, minutes: int) -> Column:
+    seconds = minutes * 60
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / seconds) * seconds)
+
+
+# Groupings used by the jobs.
+HOURLY_REVENUE_SCHEMA = "window_start TIMESTAMP, currency DOUBLE"
+
+
+def hourly_revenue_deltas(purchases: DataFrame, horizon_days: int = 30) -> DataFrame:
+    """Deltas per (UTC hour of transactionDate, currency)."""
+    return revision_deltas(
+        purchases,
+        {"window_start": hour_start(F.col("transactionDate")), "currency": F.col("currency")},
+        counted=F.col("transactionDate").isNotNull(),
+        horizon_days=horizon_days,
     )
 
 
-def final_windows(current: DataFrame) -> DataFrame:
-    """The hourly revenue table from the latest changelog values, windows with purchases only."""
-    return current.where(F.col("transactions") > 0).select(
-        "window_start",
-        (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
-        "currency",
-        "transactions",
-        "revenue",
+VELOCITY_SCHEMA = "customerId STRING, window_start TIMESTAMP"
+
+
+def velocity_deltas(purchases: DataFrame, minutes: int = 10, horizon_days: int = 30) -> DataFrame:
+    """Deltas per (customer, tumbling window of ``minutes``)."""
+    return revision_deltas(
+        purchases,
+        {"customerId": F.col("customerId"), "window_start": window_start(F.col("transactionDate"), minutes)},
+        counted=F.col("customerId").isNotNull() & F.col("transactionDate").isNotNull(),
+        horizon_days=horizon_days,
     )
