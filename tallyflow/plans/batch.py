@@ -140,19 +140,13 @@ def offset_range_backfill(
 ) -> DataFrame:
     """Typed records of explicit [start, end) offset ranges per partition.
 
-    With no ranges given, each archived partition's whole range is used, which
-    backfills every retained message.
+    The ranges become one predicate on (partition, offset) that reaches the
+    Parquet scan, so only row groups that can hold requested offsets are read.
+    With no ranges given, every retained offset of every partition is
+    backfilled.
     """
     base = read_archive(spark, inputs.archive_path(folder), TRANSACTION_TOPIC)
-    if ranges is None:
-        bounds = topic.log_bounds(base).select(
-            "partition", F.col("_lo").alias("start_offset"), (F.col("_hi") + 1).alias("end_offset")
-        )
-        picked = base.join(F.broadcast(bounds), "partition").where(
-            (F.col("offset") >= F.col("start_offset")) & (F.col("offset") < F.col("end_offset"))
-        )
-    else:
-        picked = base.where(topic.offset_ranges_filter(ranges))
+    picked = base if ranges is None else base.where(topic.offset_ranges_filter(ranges))
     return decode_transactions(distinct_messages(picked)).select(*RECORD_COLUMNS)
 
 
