@@ -76,3 +76,15 @@ def test_streaming_first_seen_keeps_one_delivery_per_id(spark, small):
     got = streams.streaming_dedup_first_seen(spark, small).collect()
     assert sorted(r.transactionId for r in got) == sorted(by_id)
     assert all((r.partition, r.offset) in by_id[r.transactionId] for r in got)
+
+
+def test_offset_range_backfill_reads_only_requested_ranges(spark, small):
+    import brute_force as bf
+
+    ranges = {0: (420, 500), 3: (2000, 10_000), 5: (300, 300)}
+    expected = sorted(
+        (r["partition"], r["offset"]) for r in bf.decoded_messages(small)
+        if r["partition"] in ranges and ranges[r["partition"]][0] <= r["offset"] < ranges[r["partition"]][1]
+    )
+    got = sorted((r.partition, r.offset) for r in batch.offset_range_backfill(spark, small, ranges=ranges).collect())
+    assert got == expected and len(got) > 0
