@@ -197,3 +197,22 @@ def customer_last_purchase(latest: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("purchases"),
     )
     return agg.select("customerId", "_w.transactionId", "_w.transactionDate", "_w.productId", "_w.totalAmount", "purchases")
+
+
+def brand_share_by_category(current: DataFrame) -> DataFrame:
+    """Each brand's share of units within its normalised category (null brand and category are groups).
+
+    The share's denominator is a window over the aggregated (category, brand)
+    rows, which number the brands of a category, not the purchases.
+    """
+    per_brand = current.groupBy(
+        normalise_label("productCategory").alias("category"), F.col("productBrand").alias("brand")
+    ).agg(F.count(F.lit(1)).alias("transactions"), F.sum(F.col("productQuantity").cast("long")).alias("units"))
+    category_units = F.sum("units").over(Window.partitionBy("category"))
+    return per_brand.select(
+        "category",
+        "brand",
+        "transactions",
+        "units",
+        F.when(category_units != 0, F.col("units") / category_units).alias("unit_share"),
+    )

@@ -101,3 +101,19 @@ def price_deviation(current: DataFrame, catalog: DataFrame, tolerance: float = 0
         (F.col("productPrice") / F.col("list_price")).alias("ratio"),
     )
     return rows.where((F.col("ratio") < 1 - tolerance) | (F.col("ratio") > 1 + tolerance))
+
+
+def price_changes(catalog: DataFrame) -> DataFrame:
+    """List price change from each version to the next of the same product.
+
+    One row per (product_id, version) that has a previous version:
+    previous_price, list_price and change_pct = (new - old) / old * 100
+    (null when the old price is 0).  Versions compare in version order.
+    """
+    versions = distinct_versions(catalog)
+    order = Window.partitionBy("product_id").orderBy("version")
+    with_prev = versions.select(
+        "product_id", "version", "valid_from", "list_price", F.lag("list_price").over(order).alias("previous_price")
+    ).where(F.col("previous_price").isNotNull())
+    change = F.when(F.col("previous_price") != 0, (F.col("list_price") - F.col("previous_price")) / F.col("previous_price") * 100)
+    return with_prev.select("product_id", "version", "valid_from", "previous_price", "list_price", change.alias("change_pct"))

@@ -71,3 +71,17 @@ def dispute_latency_summary(disputes: DataFrame, current: DataFrame) -> DataFram
             F.max("latency_hours").alias("max_hours"),
         )
     )
+
+
+def dispute_outcomes_by_category(current: DataFrame, disputes: DataFrame) -> DataFrame:
+    """Dispute claims per normalised product category and outcome, with the disputed amount.
+
+    Claims are matched to current transactions on transactionId; unmatched
+    claims are left out, and an open claim has a null outcome.
+    """
+    tx = current.select(F.col("transactionId").alias("transaction_id"), "productCategory")
+    return (
+        disputes.join(tx, "transaction_id")
+        .groupBy(normalise_label("productCategory").alias("category"), "outcome")
+        .agg(F.count(F.lit(1)).alias("disputes"), F.sum("amount").alias("amount"))
+    )

@@ -370,6 +370,21 @@ def price_deviation_report(spark: SparkSession, folder: str) -> DataFrame:
     return cat.price_deviation(inputs.current(spark, folder), inputs.catalog(spark, folder))
 
 
+def catalog_price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """List price change from each catalog version to the next, in percent."""
+    return cat.price_changes(inputs.catalog(spark, folder))
+
+
+def brand_share_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Each brand's share of units sold within its category, over current transactions."""
+    return analytics.brand_share_by_category(inputs.current(spark, folder))
+
+
+def dispute_outcomes_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Dispute claims and amounts per product category and outcome."""
+    return disp.dispute_outcomes_by_category(inputs.current(spark, folder), inputs.disputes(spark, folder))
+
+
 # --- disputes ------------------------------------------------------------------
 
 
