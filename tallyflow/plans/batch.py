@@ -18,7 +18,7 @@ from tallyflow.functions.payload import json_object_map, last_value
 from tallyflow.operators import analytics, catalog as cat, current as cur, disputes as disp
 from tallyflow.operators import sequences, sketches, topic
 from tallyflow.operators.analytics import utc_date
-from tallyflow.operators.decode import decode_transactions, raw_lines, rejected
+from tallyflow.operators.decode import decode_transactions, parse_transactions, raw_lines, rejected
 from tallyflow.plans import inputs
 from tallyflow.schema import TRANSACTION_FIELDS, TRANSACTION_TOPIC
 from tallyflow.sources.archive import distinct_messages, read_archive
@@ -75,6 +75,38 @@ def ingest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def daily_ingest_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day of message time on topic transaction: archived rows, copies and decode outcomes.
+
+    archived_rows counts rows as stored, messages the distinct messages and
+    copies the difference; accepted, rejected and null_records split the
+    messages by validation outcome, and tombstones counts null values.  Copies
+    are equal in every column, so one aggregate over the projected outcome
+    columns both removes and counts them, in a single pass over the archive.
+    """
+    archived = read_archive(spark, inputs.archive_path(folder), TRANSACTION_TOPIC)
+    outcomes = parse_transactions(archived.select("partition", "offset", "timestamp", "value"))
+    per_message = outcomes.groupBy(
+        "partition", "offset", "timestamp", "error", "null_record", F.col("value").isNull().alias("tombstone")
+    ).agg(F.count(F.lit(1)).alias("stored"))
+    return (
+        per_message.groupBy(utc_date(F.col("timestamp")).alias("msg_date"))
+        .agg(
+            F.sum("stored").alias("archived_rows"),
+            F.count(F.lit(1)).alias("messages"),
+            F.count(F.when(F.col("error").isNull() & ~F.col("null_record"), 1)).alias("accepted"),
+            F.count(F.col("error")).alias("rejected"),
+            F.count(F.when(F.col("null_record"), 1)).alias("null_records"),
+            F.count(F.when(F.col("tombstone"), 1)).alias("tombstones"),
+        )
+        .select(
+            "msg_date", F.col("archived_rows").cast("long"), "messages",
+            (F.col("archived_rows") - F.col("messages")).cast("long").alias("copies"),
+            "accepted", "rejected", "null_records", "tombstones",
+        )
+    )
+
+
 def decode_error_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected messages per UTC day of message time, partition and error kind."""
     parsed = rejected(inputs.validation_outcomes(spark, folder))
