@@ -1,6 +1,6 @@
 """Run a named job over a table folder and write its result as Parquet.
 
-    spark-submit -m tallyflow revenue_by_category_daily s3://bucket/commerce/ s3://bucket/reports/rev/
+    python -m tallyflow revenue_by_category_daily s3://bucket/commerce/ s3://bucket/reports/rev/
     python -m tallyflow --list
 
 The job names are the functions of :mod:`tallyflow.plans.batch`,
