@@ -12,9 +12,12 @@ import os
 SQL_FOLDER = os.path.join(os.path.dirname(__file__), "sql")
 
 
-# A report file whose first line is this marker is appended to the shared
-# definitions of decoded transactions in ``_transactions.sql``.
-USES_TRANSACTIONS = "-- uses: transactions"
+# A report file whose first line is one of these markers is appended to the
+# shared definitions in the named file.
+SHARED = {
+    "-- uses: transactions": "_transactions.sql",
+    "-- uses: raw lines": "_raw_lines.sql",
+}
 
 
 def _read(name: str) -> str:
@@ -24,10 +27,10 @@ def _read(name: str) -> str:
 
 def reference_sql() -> dict[str, str]:
     """Report name -> complete SQL text."""
-    shared = _read("_transactions.sql")
     out = {}
     for name in sorted(os.listdir(SQL_FOLDER)):
         if name.endswith(".sql") and not name.startswith("_"):
             text = _read(name)
-            out[name[:-4]] = shared + text if text.startswith(USES_TRANSACTIONS) else text
+            marker = text.split("\n", 1)[0].strip()
+            out[name[:-4]] = _read(SHARED[marker]) + text if marker in SHARED else text
     return out
