@@ -1,5 +1,15 @@
 -- uses: transactions
--- Decoded messages whose key is missing or differs from the payload's customerId.
-SELECT "partition", "offset", try(decode(key)) AS key_text, customerId
-FROM decoded
-WHERE key IS NULL OR customerId IS NULL OR try(decode(key)) IS DISTINCT FROM customerId
+-- Decoded messages whose key (as UTF-8 text, invalid bytes replaced) is missing or differs from customerId.
+, keyed AS (
+  SELECT "partition", "offset", customerId,
+    CASE WHEN key IS NULL THEN NULL
+         WHEN try(decode(key)) IS NOT NULL THEN decode(key)
+         ELSE decode(unhex(array_to_string(list_transform(
+                regexp_extract_all(hex(key), '(?:[0-7][0-9A-F]|(?:C[2-9A-F]|D[0-9A-F])[89AB][0-9A-F]|E0[AB][0-9A-F][89AB][0-9A-F]|E[1-9A-CEF][89AB][0-9A-F][89AB][0-9A-F]|ED[89][0-9A-F][89AB][0-9A-F]|F0[9AB][0-9A-F][89AB][0-9A-F][89AB][0-9A-F]|F[1-3][89AB][0-9A-F][89AB][0-9A-F][89AB][0-9A-F]|F48[0-9A-F][89AB][0-9A-F][89AB][0-9A-F])|(?:E0[AB][0-9A-F]|E[1-9A-CEF][89AB][0-9A-F]|ED[89][0-9A-F]|F0[9AB][0-9A-F](?:[89AB][0-9A-F])?|F[1-3][89AB][0-9A-F](?:[89AB][0-9A-F])?|F48[0-9A-F](?:[89AB][0-9A-F])?)|[0-9A-F]{2}'),
+                lambda t: CASE WHEN regexp_full_match(t, '[0-7][0-9A-F]|(?:C[2-9A-F]|D[0-9A-F])[89AB][0-9A-F]|E0[AB][0-9A-F][89AB][0-9A-F]|E[1-9A-CEF][89AB][0-9A-F][89AB][0-9A-F]|ED[89][0-9A-F][89AB][0-9A-F]|F0[9AB][0-9A-F][89AB][0-9A-F][89AB][0-9A-F]|F[1-3][89AB][0-9A-F][89AB][0-9A-F][89AB][0-9A-F]|F48[0-9A-F][89AB][0-9A-F][89AB][0-9A-F]') THEN t ELSE 'EFBFBD' END), '')))
+    END AS key_text
+  FROM decoded
+)
+SELECT "partition", "offset", key_text, customerId
+FROM keyed
+WHERE key_text IS NULL OR customerId IS NULL OR key_text <> customerId
