@@ -84,6 +84,21 @@ def start_file_sink(
     return with_trigger(writer, available_now).start()
 
 
+def preview(df: DataFrame, rows: int = 20, query_name: str = "preview", available_now: bool = False) -> StreamingQuery:
+    """Print each micro-batch to the console, cells untruncated: for looking at a stream, not for output.
+
+    The console sink collects every batch on the driver, so it is meant for
+    development against small inputs; jobs write to file or Kafka sinks.
+    """
+    writer = (
+        df.writeStream.format("console")
+        .queryName(query_name)
+        .option("numRows", str(rows))
+        .option("truncate", "false")
+    )
+    return with_trigger(writer, available_now).start()
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an availableNow query to finish; re-raise its failure."""
     query.awaitTermination()
