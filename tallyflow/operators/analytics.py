@@ -196,7 +196,9 @@ def customer_last_purchase(latest: DataFrame) -> DataFrame:
         ).alias("_w"),
         F.count(F.lit(1)).alias("purchases"),
     )
-    return agg.select("customerId", "_w.transactionId", "_w.transactionDate", "_w.productId", "_w.totalAmount", "purchases")
+    return agg.select(
+        "customerId", "_w.transactionId", "_w.transactionDate", "_w.productId", "_w.totalAmount", "purchases"
+    )
 
 
 def brand_share_by_category(current: DataFrame) -> DataFrame:

@@ -115,5 +115,8 @@ def price_changes(catalog: DataFrame) -> DataFrame:
     with_prev = versions.select(
         "product_id", "version", "valid_from", "list_price", F.lag("list_price").over(order).alias("previous_price")
     ).where(F.col("previous_price").isNotNull())
-    change = F.when(F.col("previous_price") != 0, (F.col("list_price") - F.col("previous_price")) / F.col("previous_price") * 100)
-    return with_prev.select("product_id", "version", "valid_from", "previous_price", "list_price", change.alias("change_pct"))
+    old, new = F.col("previous_price"), F.col("list_price")
+    change = F.when(old != 0, (new - old) / old * 100)
+    return with_prev.select(
+        "product_id", "version", "valid_from", "previous_price", "list_price", change.alias("change_pct")
+    )

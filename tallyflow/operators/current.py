@@ -112,6 +112,11 @@ def append_new_history(decoded: DataFrame, history_path: str, landed_at: Column
     return fixed
 
 
+def _rank(origin: Column, time: Column, partition: Column, offset: Column) -> Column:
+    """Precedence of a candidate record: origin (topic over history), then time, partition, offset."""
+    return F.struct(origin.alias("o"), time.alias("t"), partition.alias("p"), offset.alias("n")).alias("_rank")
+
+
 def upsert_candidates(history: DataFrame, decoded: DataFrame) -> DataFrame:
     """History rows and decoded messages in one frame, with a precedence tuple ``_rank``.
 
@@ -124,14 +129,14 @@ def upsert_candidates(history: DataFrame, decoded: DataFrame) -> DataFrame:
         F.lit("history").alias("origin"),
         "src_partition",
         "src_offset",
-        F.struct(F.lit(0).alias("o"), F.col("landed_at").alias("t"), F.col("src_partition").alias("p"), F.col("src_offset").alias("n")).alias("_rank"),
+        _rank(F.lit(0), F.col("landed_at"), F.col("src_partition"), F.col("src_offset")),
     )
     topic = decoded.where(F.col("transactionId").isNotNull()).select(
         *TRANSACTION_FIELDS,
         F.lit("topic").alias("origin"),
         F.col("partition").alias("src_partition"),
         F.col("offset").alias("src_offset"),
-        F.struct(F.lit(1).alias("o"), F.col("timestamp").alias("t"), F.col("partition").alias("p"), F.col("offset").alias("n")).alias("_rank"),
+        _rank(F.lit(1), F.col("timestamp"), F.col("partition"), F.col("offset")),
     )
     return hist.unionByName(topic)
 

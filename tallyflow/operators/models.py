@@ -144,7 +144,9 @@ def score_fraud(model: PipelineModel, features: DataFrame) -> DataFrame:
     return scored.withColumn("fraud_score", vector_to_array(F.col("probability"))[1])
 
 
-def fraud_scores(current: DataFrame, disputes: DataFrame, model: PipelineModel, cutoff: datetime | str = TRAIN_CUTOFF) -> DataFrame:
+def fraud_scores(
+    current: DataFrame, disputes: DataFrame, model: PipelineModel, cutoff: datetime | str = TRAIN_CUTOFF
+) -> DataFrame:
     """Scores of every purchase dated at or after ``cutoff``."""
     feats = fraud_features(current).where(F.col("transactionDate") >= F.lit(cutoff).cast("timestamp"))
     return score_fraud(model, feats).select("transactionId", "fraud_score")

@@ -60,7 +60,8 @@ def stratified_sample(current: DataFrame, fraction: float = 0.01, seed: int = 7)
     every stratum is sampled at the same rate independently of the others.
     """
     buckets = 1_000_000
-    keep = F.pmod(F.xxhash64(F.col("transactionId"), F.lit(seed)), F.lit(buckets)) < F.lit(int(round(fraction * buckets)))
+    bucket = F.pmod(F.xxhash64(F.col("transactionId"), F.lit(seed)), F.lit(buckets))
+    keep = bucket < F.lit(int(round(fraction * buckets)))
     return current.where(keep).select(
         "transactionId",
         normalise_label("productCategory").alias("category_key"),

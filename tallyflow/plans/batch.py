@@ -274,7 +274,9 @@ def history_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return cur.history_corrections(inputs.history(spark, folder), inputs.latest(spark, folder))
 
 
-def transactions_as_of(spark: SparkSession, folder: str, as_of: datetime | str = "2026-03-15 00:00:00+00:00") -> DataFrame:
+def transactions_as_of(
+    spark: SparkSession, folder: str, as_of: datetime | str = "2026-03-15 00:00:00+00:00"
+) -> DataFrame:
     """Current transactions as they stood at ``as_of``."""
     return cur.transactions_as_of(inputs.history(spark, folder), inputs.decoded_with_copies(spark, folder), as_of)
 
