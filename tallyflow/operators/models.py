@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.text import normalise_label
 from tallyflow.operators.sequences import running_customer_spend
+from tallyflow.session import shared_folder
 
 TRAIN_CUTOFF = "2026-03-15 00:00:00+00:00"
 
@@ -232,10 +233,18 @@ def customer_segments(current: DataFrame, k: int = 5, seed: int = 3) -> DataFram
 
 
 def _numbered(ids: DataFrame, name: str, number: str) -> DataFrame:
-    """Distinct ids numbered 0..n-1 by a distributed zipWithIndex."""
-    distinct = ids.select(name).distinct()
+    """Distinct ids numbered 0..n-1 by a distributed zipWithIndex.
+
+    Rows are sorted within their (hash-assigned) partitions first, so a
+    partition recomputed after an executor loss gets the same numbers, and
+    the numbering is checkpointed to the shared folder so every later stage
+    reads one fixed mapping.
+    """
+    distinct = ids.select(name).distinct().sortWithinPartitions(name)
     schema = f"{name} STRING, {number} INT"
-    return distinct.rdd.zipWithIndex().map(lambda r: (r[0][0], int(r[1]))).toDF(schema)
+    numbered = distinct.rdd.zipWithIndex().map(lambda r: (r[0][0], int(r[1]))).toDF(schema)
+    shared_folder(ids.sparkSession)
+    return numbered.checkpoint(eager=True)
 
 
 def product_recommendations(current: DataFrame, k: int = 10, rank: int = 16, seed: int = 5) -> DataFrame:
