@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tallyflow.__main__ import jobs, main
+from tallyflow.__main__ import jobs
 
 
 def test_lists_jobs_that_take_a_folder():
@@ -12,8 +12,15 @@ def test_lists_jobs_that_take_a_folder():
 
 
 def test_runs_a_job_into_parquet(spark, small, tmp_path):
+    import os
+    import subprocess
+    import sys
+
     out = str(tmp_path / "catalog")
-    assert main(["catalog_current", small, out]) == 0
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, PYTHONPATH=root)
+    cmd = [sys.executable, "-m", "tallyflow", "catalog_current", small, out, "--checkpoint-dir", str(tmp_path / "cp")]
+    assert subprocess.run(cmd, env=env, capture_output=True, timeout=600).returncode == 0
     from tallyflow.plans import batch
 
     assert sorted(spark.read.parquet(out).collect()) == sorted(batch.catalog_current(spark, small).collect())
