@@ -20,12 +20,6 @@ def hex_text(col: Column | str) -> Column:
     return F.hex(F.col(col) if isinstance(col, str) else col)
 
 
-def byte_length(col: Column | str) -> Column:
-    """Length in bytes, with a null value counting 0."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(F.octet_length(c), F.lit(0)).cast("long")
-
-
 # Characters trimmed around free-text labels: space, tab, newline, carriage
 # return, form feed and vertical tab.
 WHITE_SPACE = " \t\n\r\f\u000b"

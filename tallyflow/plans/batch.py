@@ -175,7 +175,8 @@ def offset_range_backfill(
     The ranges become one predicate on (partition, offset) that reaches the
     Parquet scan, so only row groups that can hold requested offsets are read.
     With no ranges given, every retained offset of every partition is
-    backfilled.
+    backfilled.  Against a live topic, ``sources.kafka.read_kafka_range``
+    reads the same ranges as a bounded batch and the decoding is the same.
     """
     base = read_archive(spark, inputs.archive_path(folder), TRANSACTION_TOPIC)
     picked = base if ranges is None else base.where(topic.offset_ranges_filter(ranges))

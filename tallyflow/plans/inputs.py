@@ -46,11 +46,6 @@ def archive_stream(spark: SparkSession, folder: str, topic: str | None = TRANSAC
     return stream_archive(spark, archive_path(folder), topic)
 
 
-def parsed_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Every distinct transaction message with its validation outcome and typed fields."""
-    return parse_transactions(messages(spark, folder))
-
-
 def validation_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """(partition, offset, timestamp, error, null_record) of every distinct transaction message.
 
