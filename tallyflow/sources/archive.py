@@ -53,8 +53,10 @@ def stream_archive(
 ) -> DataFrame:
     """Streaming read of an archive folder with the envelope schema.
 
-    New files dropped into the folder are picked up by later micro-batches,
-    which is how an archive stands in for a live topic.
+    New files dropped into the folder (or folders matched by a glob) are
+    picked up by later micro-batches, which is how an archive stands in for a
+    live topic.  A single local Parquet file is watched through its folder
+    with a file-name filter.
     """
     reader = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger is not None:
