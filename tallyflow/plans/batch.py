@@ -21,7 +21,7 @@ from tallyflow.operators.analytics import utc_date
 from tallyflow.operators.decode import decode_transactions, parse_transactions, raw_lines, rejected
 from tallyflow.plans import inputs
 from tallyflow.schema import TRANSACTION_FIELDS, TRANSACTION_TOPIC
-from tallyflow.sources.archive import distinct_messages, read_archive
+from tallyflow.sources.archive import read_archive
 from tallyflow.sources.kafka import write_topic
 from tallyflow.streaming.sinks import new_run
 
@@ -180,7 +180,7 @@ def offset_range_backfill(
     """
     base = read_archive(spark, inputs.archive_path(folder), TRANSACTION_TOPIC)
     picked = base if ranges is None else base.where(topic.offset_ranges_filter(ranges))
-    return decode_transactions(distinct_messages(picked)).select(*RECORD_COLUMNS)
+    return decode_transactions(inputs.without_copies(spark, picked)).select(*RECORD_COLUMNS)
 
 
 def replay_from_timestamp(

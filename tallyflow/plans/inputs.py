@@ -14,6 +14,20 @@ from tallyflow.session import shared_folder
 
 DECODED_KEEP = ("partition", "offset", "key", "timestamp")
 
+# Session setting: "false" declares that the topic archive holds no copies of
+# a message (for example one written by the archive writer, which removes them
+# on write), so readers skip the copy-removing shuffle of the whole archive.
+ARCHIVE_HAS_COPIES = "spark.tallyflow.archive.hasCopies"
+
+
+def archive_has_copies(spark: SparkSession) -> bool:
+    return (spark.conf.get(ARCHIVE_HAS_COPIES, "true") or "true").lower() != "false"
+
+
+def without_copies(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Remove archive copies unless the session declares the archive copy-free."""
+    return distinct_messages(df) if archive_has_copies(spark) else df
+
 
 def archive_path(folder: str) -> str:
     """Location of the topic archive in the table folder."""
@@ -29,10 +43,10 @@ def messages(
     removed.  Copies agree in every column, so this is exact, and a report
     that needs only positions and sizes never shuffles payload bytes.
     """
-    archived = read_archive(spark, archive_path(folder), topic, spread=False)
+    archived = read_archive(spark, archive_path(folder), topic, spread=not archive_has_copies(spark))
     if columns is not None:
         archived = archived.select(*columns)
-    return distinct_messages(archived)
+    return without_copies(spark, archived)
 
 
 def message_sizes(spark: SparkSession, folder: str, topic: str | None = None) -> DataFrame:
@@ -54,7 +68,7 @@ def validation_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """
     archived = read_archive(spark, archive_path(folder), TRANSACTION_TOPIC)
     outcomes = parse_transactions(archived.select("partition", "offset", "timestamp", "value"))
-    return distinct_messages(outcomes.select("partition", "offset", "timestamp", "error", "null_record"))
+    return without_copies(spark, outcomes.select("partition", "offset", "timestamp", "error", "null_record"))
 
 
 def decoded(spark: SparkSession, folder: str, keep: tuple[str, ...] = DECODED_KEEP) -> DataFrame:
