@@ -30,18 +30,22 @@ def build_session(
     shuffle_partitions: int | None = None,
     master: str | None = None,
     extra: dict[str, str] | None = None,
+    web_ui: bool = False,
 ) -> SparkSession:
     """Get or create a session with :data:`RECOMMENDED_CONF`.
 
     ``checkpoint_dir`` should name shared storage (HDFS, S3, ...) on a
     cluster; streaming checkpoints and cut lineages are written below it.
     Size ``shuffle_partitions`` so that a partition of the largest shuffle
-    stays around 128-256 MB; adaptive execution coalesces from there.
+    stays around 128-256 MB; adaptive execution coalesces from there.  The
+    Spark web UI stays off unless ``web_ui`` is set, so batch runs open no
+    port.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
+    conf["spark.ui.enabled"] = "true" if web_ui else "false"
     if checkpoint_dir:
         conf["spark.checkpoint.dir"] = checkpoint_dir
     if shuffle_partitions:
