@@ -35,6 +35,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse arguments and run one job, or list the jobs; returns the exit status."""
     parser = argparse.ArgumentParser(prog="tallyflow", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name")
     parser.add_argument("tables", nargs="?", help="folder holding the Parquet tables")

@@ -26,6 +26,7 @@ def from_epoch_millis(ms: Column) -> Column:
 
 
 def is_iso_date_time(text: Column) -> Column:
+    """Whether text is ISO-8601 date and time with 'T' (optional seconds, fraction and zone)."""
     return text.rlike(ISO_DATE_TIME)
 
 

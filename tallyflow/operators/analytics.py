@@ -27,6 +27,7 @@ def utc_week(ts) -> F.Column:
 
 
 def revenue_by_category_daily(current: DataFrame) -> DataFrame:
+    """Transactions, units and revenue per UTC day, normalised category and currency (null dates dropped)."""
     rows = current.where(F.col("transactionDate").isNotNull())
     return (
         rows.groupBy(
@@ -43,6 +44,7 @@ def revenue_by_category_daily(current: DataFrame) -> DataFrame:
 
 
 def revenue_by_payment_method(current: DataFrame) -> DataFrame:
+    """Transactions, revenue and average amount per normalised payment method and currency."""
     return (
         current.groupBy(normalise_label("paymentMethod").alias("payment_method"), "currency")
         .agg(F.count(F.lit(1)).alias("transactions"), F.sum("totalAmount").alias("revenue"))
@@ -56,6 +58,7 @@ def _ranked_top(agg: DataFrame, k: int, order: list) -> DataFrame:
 
 
 def top_products_by_units(current: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` products with the most units, ties by product id; ranks 1..k without gaps."""
     agg = (
         current.where(F.col("productId").isNotNull())
         .groupBy("productId")
@@ -69,6 +72,7 @@ def top_products_by_units(current: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_customers_share(current: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` customers with the most purchases and their share of all purchases (null customers in the total)."""
     total = current.agg(F.count(F.lit(1))).scalar()
     per_customer = (
         current.where(F.col("customerId").isNotNull())
@@ -80,6 +84,7 @@ def top_customers_share(current: DataFrame, k: int = 20) -> DataFrame:
 
 
 def customer_spend_summary(current: DataFrame) -> DataFrame:
+    """Purchases, spend, distinct products and first and last purchase per (customer, currency)."""
     return (
         current.where(F.col("customerId").isNotNull())
         .groupBy("customerId", "currency")
@@ -94,6 +99,7 @@ def customer_spend_summary(current: DataFrame) -> DataFrame:
 
 
 def category_brand_rollup(current: DataFrame) -> DataFrame:
+    """Transactions and units per (category, brand), per category (level 1) and in total (level 0)."""
     rows = current.select(normalise_label("productCategory").alias("category"), "productBrand", "productQuantity")
     agg = rows.rollup("category", F.col("productBrand").alias("brand")).agg(
         F.count(F.lit(1)).alias("transactions"),
@@ -155,6 +161,7 @@ def spend_outliers(current: DataFrame, min_rows: int = 5, sigmas: float = 3.0) -
 
 
 def category_spellings(current: DataFrame) -> DataFrame:
+    """Sorted distinct raw spellings and transaction count per normalised category."""
     rows = current.where(F.col("productCategory").isNotNull())
     per_spelling = rows.groupBy(
         normalise_label("productCategory").alias("category_key"), "productCategory"
@@ -166,6 +173,7 @@ def category_spellings(current: DataFrame) -> DataFrame:
 
 
 def new_customers_daily(current: DataFrame) -> DataFrame:
+    """Per UTC day: customers whose first purchase day it is, and customers returning."""
     rows = current.where(F.col("customerId").isNotNull() & F.col("transactionDate").isNotNull())
     days = rows.select("customerId", utc_date(F.col("transactionDate")).alias("tx_date")).distinct()
     first = days.groupBy("customerId").agg(F.min("tx_date").alias("first_day"))
@@ -177,6 +185,7 @@ def new_customers_daily(current: DataFrame) -> DataFrame:
 
 
 def customer_weekly_cohorts(current: DataFrame) -> DataFrame:
+    """Distinct customers per (cohort week of first purchase, whole weeks since it)."""
     rows = current.where(F.col("customerId").isNotNull() & F.col("transactionDate").isNotNull())
     weeks = rows.select("customerId", utc_week(F.col("transactionDate")).alias("week")).distinct()
     cohort = weeks.groupBy("customerId").agg(F.min("week").alias("cohort_week"))

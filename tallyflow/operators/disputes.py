@@ -9,6 +9,7 @@ from tallyflow.functions.text import normalise_label
 
 
 def customer_dispute_summary(disputes: DataFrame) -> DataFrame:
+    """Claims, fraud outcomes, open claims, amount and first and last claim per customer."""
     return disputes.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("disputes"),
         F.count(F.when(F.col("outcome") == "fraud", 1)).alias("fraud"),
@@ -20,6 +21,7 @@ def customer_dispute_summary(disputes: DataFrame) -> DataFrame:
 
 
 def dispute_reason_breakdown(disputes: DataFrame) -> DataFrame:
+    """Claims and amount per normalised reason and outcome."""
     return disputes.groupBy(normalise_label("reason").alias("reason_key"), "outcome").agg(
         F.count(F.lit(1)).alias("disputes"), F.sum("amount").alias("amount")
     )
@@ -43,6 +45,7 @@ def dispute_flags(disputes: DataFrame) -> DataFrame:
 
 
 def dispute_rate_by_payment_method(current: DataFrame, disputes: DataFrame) -> DataFrame:
+    """Transactions, disputed and fraud-confirmed transactions and the dispute rate per payment method."""
     flags = dispute_flags(disputes)
     joined = current.select("transactionId", "paymentMethod").join(flags, "transactionId", "left")
     return (
@@ -57,6 +60,7 @@ def dispute_rate_by_payment_method(current: DataFrame, disputes: DataFrame) -> D
 
 
 def dispute_latency_summary(disputes: DataFrame, current: DataFrame) -> DataFrame:
+    """Count, mean and maximum hours from purchase to claim per normalised reason."""
     tx = current.where(F.col("transactionDate").isNotNull()).select(
         F.col("transactionId").alias("transaction_id"), "transactionDate"
     )

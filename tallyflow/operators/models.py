@@ -102,6 +102,7 @@ def fraud_features(current: DataFrame) -> DataFrame:
 
 
 def fraud_pipeline(seed: int = 11) -> Pipeline:
+    """Indexing, one-hot encoding, feature assembly and a weighted random forest."""
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep")
         for c in ("payment_key", "category_key", "currency_key")

@@ -90,6 +90,7 @@ def out_of_order(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
 
 
 def utc_minute(ts: Column) -> Column:
+    """The timestamp truncated to its UTC minute."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 60) * 60)
 
 
@@ -112,6 +113,7 @@ def throughput_per_minute(sizes: DataFrame) -> DataFrame:
 
 
 def utc_hour(ts: Column) -> Column:
+    """The timestamp truncated to its UTC hour."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
 
 
@@ -204,6 +206,7 @@ def log_bounds(messages: DataFrame) -> DataFrame:
 
 
 def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
+    """Latest commit per group and partition against the archived log's end, with lag and range check."""
     latest = latest_commits(commits)
     bounds = log_bounds(messages)
     joined = latest.join(bounds, ["topic", "partition"], "left")

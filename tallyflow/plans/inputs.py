@@ -21,6 +21,7 @@ ARCHIVE_HAS_COPIES = "spark.tallyflow.archive.hasCopies"
 
 
 def archive_has_copies(spark: SparkSession) -> bool:
+    """Whether readers must remove archive copies (unless the session declares the archive copy-free)."""
     return (spark.conf.get(ARCHIVE_HAS_COPIES, "true") or "true").lower() != "false"
 
 

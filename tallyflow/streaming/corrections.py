@@ -122,10 +122,12 @@ def expand_groups(totals: DataFrame, group_schema: str) -> DataFrame:
 
 
 def hour_start(ts: Column) -> Column:
+    """Start of the UTC hour holding a timestamp."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / HOUR_SECONDS) * HOUR_SECONDS)
 
 
 def window_start(ts: Column, minutes: int) -> Column:
+    """Start of the tumbling window of ``minutes`` holding a timestamp (aligned to the epoch)."""
     seconds = minutes * 60
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / seconds) * seconds)
 
