@@ -13,9 +13,11 @@ from tallyflow.llm import (
     secret_scan,
     sharding,
     simhash_dedup,
+    substring_dedup,
+    token_files,
     toxicity,
 )
-from tallyflow.llm.tables import read_table
+from tallyflow.llm.tables import new_folder, read_table
 
 #: Documents at or above this score count as toxic.
 TOXIC_FROM = 0.7
@@ -89,3 +91,17 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     fingerprint = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
     return simhash_dedup.near_duplicates(read_table(spark, folder, "documents"), shingle_words=3, max_distance=3).select(
         "doc_id", fingerprint, "component_id")
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once 13-word passages of earlier documents are removed."""
+    return substring_dedup.remove_repeated_passages(read_table(spark, folder, "documents"), window=13).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents written as compressed token ids and read back: their places, lengths and checksums."""
+    path = new_folder(spark, "token-ids")
+    token_files.write_token_files(read_table(spark, folder, "documents"), path)
+    return token_files.read_token_files(spark, path).select(
+        "doc_id", "start", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

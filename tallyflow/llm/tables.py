@@ -14,16 +14,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path below the shared checkpoint folder that nothing else uses."""
+    return f"{shared_folder(spark)}/corpus-{label}-{uuid.uuid4().hex}"
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once as Parquet below the shared checkpoint folder and read it from there.
 
     Later steps neither repeat the work nor depend on executors that are gone,
     and the planner knows the table's true size.
     """
-    spark = df.sparkSession
-    path = f"{shared_folder(spark)}/corpus-{label}-{uuid.uuid4().hex}"
+    path = new_folder(df.sparkSession, label)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 500_000) -> DataFrame:

@@ -13,6 +13,8 @@ END_ID = 2
 #: A single blank between two visible characters always starts a new pre-token in byte-level BPE.
 _SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 _SPACE_RUN = re.compile(r"\s\s")
+#: A word and the marks after it are separate pre-tokens as well.
+_WORD_AND_MARKS = re.compile(r"( ?[^\W\d_]+)([.,;:!?]+)")
 
 
 def default_tokenizer() -> str:
@@ -29,7 +31,7 @@ class Encoder:
     memory: beyond so many pieces the encoder starts anew.
     """
 
-    def __init__(self, path: str, remember: int = 400_000):
+    def __init__(self, path: str, remember: int = 600_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
@@ -41,14 +43,21 @@ class Encoder:
         text = text or ""
         first, *rest = _SAFE_CUT.split(text) if _SPACE_RUN.search(text) else text.split(" ")
         pieces = [first, *(" " + piece for piece in rest)] if rest else [first]
+        if missing := set(pieces).difference(self.known):
+            if len(self.known) + len(missing) > self.remember:
+                self.known.clear()
+                missing = set(pieces)
+            self._learn(missing)
+        return np.frombuffer(b"".join([*map(self.known.__getitem__, pieces), END_ID.to_bytes(4, "little")]), "<u4")
+
+    def _learn(self, pieces: set[str]) -> None:
         known = self.known
-        if missing := [piece for piece in set(pieces) if piece not in known]:
-            if len(known) + len(missing) > self.remember:
-                known.clear()
-                missing = list(set(pieces))
-            for piece, coded in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
-                known[piece] = np.array(coded.ids, "<u4").tobytes()
-        return np.frombuffer(b"".join([*map(known.__getitem__, pieces), END_ID.to_bytes(4, "little")]), "<u4")
+        joined = {piece: m.groups() for piece in pieces if (m := _WORD_AND_MARKS.fullmatch(piece))}
+        single = list({*pieces.difference(joined), *(part for parts in joined.values() for part in parts)}.difference(known))
+        for piece, coded in zip(single, self.tokenizer.encode_batch_fast(single, add_special_tokens=False)):
+            known[piece] = np.array(coded.ids, "<u4").tobytes()
+        for piece, (word, marks) in joined.items():
+            known[piece] = known[word] + known[marks]
 
 
 @lru_cache(maxsize=1)
