@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -28,10 +29,10 @@ class Encoder:
     Byte-level BPE never merges across a blank that follows a visible character,
     so encoding the pieces between such blanks gives the same ids as encoding the
     whole text, and a frequent word is encoded once.  ``remember`` bounds the
-    memory: beyond so many pieces the encoder starts anew.
+    memory, at about 200 bytes a piece: beyond so many the encoder starts anew.
     """
 
-    def __init__(self, path: str, remember: int = 600_000):
+    def __init__(self, path: str, remember: int = 1_200_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
@@ -55,7 +56,8 @@ class Encoder:
         joined = {piece: m.groups() for piece in pieces if (m := _WORD_AND_MARKS.fullmatch(piece))}
         single = list({*pieces.difference(joined), *(part for parts in joined.values() for part in parts)}.difference(known))
         for piece, coded in zip(single, self.tokenizer.encode_batch_fast(single, add_special_tokens=False)):
-            known[piece] = np.array(coded.ids, "<u4").tobytes()
+            ids = coded.ids
+            known[piece] = struct.pack(f"<{len(ids)}I", *ids)
         for piece, (word, marks) in joined.items():
             known[piece] = known[word] + known[marks]
 
