@@ -34,9 +34,9 @@ def corpus_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
-    labels = read_table(spark, folder, "labels").select("doc_id", "toxic").filter(~held_out())
-    texts = read_table(spark, folder, "documents").select("doc_id", "text").filter(~held_out())
-    return toxicity.fit_toxicity(texts.join(labels, "doc_id"))
+    """The model learned from the labels of documents that are not held out."""
+    labels = read_table(spark, folder, "labels").filter(~held_out())
+    return toxicity.fit_toxicity(read_table(spark, folder, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.llm.tables import stored
+from tallyflow.llm.tables import broadcast_if_small, stored
 
 #: Words for the person addressed or spoken about, in English, Spanish, French and German.
 TARGETS = frozenset("you your he she they him her them tú usted ustedes tu vous ton votre du ihr euch dein".split())
@@ -100,28 +100,35 @@ def prior(pattern: str) -> float:
 
 
 def fit_toxicity(
-    labelled: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
-    max_toxic: int = 4_000,
-    max_clean: int = 16_000,
+    max_toxic: int = 2_000,
+    max_clean: int = 8_000,
     min_support: int = 4,
     min_excess: float = 5.0,
 ) -> ToxicityModel:
-    """Learn insults and pattern weights from up to about so many toxic and clean rows.
-
-    Rows are chosen by the texts' hash, which bounds the lexicon.  Support counts
-    different neighbours of a word, not documents, so the words of a text that was
-    copied many times do not look toxic.  ``min_excess`` is how many standard
-    deviations a word must occur more often in toxic text than chance explains.
-    Without toxic rows the lexicon is empty.
+    """Learn insults and pattern weights from about so many toxic and clean documents.
+
+    ``labels`` has the ids of labelled documents and 1 for toxic ones.  Documents are
+    chosen by the ids' hash, which bounds the lexicon.  Support counts different
+    neighbours of a word, not documents, so the words of a text that was copied many
+    times do not look toxic.  ``min_excess`` is how many standard deviations a word
+    must occur more often in toxic text than chance explains.  Without toxic rows the
+    lexicon is empty.
     """
-    labelled = labelled.select(F.col(text_col).alias("text"), (F.col(label_col) == 1).alias("toxic")).dropna()
-    size = {row["toxic"]: row["count"] for row in labelled.groupBy("toxic").count().collect()}
+    labels = labels.select(F.col(id_col).alias("labelled"), (F.col(label_col) == 1).alias("toxic")).dropna()
+    size = {row["toxic"]: row["count"] for row in labels.groupBy("toxic").count().collect()}
     share = F.when(F.col("toxic"), min(1.0, max_toxic / max(1, size.get(True, 0)))).otherwise(
         min(1.0, max_clean / max(1, size.get(False, 0))))
-    sample = stored(labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).distinct(),
-                    "labelled")
+    chosen = labels.filter(F.pmod(F.xxhash64("labelled"), F.lit(1_000_000)) < share * 1_000_000)
+    sample = stored(
+        docs.join(broadcast_if_small(chosen), F.col(id_col) == F.col("labelled"))
+        .select(F.col(text_col).alias("text"), "toxic").dropna().distinct(),
+        "labelled",
+    )
 
     words = F.filter(F.split(F.lower("text"), r"[^\p{L}']+"), lambda w: w != "")
     seen = F.transform("words", lambda w, i: F.struct(
@@ -130,7 +137,6 @@ def fit_toxicity(
         F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in STEMS))
     support = (
         sample.select("toxic", words.alias("words")).select("toxic", F.explode(seen).alias("s")).select("toxic", "s.*")
-        .distinct()
         .select("toxic", "beside", F.explode(terms).alias("term")).filter("term IS NOT NULL").distinct()
         .groupBy("term").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
     )
