@@ -128,10 +128,12 @@ def amount_mismatch_audit(current: DataFrame) -> DataFrame:
 
     The price is read through its shortest decimal text so that 17.39 is
     17.39 exactly, multiplied exactly in DECIMAL and rounded half away from zero.
+    Prices of 1e12 and more do not fit and are multiplied as doubles.
     """
-    price = F.col("productPrice").cast("string").cast("decimal(24,12)")
+    price = F.col("productPrice").cast("string").try_cast("decimal(24,12)")
     exact = price * F.col("productQuantity").cast("decimal(10,0)")
-    expected = F.round(exact, 2).cast("double")
+    expected = F.coalesce(
+        F.round(exact, 2).cast("double"), F.round(F.col("productPrice") * F.col("productQuantity"), 2))
     rows = current.select(
         "transactionId", "productPrice", "productQuantity", expected.alias("expected"), "totalAmount"
     ).withColumn("difference", F.col("totalAmount") - F.col("expected"))

@@ -220,7 +220,7 @@ def customer_profiles(current: DataFrame) -> DataFrame:
 
 def customer_segments(current: DataFrame, k: int = 5, seed: int = 3) -> DataFrame:
     """k-means segments on standardised customer profiles (Lloyd iterations on executors)."""
-    profiles = customer_profiles(current).withColumn("log_spend", F.log1p("spend"))
+    profiles = customer_profiles(current).withColumn("log_spend", F.log1p(F.greatest("spend", F.lit(0.0))))
     assembler = VectorAssembler(inputCols=[*SEGMENT_FEATURES, "log_spend"], outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(k=k, seed=seed, maxIter=30, featuresCol="features", predictionCol="segment")

@@ -44,7 +44,7 @@ def messages(
     removed.  Copies agree in every column, so this is exact, and a report
     that needs only positions and sizes never shuffles payload bytes.
     """
-    archived = read_archive(spark, archive_path(folder), topic, spread=not archive_has_copies(spark))
+    archived = read_archive(spark, archive_path(folder), topic)
     if columns is not None:
         archived = archived.select(*columns)
     return without_copies(spark, archived)

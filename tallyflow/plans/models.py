@@ -41,7 +41,7 @@ def fraud_score_stream(
         train_and_save_fraud_model(spark, folder, model_path)
     model = PipelineModel.load(model_path)
     stats = models.customer_stats(inputs.history(spark, folder))
-    source = pipe.drop_copies(inputs.archive_stream(spark, folder), pipe.DEFAULT_DEDUP_HORIZON)
+    source = pipe.drop_copies(inputs.archive_stream(spark, folder))
     purchases = pipe.typed_records(source, strict=False)
     scored = models.score_fraud(model, models.stream_fraud_features(purchases, stats))
     alerts = scored.where(F.col("fraud_score") >= threshold).select(

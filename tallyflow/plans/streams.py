@@ -35,7 +35,7 @@ def run_raw_job(spark: SparkSession, folder: str, name: str = "raw_topic_lines")
     run = new_run(spark, name)
     query = pipe.raw_pipeline(
         inputs.archive_stream(spark, folder), run.output, run.checkpoint, query_name=f"{name}-{run.root[-8:]}",
-        available_now=True, dedup_horizon=pipe.DEFAULT_DEDUP_HORIZON,
+        available_now=True, has_copies=True,
     )
     run_to_end(query)
     return read_json_lines(spark, run.output, LINE_SCHEMA)
@@ -57,7 +57,7 @@ def transaction_topic_json_lines(spark: SparkSession, folder: str, strict: bool
     run = new_run(spark, "transaction_json_lines")
     query = pipe.transaction_pipeline(
         inputs.archive_stream(spark, folder), run.output, run.checkpoint, strict=strict, with_position=True,
-        query_name=f"typed-{run.root[-8:]}", available_now=True, dedup_horizon=pipe.DEFAULT_DEDUP_HORIZON,
+        query_name=f"typed-{run.root[-8:]}", available_now=True, has_copies=True,
     )
     run_to_end(query)
     return read_json_lines(spark, run.output, record_schema(True)).select(*RECORD_COLUMNS)
@@ -68,7 +68,7 @@ def transaction_quarantine_ingest(spark: SparkSession, folder: str) -> DataFrame
     run = new_run(spark, "quarantine_ingest")
     query = pipe.quarantine_pipeline(
         inputs.archive_stream(spark, folder), run.sub("typed"), run.sub("quarantine"), run.checkpoint,
-        query_name=f"quarantine-{run.root[-8:]}", available_now=True, dedup_horizon=pipe.DEFAULT_DEDUP_HORIZON,
+        query_name=f"quarantine-{run.root[-8:]}", available_now=True, has_copies=True,
     )
     run_to_end(query)
     return spark.read.parquet(run.sub("quarantine")).select("partition", "offset", "error", "value_hex")
@@ -94,7 +94,7 @@ def dead_letter_topic(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run(spark, "dead_letter_topic")
     query = pipe.dead_letter_pipeline(
         inputs.archive_stream(spark, folder), run.checkpoint, archive_path=run.output,
-        query_name=f"dlq-{run.root[-8:]}", available_now=True, dedup_horizon=pipe.DEFAULT_DEDUP_HORIZON,
+        query_name=f"dlq-{run.root[-8:]}", available_now=True, has_copies=True,
     )
     run_to_end(query)
     dlq = spark.read.parquet(run.output)
@@ -126,7 +126,7 @@ def streaming_dedup_first_seen(spark: SparkSession, folder: str) -> DataFrame:
 def transaction_daily_partitions(spark: SparkSession, folder: str) -> DataFrame:
     """Stream decoded records into a table partitioned by UTC transaction date; report each partition."""
     run = new_run(spark, "daily_partitions")
-    source = pipe.drop_copies(inputs.archive_stream(spark, folder), pipe.DEFAULT_DEDUP_HORIZON)
+    source = pipe.drop_copies(inputs.archive_stream(spark, folder))
     rows = pipe.typed_records(source, strict=False).withColumn("tx_date", utc_date(F.col("transactionDate")))
     query = start_file_sink(
         rows, run.output, run.checkpoint, "parquet", f"daily-{run.root[-8:]}", True, ("tx_date",)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -60,11 +61,14 @@ def shared_folder(spark: SparkSession) -> str:
     """The shared checkpoint directory of the session.
 
     Reads ``spark.checkpoint.dir`` (or the SparkContext's checkpoint dir).  Only
-    when neither is set, as in a local session, a new local folder is made and
-    registered as the session's checkpoint directory.
+    when neither is set in a local session, a new local folder is made and
+    registered as the session's checkpoint directory; on a cluster that is an
+    error, because executors would each write to their own disk.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tallyflow-")
         spark.conf.set("spark.checkpoint.dir", folder)
     if not spark.sparkContext.getCheckpointDir():

@@ -26,23 +26,15 @@ def _topic_filter(df: DataFrame, topics: str | Iterable[str] | None) -> DataFram
 
 
 def read_archive(
-    spark: SparkSession, path: str, topics: str | Iterable[str] | None = None, spread: bool = True
+    spark: SparkSession, path: str, topics: str | Iterable[str] | None = None
 ) -> DataFrame:
     """Batch read of an archive, optionally restricted to some topics.
 
     The topic filter reaches the Parquet scan, so row groups (or topic
-    partition folders) of other topics are skipped.  Decoding is CPU-bound and
-    runs where the rows are read; when the archive yields fewer input splits
-    than the session has task slots (one large row group, say), the rows are
-    spread round-robin over the slots first.  A large archive already yields
-    many splits and is left as it is.  Pass ``spread=False`` when a shuffle
-    follows before any decoding anyway.
+    partition folders) of other topics are skipped.  Decoding runs where the rows
+    are read; ``spark.sql.files.maxPartitionBytes`` sets how many splits there are.
     """
-    df = _topic_filter(spark.read.schema(ENVELOPE).parquet(path), topics)
-    slots = spark.sparkContext.defaultParallelism
-    if spread and df.rdd.getNumPartitions() < slots:
-        df = df.repartition(slots)
-    return df
+    return _topic_filter(spark.read.schema(ENVELOPE).parquet(path), topics)
 
 
 def stream_archive(
@@ -79,13 +71,11 @@ def distinct_messages(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def distinct_messages_streaming(
-    df: DataFrame, key: Iterable[str] = MESSAGE_KEY, horizon: str = "7 days"
-) -> DataFrame:
-    """Streaming form of :func:`distinct_messages` with bounded state.
+def distinct_messages_streaming(df: DataFrame) -> DataFrame:
+    """Streaming form of :func:`distinct_messages`: each message once, whenever its copies arrive.
 
-    Copies are dropped while they arrive within ``horizon`` of the newest
-    message time seen; the watermark lets Spark purge older keys, so state
-    stays proportional to the horizon rather than to the whole topic.
+    The state store keeps the positions seen, a few bytes a message and no
+    payloads.  There is no watermark, so messages may arrive in any order and none
+    is ever taken for late.  Archives without copies do not need this.
     """
-    return df.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(list(key))
+    return df.dropDuplicates(MESSAGE_KEY)

@@ -42,6 +42,8 @@ class KafkaSettings:
     starting_offsets: str = "earliest"
     max_offsets_per_trigger: int | None = None
     min_partitions: int | None = None
+    #: Go on without an error when messages expired before they were read.
+    skip_lost_offsets: bool = False
 
     @classmethod
     def from_env(cls, prefix: str = "TALLYFLOW_KAFKA_", **overrides) -> "KafkaSettings":
@@ -89,7 +91,8 @@ class KafkaSettings:
         opts = self.client_options()
         opts["subscribe"] = self.topic
         opts["startingOffsets"] = self.starting_offsets
-        opts["failOnDataLoss"] = "false"
+        if self.skip_lost_offsets:
+            opts["failOnDataLoss"] = "false"
         if self.group:
             opts["kafka.group.id" if self.exact_group_id else "groupIdPrefix"] = self.group
         if self.max_offsets_per_trigger is not None:

@@ -9,8 +9,8 @@ count only the latest one.  This is done in two streaming queries:
    hour and currency).  When a delivery with higher precedence (message
    time, partition, offset) arrives, the operator emits a delta row that
    removes the old contribution and one that adds the new.  State is one
-   small row per transaction and expires ``horizon_days`` of message time
-   after its last delivery.
+   small row per transaction.  It is kept for good, so deliveries count however
+   late they are, unless ``horizon_days`` of message time bound it.
 2. :func:`group_totals`: a plain streaming aggregation sums the deltas per
    group in update mode, written with
    :func:`tallyflow.streaming.windows.changelog_pipeline`.
@@ -34,8 +34,8 @@ STATE_SCHEMA = "ts TIMESTAMP, partition INT, offset BIGINT, group_key STRING, am
 HOUR_SECONDS = 3600
 
 
-def _reviser(horizon_ms: int):
-    """The per-transaction state function, with state kept ``horizon_ms`` past the last delivery."""
+def _reviser(horizon_ms: int | None):
+    """The per-transaction state function, with state kept ``horizon_ms`` past the last delivery if given."""
 
     def rank(ts, partition, offset) -> tuple:
         return (pd.Timestamp(ts).value, int(partition), int(offset))
@@ -61,10 +61,11 @@ def _reviser(horizon_ms: int):
         if group is not None:
             rows.append((group, 1, float(best.amount)))
         state.update((best.timestamp, int(best.partition), int(best.offset), group, float(best.amount)))
-        # Keep the state until the watermark is the horizon past this delivery's message time.
-        state.setTimeoutTimestamp(
-            max(rank(best.timestamp, 0, 0)[0] // 1_000_000 + horizon_ms, state.getCurrentWatermarkMs() + 1)
-        )
+        if horizon_ms is not None:
+            # Keep the state until the watermark is the horizon past this delivery's message time.
+            state.setTimeoutTimestamp(
+                max(rank(best.timestamp, 0, 0)[0] // 1_000_000 + horizon_ms, state.getCurrentWatermarkMs() + 1)
+            )
         if rows:
             yield pd.DataFrame(rows, columns=["group_key", "transactions", "amount"])
 
@@ -76,7 +77,7 @@ def revision_deltas(
     group: dict[str, Column],
     counted: Column | None = None,
     amount: Column | None = None,
-    horizon_days: int = 30,
+    horizon_days: int | None = None,
 ) -> DataFrame:
     """Delta rows (group_key, +/-1, +/-amount) from a stream of decoded purchases.
 
@@ -98,13 +99,12 @@ def revision_deltas(
         key.alias("group_key"),
         F.coalesce(amount if amount is not None else F.col("totalAmount"), F.lit(0.0)).alias("amount"),
     )
-    return (
-        rows.withWatermark("timestamp", f"{int(horizon_days)} days")
-        .groupBy("transactionId")
-        .applyInPandasWithState(
-            _reviser(horizon_days * 24 * 3600 * 1000), DELTA_SCHEMA, STATE_SCHEMA, "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
+    horizon_ms, timeout = None, GroupStateTimeout.NoTimeout
+    if horizon_days is not None:
+        rows = rows.withWatermark("timestamp", f"{int(horizon_days)} days")
+        horizon_ms, timeout = horizon_days * 24 * 3600 * 1000, GroupStateTimeout.EventTimeTimeout
+    return rows.groupBy("transactionId").applyInPandasWithState(
+        _reviser(horizon_ms), DELTA_SCHEMA, STATE_SCHEMA, "append", timeout
     )
 
 
@@ -136,7 +136,7 @@ def window_start(ts: Column, minutes: int) -> Column:
 HOURLY_REVENUE_SCHEMA = "window_start TIMESTAMP, currency DOUBLE"
 
 
-def hourly_revenue_deltas(purchases: DataFrame, horizon_days: int = 30) -> DataFrame:
+def hourly_revenue_deltas(purchases: DataFrame, horizon_days: int | None = None) -> DataFrame:
     """Deltas per (UTC hour of transactionDate, currency)."""
     return revision_deltas(
         purchases,
@@ -149,7 +149,7 @@ def hourly_revenue_deltas(purchases: DataFrame, horizon_days: int = 30) -> DataF
 VELOCITY_SCHEMA = "customerId STRING, window_start TIMESTAMP"
 
 
-def velocity_deltas(purchases: DataFrame, minutes: int = 10, horizon_days: int = 30) -> DataFrame:
+def velocity_deltas(purchases: DataFrame, minutes: int = 10, horizon_days: int | None = None) -> DataFrame:
     """Deltas per (customer, tumbling window of ``minutes``)."""
     return revision_deltas(
         purchases,
