@@ -2,9 +2,11 @@
 
 Each block starts with fresh predictions.  The order-2 and order-1 predictions
 are the ids that last followed the same two ids or the same id; order 0 predicts
-an id's magnitude.  Adaptive counts weigh the three against each other, and the
-range coder spends bits by those weights.  Coding is sequential within a block,
-so all blocks of a call advance together, one id at a time, as numpy arrays.
+an id's magnitude.  Counts of which prediction held weigh the three against each
+other, and the range coder spends bits by those weights.  Coding is sequential
+within a block, so all blocks of a call advance together, one id at a time, as
+numpy arrays.  The weights follow the counts every ``ROUND`` ids, which keeps
+that work out of the loop over single ids.
 """
 
 from __future__ import annotations
@@ -14,47 +16,70 @@ import zlib
 
 import numpy as np
 
-BLOCK_IDS = 4096
+BLOCK_IDS = 2048
+#: Ids between two updates of the weights.
+ROUND = 64
 #: Ids must be below this; magnitudes are their numbers of binary digits.
 MAX_ID = 1 << 17
 _SYMBOLS = 2 + 18
-_STEP, _MOST = 24, 1 << 13
+#: Weights of a block add up to at most 2 to this power.
+_SCALE = 12
+#: Slots for the ids seen after one id and after two, as powers of two.
+_ONE_BITS, _TWO_BITS = 8, 9
 _WORD = np.uint64(32)
-_ONE = np.uint64(1)
+_FULL_SPAN = np.iinfo(np.uint64).max
 _HEADER = struct.Struct("<4sII")
-_MAGIC = b"TIDS"
+_MAGIC = b"TID2"
 
+#: For each symbol, how many digits below the leading one follow it, and the leading one itself.
+_FREE = np.array([0, 0, 0, *range(_SYMBOLS - 3)], np.uint64)
+_LEADING = np.array([0, 0, 0, *(1 << n for n in range(_SYMBOLS - 3))], np.uint64)
 
-class _Predictions:
-    """The three predictions and their weights, for every block at once."""
+
+def _slots(last: np.ndarray, before_last: np.ndarray, lane: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each block remembers what followed its last id and its last two."""
+    one = last * np.uint64(0x9E3779B97F4A7C15)
+    two = one + before_last * np.uint64(0xC2B2AE3D27D4EB4F)
+    one >>= np.uint64(64 - _ONE_BITS)
+    two >>= np.uint64(64 - _TWO_BITS)
+    return one.view(np.int64) + (lane << _ONE_BITS), two.view(np.int64) + (lane << _TWO_BITS)
+
+
+class _Weights:
+    """How often each prediction held in each block, as shares of the coder's range."""
 
     def __init__(self, blocks: int):
+        self.counts = np.ones((_SYMBOLS, blocks), np.int64)
         self.lane = np.arange(blocks)
-        self.after_one = np.zeros(blocks * 512, np.uint32)
-        self.after_two = np.zeros(blocks * 2048, np.uint32)
-        self.counts = np.ones((_SYMBOLS, blocks), np.uint32)
-        self.last = self.before_last = np.zeros(blocks, np.uint32)
-
-    def look(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each symbol's count and the running sums, both by symbol and block.
-
-        A prediction that does not exist, or repeats the one before it, has count 0.
-        """
-        mixed = self.last * np.uint32(0x9E3779B1)
-        self.one = self.lane * 512 + (mixed >> np.uint32(23))
-        self.two = self.lane * 2048 + ((mixed ^ (self.before_last * np.uint32(0x85EBCA6B))) >> np.uint32(21))
-        self.first, self.second = self.after_two[self.two], self.after_one[self.one]
-        counts = self.counts.copy()
-        counts[0] *= self.first > 0
-        counts[1] *= (self.second > 0) & (self.second != self.first)
-        return counts, np.cumsum(counts, axis=0, dtype=np.uint32)
-
-    def learn(self, ids: np.ndarray, symbols: np.ndarray, totals: np.ndarray) -> None:
-        self.counts[symbols, self.lane] += _STEP
-        if len(full := np.flatnonzero(totals > _MOST)):
-            self.counts[:, full] = (self.counts[:, full] + 1) >> 1
-        self.after_one[self.one] = self.after_two[self.two] = ids + np.uint32(1)
-        self.before_last, self.last = self.last, ids
+        self._share()
+
+    def learn(self, symbols: np.ndarray) -> None:
+        at = symbols * len(self.lane) + self.lane
+        self.counts += np.bincount(at.reshape(-1), minlength=self.counts.size).reshape(self.counts.shape)
+        self._share()
+
+    def _share(self) -> None:
+        share = 1 + self.counts * ((1 << _SCALE) - _SYMBOLS) // self.counts.sum(axis=0)
+        self.ends = np.cumsum(share, axis=0).astype(np.uint16)
+        self.share = share.astype(np.uint64).reshape(-1)
+        self.start = self.ends.astype(np.uint64).reshape(-1) - self.share
+
+
+def _symbols(by_step: np.ndarray) -> np.ndarray:
+    """Which prediction holds for every id: 0 for order 2, 1 for order 1, else the magnitude plus 2."""
+    steps, blocks = by_step.shape
+    history = np.concatenate([np.zeros((2, blocks), np.uint64), by_step])
+    lane = np.arange(blocks)
+    after_one, after_two = np.zeros(blocks << _ONE_BITS, np.uint32), np.zeros(blocks << _TWO_BITS, np.uint32)
+    first, second = np.empty_like(by_step), np.empty_like(by_step)
+    stored = by_step + np.uint32(1)
+    for step in range(steps):
+        one, two = _slots(history[step + 1], history[step], lane)
+        after_two.take(two, out=first[step], mode="clip")
+        after_one.take(one, out=second[step], mode="clip")
+        after_two[two] = after_one[one] = stored[step]
+    digits = np.frexp(by_step.astype(np.float32))[1]
+    return np.where(first == stored, 0, np.where(second == stored, 1, digits + 2))
 
 
 def encode(ids: np.ndarray) -> bytes:
@@ -66,45 +91,35 @@ def encode(ids: np.ndarray) -> bytes:
     steps = min(len(ids), BLOCK_IDS)
     padded = np.zeros(blocks * BLOCK_IDS, np.uint32)
     padded[:len(ids)] = ids
-    by_step = np.ascontiguousarray(padded.reshape(blocks, BLOCK_IDS).T)
-    digits = np.frexp(by_step.astype(np.float64))[1]
-    below_leading = np.maximum(digits - 1, 0).astype(np.uint64)
+    by_step = np.ascontiguousarray(padded.reshape(blocks, BLOCK_IDS)[:, :steps].T)
+    symbols = _symbols(by_step)
 
-    model = _Predictions(blocks)
-    lane = model.lane
-    low, span = np.zeros(blocks, np.uint64), np.full(blocks, np.iinfo(np.uint64).max)
+    weights = _Weights(blocks)
+    low, span = np.zeros(blocks, np.uint64), np.full(blocks, _FULL_SPAN)
     out, used = np.zeros((blocks, steps + 4), np.uint32), np.zeros(blocks, np.int64)
-
-    def add(amount: np.ndarray) -> None:
-        nonlocal low
-        low = low + amount
-        carried, at = np.flatnonzero(low < amount), 1
-        while len(carried):  # an overflow adds one to the word written last, and so on
-            out[carried, used[carried] - at] += np.uint32(1)
-            carried = carried[out[carried, used[carried] - at] == 0]
-            at += 1
-
-    for step in range(steps):
-        x = by_step[step]
-        counts, sums = model.look()
-        first, second = model.first == x + np.uint32(1), model.second == x + np.uint32(1)
-        symbols = np.where(first, 0, np.where(second, 1, digits[step] + 2))
-        count = counts[symbols, lane]
-        unit = span // sums[-1]
-        span = unit * count
-        free = below_leading[step] * ~(first | second)
-        rest = x & ((_ONE << free) - _ONE)
-        before = unit * (sums[symbols, lane] - count)
-        span >>= free
-        add(before + span * rest)
-        at = np.flatnonzero(span < (_ONE << _WORD))
-        out[at, used[at]] = low[at] >> _WORD
-        used[at] += 1
-        low[at] <<= _WORD
-        span[at] <<= _WORD
-        model.learn(x, symbols, sums[-1])
+    for begin in range(0, steps, ROUND):
+        now = symbols[begin:begin + ROUND]
+        at = now * blocks + weights.lane
+        share, start, free = weights.share[at], weights.start[at], _FREE[now]
+        rest = by_step[begin:begin + ROUND] & ((np.uint64(1) << free) - np.uint64(1))
+        for step in range(len(now)):
+            unit = span >> np.uint64(_SCALE)
+            span = (unit * share[step]) >> free[step]
+            amount = unit * start[step] + span * rest[step]
+            low += amount
+            carried, back = np.flatnonzero(low < amount), 1
+            while len(carried):  # an overflow adds one to the word written last, and so on
+                out[carried, used[carried] - back] += np.uint32(1)
+                carried = carried[out[carried, used[carried] - back] == 0]
+                back += 1
+            full = np.flatnonzero(span <= np.uint64(0xFFFFFFFF))
+            out[full, used[full]] = low[full] >> _WORD
+            used[full] += 1
+            low[full] <<= _WORD
+            span[full] <<= _WORD
+        weights.learn(now)
     for _ in range(2):
-        out[lane, used] = low >> _WORD
+        out[weights.lane, used] = low >> _WORD
         used += 1
         low <<= _WORD
 
@@ -128,31 +143,37 @@ def decode(data: bytes) -> np.ndarray:
     read += 2
 
     steps = min(n_ids, BLOCK_IDS)
-    model = _Predictions(blocks)
-    lane = model.lane
-    span = np.full(blocks, np.iinfo(np.uint64).max)
+    weights = _Weights(blocks)
+    lane, span = weights.lane, np.full(blocks, _FULL_SPAN)
+    after_one, after_two = np.zeros(blocks << _ONE_BITS, np.uint32), np.zeros(blocks << _TWO_BITS, np.uint32)
+    last = before_last = np.zeros(blocks, np.uint64)
     by_step = np.zeros((BLOCK_IDS, blocks), np.uint32)
+    symbols = np.empty((ROUND, blocks), np.int64)
     for step in range(steps):
-        counts, sums = model.look()
-        unit = span // sums[-1]
+        one, two = _slots(last, before_last, lane)
+        unit = span >> np.uint64(_SCALE)
         # Damaged data may point beyond the last symbol; the checksum tells later.
-        target = np.minimum(code // unit, sums[-1] - 1).astype(np.uint32)
-        symbols = (sums <= target).sum(axis=0, dtype=np.uint8).astype(np.int64)
-        count = counts[symbols, lane]
-        code -= unit * (sums[symbols, lane] - count)
-        size = np.maximum(symbols - 2, 0)
-        free = np.maximum(size - 1, 0).astype(np.uint64)
-        span = (unit * count) >> free
-        rest = np.minimum(code // span, (_ONE << free) - _ONE)
+        target = np.minimum(code // unit, weights.ends[-1] - np.uint16(1)).astype(np.uint16)
+        symbol = symbols[step % ROUND]
+        symbol[:] = np.add.reduce(weights.ends <= target, axis=0, dtype=np.uint8)
+        at = symbol * blocks + lane
+        free = _FREE.take(symbol)
+        code -= unit * weights.start.take(at)
+        span = (unit * weights.share.take(at)) >> free
+        rest = np.minimum(code // span, (np.uint64(1) << free) - np.uint64(1))
         code -= span * rest
-        x = (rest + ((size > 0) * (_ONE << free))).astype(np.uint32)
-        x = np.where(symbols == 0, model.first - np.uint32(1), np.where(symbols == 1, model.second - np.uint32(1), x))
-        by_step[step] = x
-        at = np.flatnonzero(span < (_ONE << _WORD))
-        code[at] = (code[at] << _WORD) | words[np.minimum(read[at], len(words) - 1)]
-        read[at] += 1
-        span[at] <<= _WORD
-        model.learn(x, symbols, sums[-1])
+        follows = rest + _LEADING.take(symbol) + np.uint64(1)
+        np.copyto(follows, after_two.take(two), where=symbol == 0)
+        np.copyto(follows, after_one.take(one), where=symbol == 1)
+        after_two[two] = after_one[one] = follows
+        before_last, last = last, follows - np.uint64(1)
+        by_step[step] = last
+        low = np.flatnonzero(span <= np.uint64(0xFFFFFFFF))
+        code[low] = (code[low] << _WORD) | words[np.minimum(read[low], len(words) - 1)]
+        read[low] += 1
+        span[low] <<= _WORD
+        if step % ROUND == ROUND - 1:
+            weights.learn(symbols)
     padded = np.ascontiguousarray(by_step.T).reshape(-1)
     for block, check in enumerate(checks):
         if zlib.crc32(padded[block * BLOCK_IDS:(block + 1) * BLOCK_IDS].tobytes()) != check:
