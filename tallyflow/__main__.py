@@ -1,11 +1,14 @@
-"""Run a named job over a table folder and write its result as Parquet.
+"""Run a named job over a table folder, or start a live job on a Kafka topic.
 
     python -m tallyflow revenue_by_category_daily s3://bucket/commerce/ s3://bucket/reports/rev/
     python -m tallyflow --list
+    python -m tallyflow live typed s3://bucket/lines/ s3://bucket/checkpoints/typed/
 
 The job names are the functions of :mod:`tallyflow.plans.batch`,
 :mod:`tallyflow.plans.streams`, :mod:`tallyflow.plans.windows` and
-:mod:`tallyflow.plans.models` that take ``(spark, folder)``.
+:mod:`tallyflow.plans.models` that take ``(spark, folder)``.  Live jobs are
+``raw`` and ``typed``; brokers, topic, group and TLS come from the environment
+variables that :class:`~tallyflow.sources.kafka.KafkaSettings` reads.
 """
 
 from __future__ import annotations
@@ -16,6 +19,11 @@ import sys
 
 from tallyflow.plans import batch, models, streams, windows
 from tallyflow.session import build_session
+from tallyflow.sources.kafka import KafkaSettings, read_kafka
+from tallyflow.streaming.pipelines import raw_pipeline, transaction_pipeline
+from tallyflow.streaming.sinks import CHECKPOINT_INTERVAL, run_to_end
+
+LIVE_JOBS = {"raw": raw_pipeline, "typed": transaction_pipeline}
 
 _MODULES = (batch, streams, windows, models)
 
@@ -34,8 +42,30 @@ def jobs() -> dict:
     return found
 
 
+def run_live(argv: list[str]) -> int:
+    """Start a live job and stay with it until it stops; the same checkpoint folder resumes it."""
+    parser = argparse.ArgumentParser(prog="tallyflow live", description="Write a topic's messages as lines.")
+    parser.add_argument("job", choices=sorted(LIVE_JOBS))
+    parser.add_argument("output", help="folder for the lines")
+    parser.add_argument("checkpoint", help="shared folder for the job's positions")
+    parser.add_argument("--interval", default=CHECKPOINT_INTERVAL, help="time between checkpoints")
+    parser.add_argument("--until-caught-up", action="store_true", help="stop once all present messages are written")
+    args = parser.parse_args(argv)
+    settings = KafkaSettings.from_env()
+    if not settings.brokers:
+        parser.error("set TALLYFLOW_KAFKA_BROKERS")
+    spark = build_session("tallyflow-live-" + args.job)
+    run_to_end(LIVE_JOBS[args.job](
+        read_kafka(spark, settings), args.output, args.checkpoint,
+        available_now=args.until_caught_up, interval=args.interval))
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
     """Parse arguments and run one job, or list the jobs; returns the exit status."""
+    argv = sys.argv[1:] if argv is None else argv
+    if argv[:1] == ["live"]:
+        return run_live(argv[1:])
     parser = argparse.ArgumentParser(prog="tallyflow", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name")
     parser.add_argument("tables", nargs="?", help="folder holding the Parquet tables")

@@ -1,5 +1,8 @@
 """Strict JSON binding of a message value to the 12-field purchase record.
 
+Callers may pass another schema: its field names are the known keys, and each
+field's type (string, double, int or timestamp) decides which rules it follows.
+
 The payload is parsed once per message into a map from each top-level key to a
 VARIANT value.  Repeated keys stay in the map in arrival order, so the last one
 can be picked; unknown keys are visible as map keys; and the VARIANT keeps the
@@ -12,7 +15,7 @@ Rules, in the order errors are checked:
   (after blanks) with a complete, strictly double-quoted JSON object.  The JSON
   literal ``null`` is not an error: it is a *null record* that yields no row.
   Text after the object is ignored.
-* ``unknown_field``: a top-level key is not one of the 12 field names,
+* ``unknown_field``: a top-level key is not one of the schema's field names,
   compared case-sensitively.
 * ``bad_value``: a string field holds an object or array; a number field holds
   anything but a JSON number or numeric text; the quantity is outside the
@@ -20,7 +23,7 @@ Rules, in the order errors are checked:
   (epoch milliseconds) nor ISO-8601 date-time text with 'T'.
 
 Coercions of accepted values: a string field keeps a JSON string unchanged and
-renders any other scalar as text; numbers accept numeric text; the quantity is
+takes any other scalar as the text written in the message; numbers accept numeric text; the quantity is
 truncated toward zero; a missing or null number becomes 0 and a missing or null
 string or date becomes null; dates are truncated to milliseconds, with UTC
 assumed when the text has no zone.
@@ -28,17 +31,14 @@ assumed when the text has no zone.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyflow.functions.timestamps import from_epoch_millis, parse_iso_date_time
-from tallyflow.schema import (
-    DATE_FIELD,
-    DOUBLE_FIELDS,
-    QUANTITY_FIELD,
-    STRING_FIELDS,
-    TRANSACTION_FIELDS,
-)
+from tallyflow.schema import TRANSACTION
 
 # Strict JSON: no single quotes and no NaN/Infinity tokens.  Unquoted names,
 # comments, leading zeros and raw control characters are off by default.
@@ -83,9 +83,21 @@ def _is_absent(v: Column, kind: Column) -> Column:
     return v.isNull() | (kind == F.lit("VOID"))
 
 
-def _string_parts(v: Column, kind: Column) -> tuple[Column, Column]:
+def _number_as_written(text: Column, key: str, v: Column) -> Column:
+    """The digits that the message has for a number, such as ``1.10``, which parsing would respell.
+
+    A quoted key followed by a colon cannot occur inside a JSON string, where its
+    quotes are escaped.  Of several, the last one that has the parsed value counts.
+    """
+    written = F.regexp_extract_all(text, F.lit(rf'"{re.escape(key)}"\s*:\s*(-?\d[\d.eE+-]*)'), F.lit(1))
+    same = F.filter(written, lambda w: w.try_cast("double") == F.try_variant_get(v, "$", "double"))
+    return F.try_element_at(same, F.lit(-1))
+
+
+def _string_parts(v: Column, kind: Column, text: Column, key: str) -> tuple[Column, Column]:
     bad = kind.startswith("OBJECT") | kind.startswith("ARRAY")
-    value = F.when(~bad, F.try_variant_get(v, "$", "string"))
+    plain = F.try_variant_get(v, "$", "string")
+    value = F.when(_is_number_kind(kind), F.coalesce(_number_as_written(text, key, v), plain)).when(~bad, plain)
     return value, bad
 
 
@@ -117,20 +129,17 @@ def _date_parts(v: Column, kind: Column) -> tuple[Column, Column]:
     return value, bad
 
 
-def _field_parts(name: str, v: Column, kind: Column) -> tuple[Column, Column]:
-    if name in STRING_FIELDS:
-        return _string_parts(v, kind)
-    if name in DOUBLE_FIELDS:
-        return _number_parts(v, kind)
-    if name == QUANTITY_FIELD:
-        return _quantity_parts(v, kind)
-    if name == DATE_FIELD:
-        return _date_parts(v, kind)
-    raise ValueError(name)
+def _field_parts(field: T.StructField, v: Column, kind: Column, text: Column) -> tuple[Column, Column]:
+    if isinstance(field.dataType, T.StringType):
+        return _string_parts(v, kind, text, field.name)
+    rules = {T.DoubleType: _number_parts, T.IntegerType: _quantity_parts, T.TimestampType: _date_parts}
+    if type(field.dataType) not in rules:
+        raise ValueError(f"{field.name}: a field is a string, double, int or timestamp, not {field.dataType}")
+    return rules[type(field.dataType)](v, kind)
 
 
-def parse_transaction_payload(df: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``error``, ``null_record`` and the 12 typed fields to a message frame.
+def parse_transaction_payload(df: DataFrame, value: str = "value", schema: T.StructType = TRANSACTION) -> DataFrame:
+    """Add ``error``, ``null_record`` and the schema's typed fields to a message frame.
 
     ``value`` names a BINARY (or STRING) payload column.  All input columns are
     kept.  Works on batch and streaming frames alike.
@@ -143,6 +152,7 @@ def parse_transaction_payload(df: DataFrame, value: str = "value") -> DataFrame:
     filter would repeat the whole decode inside the filter).  Filters on the
     envelope columns still reach the scan.
     """
+    fields = schema.fieldNames()
     raw = F.col(value)
     text = raw.cast("string")
     empty = raw.isNull() | (F.octet_length(raw) == 0)
@@ -155,19 +165,20 @@ def parse_transaction_payload(df: DataFrame, value: str = "value") -> DataFrame:
 
     parsed_map = F.col("_map")
     keys = F.map_keys(parsed_map)
-    known = F.array(*[F.lit(f) for f in TRANSACTION_FIELDS])
+    known = F.array(*[F.lit(f) for f in fields])
     unknown = F.when(parsed_map.isNotNull(), F.size(F.array_except(keys, known)) > 0)
     has_repeats = F.size(keys) != F.size(F.array_distinct(keys))
     staged = staged.select("*", unknown.alias("_unknown"), has_repeats.alias("_repeats"))
 
     entries = F.map_entries(parsed_map)
-    raws = [field_value(parsed_map, entries, F.col("_repeats"), f).alias(f"_v_{f}") for f in TRANSACTION_FIELDS]
+    raws = [field_value(parsed_map, entries, F.col("_repeats"), f).alias(f"_v_{f}") for f in fields]
     staged = staged.select("*", *raws).drop("_map")
-    staged = staged.select("*", *[F.schema_of_variant(F.col(f"_v_{f}")).alias(f"_k_{f}") for f in TRANSACTION_FIELDS])
+    staged = staged.select("*", *[F.schema_of_variant(F.col(f"_v_{f}")).alias(f"_k_{f}") for f in fields])
 
     values, bads = [], []
-    for f in TRANSACTION_FIELDS:
-        val, bad = _field_parts(f, F.col(f"_v_{f}"), F.col(f"_k_{f}"))
+    for field in schema.fields:
+        f = field.name
+        val, bad = _field_parts(field, F.col(f"_v_{f}"), F.col(f"_k_{f}"), text)
         values.append(val.alias(f"_t_{f}"))
         bads.append(F.coalesce(bad, F.lit(False)))
     any_bad = bads[0]
@@ -187,6 +198,6 @@ def parse_transaction_payload(df: DataFrame, value: str = "value") -> DataFrame:
     decoded = F.struct(
         error.alias("error"),
         F.col("_null_record").alias("null_record"),
-        *[F.when(accepted, F.col(f"_t_{f}")).alias(f) for f in TRANSACTION_FIELDS],
+        *[F.when(accepted, F.col(f"_t_{f}")).alias(f) for f in fields],
     )
     return staged.select(*df.columns, F.inline(F.array(decoded)))

@@ -4,16 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyflow.functions.payload import json_object_map, last_value, parse_transaction_payload
 from tallyflow.functions.timestamps import from_epoch_millis
 from tallyflow.functions.text import utf8_text
-from tallyflow.schema import TRANSACTION_FIELDS
-
-
-def values_only(messages: DataFrame) -> DataFrame:
-    """Keep the payload and the message position; drop key, time and metadata."""
-    return messages.select("partition", "offset", "value")
+from tallyflow.schema import TRANSACTION
 
 
 def raw_lines(messages: DataFrame) -> DataFrame:
@@ -21,9 +17,9 @@ def raw_lines(messages: DataFrame) -> DataFrame:
     return messages.select("partition", "offset", utf8_text("value").alias("line"))
 
 
-def parse_transactions(messages: DataFrame) -> DataFrame:
-    """Messages with ``error``, ``null_record`` and the 12 typed fields added."""
-    return parse_transaction_payload(messages, "value")
+def parse_transactions(messages: DataFrame, schema: StructType = TRANSACTION) -> DataFrame:
+    """Messages with ``error``, ``null_record`` and the schema's typed fields added."""
+    return parse_transaction_payload(messages, "value", schema)
 
 
 def validate_transactions(messages: DataFrame) -> DataFrame:
@@ -42,10 +38,12 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("error").isNotNull())
 
 
-def decode_transactions(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+def decode_transactions(
+    messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset"), schema: StructType = TRANSACTION
+) -> DataFrame:
     """Accepted messages as typed purchase records, with the ``keep`` envelope columns first."""
-    parsed = parse_transactions(messages)
-    return accepted(parsed).select(*keep, *TRANSACTION_FIELDS)
+    parsed = parse_transactions(messages, schema)
+    return accepted(parsed).select(*keep, *schema.fieldNames())
 
 
 def decode_activity(messages: DataFrame) -> DataFrame:

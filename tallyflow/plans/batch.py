@@ -12,17 +12,19 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyflow.functions.text import utf8_text
 from tallyflow.functions.payload import json_object_map, last_value
 from tallyflow.operators import analytics, catalog as cat, current as cur, disputes as disp
-from tallyflow.operators import sequences, sketches, topic
+from tallyflow.operators import revenue, sequences, sketches, topic
 from tallyflow.operators.analytics import utc_date
 from tallyflow.operators.decode import decode_transactions, parse_transactions, raw_lines, rejected
 from tallyflow.plans import inputs
-from tallyflow.schema import TRANSACTION_FIELDS, TRANSACTION_TOPIC
+from tallyflow.schema import TRANSACTION_FIELDS, TRANSACTION_TEXT_CURRENCY, TRANSACTION_TOPIC
 from tallyflow.sources.archive import read_archive
 from tallyflow.sources.kafka import write_topic
+from tallyflow.sources.tables import read_table
 from tallyflow.streaming.sinks import new_run
 
 RECORD_COLUMNS = ["partition", "offset", *TRANSACTION_FIELDS]
@@ -36,6 +38,13 @@ def transaction_decode(spark: SparkSession, folder: str) -> DataFrame:
     return inputs.decoded(spark, folder).select(*RECORD_COLUMNS)
 
 
+def decode_with_schema(
+    spark: SparkSession, folder: str, schema: StructType = TRANSACTION_TEXT_CURRENCY
+) -> DataFrame:
+    """Transaction messages decoded with the caller's schema; by default currency is text, so letter codes pass."""
+    return decode_transactions(inputs.messages(spark, folder, columns=["partition", "offset", "value"]), schema=schema)
+
+
 def transaction_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Every transaction message with its first validation error and null-record flag."""
     return inputs.validation_outcomes(spark, folder).select("partition", "offset", "error", "null_record")
@@ -302,6 +311,17 @@ def revenue_by_category_daily(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.revenue_by_category_daily(inputs.current(spark, folder))
 
 
+def currency_normalised_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily revenue in the reporting currency, each purchase at the last rate known by then."""
+    return revenue.converted_daily(inputs.current(spark, folder), read_table(spark, folder, "exchange_rates"))
+
+
+def refund_netted_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily revenue per currency less the disputes refunded on that day."""
+    return revenue.net_of_refunds(
+        inputs.current(spark, folder), inputs.disputes(spark, folder), read_table(spark, folder, "dispute_closures"))
+
+
 def revenue_by_payment_method(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions, revenue and average amount per normalised payment method and currency."""
     return analytics.revenue_by_payment_method(inputs.current(spark, folder))

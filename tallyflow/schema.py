@@ -37,28 +37,10 @@ TRANSACTION = T.StructType(
 
 TRANSACTION_FIELDS: list[str] = [f.name for f in TRANSACTION.fields]
 
-STRING_FIELDS: list[str] = [
-    f.name for f in TRANSACTION.fields if isinstance(f.dataType, T.StringType)
-]
-DOUBLE_FIELDS: list[str] = [
-    f.name for f in TRANSACTION.fields if isinstance(f.dataType, T.DoubleType)
-]
-QUANTITY_FIELD = "productQuantity"
-DATE_FIELD = "transactionDate"
-
-# Typed history table: the record plus where and when it was landed.
-HISTORY = T.StructType(
-    TRANSACTION.fields
-    + [
-        T.StructField("src_topic", T.StringType()),
-        T.StructField("src_partition", T.IntegerType()),
-        T.StructField("src_offset", T.LongType()),
-        T.StructField("landed_at", T.TimestampType()),
-    ]
+# The same record for producers that send currency as a letter code.
+TRANSACTION_TEXT_CURRENCY = T.StructType(
+    [T.StructField(f.name, T.StringType() if f.name == "currency" else f.dataType) for f in TRANSACTION.fields]
 )
 
-# Validation error kinds, in the order they are checked.
-ERROR_KINDS: list[str] = ["empty", "malformed", "unknown_field", "bad_value"]
-
 TRANSACTION_TOPIC = "transaction"
 ACTIVITY_TOPIC = "activity"

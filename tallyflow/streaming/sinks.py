@@ -68,6 +68,7 @@ def start_file_sink(
     available_now: bool = True,
     partition_by: tuple[str, ...] = (),
     options: dict[str, str] | None = None,
+    interval: str = CHECKPOINT_INTERVAL,
 ) -> StreamingQuery:
     """Start an append-mode file sink; its log makes output exactly-once across restarts."""
     writer = (
@@ -81,7 +82,7 @@ def start_file_sink(
         writer = writer.option(k, v)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return with_trigger(writer, available_now).start()
+    return with_trigger(writer, available_now, interval).start()
 
 
 def preview(df: DataFrame, rows: int = 20, query_name: str = "preview", available_now: bool = False) -> StreamingQuery:

@@ -8,7 +8,8 @@ import os
 
 import duckdb
 
-TABLES = ["topic_archive", "txn_history", "offset_commits", "product_catalog", "disputes"]
+TABLES = ["topic_archive", "txn_history", "offset_commits", "product_catalog", "disputes",
+          "dispute_closures", "exchange_rates"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

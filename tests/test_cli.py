@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import tallyflow.__main__ as cli
 from tallyflow.__main__ import jobs
+from tallyflow.plans import inputs
 
 
 def test_lists_jobs_that_take_a_folder():
@@ -24,3 +26,20 @@ def test_runs_a_job_into_parquet(spark, small, tmp_path):
     from tallyflow.plans import batch
 
     assert sorted(spark.read.parquet(out).collect()) == sorted(batch.catalog_current(spark, small).collect())
+
+
+def test_live_job_starts_from_settings(spark, small, tmp_path, monkeypatch):
+    asked = []
+
+    def read(session, settings):
+        asked.append((settings.brokers, settings.topic, settings.group))
+        return inputs.archive_stream(session, small)
+
+    for name, value in {"BROKERS": "broker:9093", "GROUP": "lines"}.items():
+        monkeypatch.setenv("TALLYFLOW_KAFKA_" + name, value)
+    monkeypatch.setattr(cli, "read_kafka", read)
+    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    out = str(tmp_path / "lines")
+    assert cli.main(["live", "raw", out, str(tmp_path / "positions"), "--until-caught-up"]) == 0
+    assert asked == [("broker:9093", "transaction", "lines")]
+    assert spark.read.text(out).count() > 0
