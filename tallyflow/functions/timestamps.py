@@ -6,10 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO-8601 date and time with 'T': optional seconds, optional fraction, optional
-# zone given as Z, +hh, +hhmm or +hh:mm.
-ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
+# zone given as Z, +hh, +hhmm or +hh:mm.  Years beyond 9999 carry a sign.
+_YEAR = r"(?:\d{4}|[+-]\d{5,6})"
+ISO_DATE_TIME = rf"^{_YEAR}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}(:\d{{2}}(\.\d+)?)?(Z|[+-]\d{{2}}(:?\d{{2}})?)?$"
 _HAS_ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)$"
-_NO_SECONDS = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(Z|[+-]|$)"
+_NO_SECONDS = rf"^({_YEAR}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}})(Z|[+-]|$)"
 
 # Largest epoch milliseconds whose microseconds still fit a Spark timestamp.
 MAX_EPOCH_MILLIS = 9_223_372_036_854_775

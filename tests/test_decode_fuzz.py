@@ -17,9 +17,8 @@ DATES = ['"2024-01-01T00:00:00Z"', '"2024-01-01T05:30:00+05:30"', '"2024-01-01T0
          '"2024-01-01T00:00"', '"2024-02-30T00:00:00Z"', '"2024-01-01 00:00:00"', '"soon"',
          '"2024-01-01T00:00:00.1-0800"', "1704067200123", "-1", "1.5e12"]
 POOLS = [STRINGS, NUMBERS, OTHERS, NUMERIC_TEXT, DATES]
-# A fractional JSON number in a text field becomes text in a normalised
-# spelling (1.10 -> "1.1", 1e308 -> "1.0E308"); only integers, whose text is
-# unambiguous, are put in text fields here.
+# The plain decoder loses the spelling of fractional numbers (1.10, 1e308) in
+# text fields, so only integers, whose text is unambiguous, are put there.
 TEXT_POOLS = [STRINGS, ["0", "17", "-5", "3000000000"], OTHERS, NUMERIC_TEXT, [d for d in DATES if d != "1.5e12"]]
 
 

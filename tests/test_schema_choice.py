@@ -1,8 +1,11 @@
-"""Decoding with a chosen schema keeps number text and lets letter codes through."""
+"""Decoding with a chosen schema, number text, and dates far ahead."""
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from compare import rows_of_spark, same_rows
+from tallyflow.operators.current import canonical_json
 from tallyflow.operators.decode import decode_transactions
 from tallyflow.plans import batch
 from tallyflow.schema import TRANSACTION, TRANSACTION_TEXT_CURRENCY
@@ -30,3 +33,12 @@ def test_text_currency_only_adds_messages(spark, small):
     numeric = batch.decode_with_schema(spark, small, TRANSACTION).drop("currency")
     text = batch.decode_with_schema(spark, small).join(numeric, ["partition", "offset"], "left_semi").drop("currency")
     assert same_rows(rows_of_spark(text), rows_of_spark(numeric))
+
+
+def test_dates_beyond_year_9999_survive_canonical_json(spark):
+    # Microseconds sent as milliseconds, made up for this test.
+    sent = spark.createDataFrame([(0, 0, b'{"transactionDate": 1704067200123456}')], "partition int, offset long, value binary")
+    first = decode_transactions(sent)
+    again = decode_transactions(first.select("partition", "offset", canonical_json(first).alias("value")))
+    millis = F.unix_millis("transactionDate")
+    assert [r[0] for r in again.select(millis).collect()] == [1704067200123456]
