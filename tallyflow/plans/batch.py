@@ -7,8 +7,8 @@ arguments with the documented defaults.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from datetime import datetime
+from collections.abc import Mapping, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from tallyflow.functions.text import utf8_text
 from tallyflow.functions.payload import json_object_map, last_value
 from tallyflow.operators import analytics, catalog as cat, current as cur, disputes as disp
-from tallyflow.operators import revenue, sequences, sketches, topic
+from tallyflow.operators import demand, erasure, restatement, revenue, sequences, sketches, topic
 from tallyflow.operators.analytics import utc_date
 from tallyflow.operators.decode import decode_transactions, parse_transactions, raw_lines, rejected
 from tallyflow.plans import inputs
@@ -322,6 +322,43 @@ def refund_netted_revenue(spark: SparkSession, folder: str) -> DataFrame:
         inputs.current(spark, folder), inputs.disputes(spark, folder), read_table(spark, folder, "dispute_closures"))
 
 
+def revenue_restatement(spark: SparkSession, folder: str, grace_hours: int = 24) -> DataFrame:
+    """Each day's revenue as known when its books closed, beside what late purchases and corrections made of it."""
+    return restatement.revenue_restatement(
+        inputs.history(spark, folder), inputs.decoded_with_copies(spark, folder), grace_hours)
+
+
+def frequently_bought_together(spark: SparkSession, folder: str, one_in: int = 20_000) -> DataFrame:
+    """Pairs of products that customers often buy on the same day, and how far beyond chance."""
+    return demand.bought_together(inputs.materialised(demand.daily_baskets(inputs.current(spark, folder))), one_in)
+
+
+def category_demand_forecast(spark: SparkSession, folder: str, first_day: date = date(2026, 3, 22)) -> DataFrame:
+    """Units each category is expected to sell on each of the seven days from ``first_day`` on."""
+    return demand.category_forecast(inputs.current(spark, folder), first_day)
+
+
+def customer_erasure(spark: SparkSession, folder: str, customer_ids: Sequence[str] | None = None) -> DataFrame:
+    """Write archive, history and disputes anew without some customers; returns the rows removed and kept.
+
+    The new tables are in a run folder under the shared checkpoint directory and the
+    given ones stay as they are.  Without ``customer_ids`` the three smallest ids
+    with a dispute are erased.
+    """
+    if customer_ids is None:
+        known = inputs.disputes(spark, folder).select("customer_id").where("customer_id <> ''").distinct()
+        customer_ids = [row.customer_id for row in known.orderBy("customer_id").limit(3).collect()]
+    run = new_run(spark, "customer_erasure")
+    tables = {
+        "topic_archive": read_archive(spark, inputs.archive_path(folder)),
+        "txn_history": inputs.history(spark, folder),
+        "disputes": inputs.disputes(spark, folder),
+    }
+    report = [(name, *erasure.erase_customers(rows, name, customer_ids, run.sub(f"{name}.parquet")))
+              for name, rows in tables.items()]
+    return spark.createDataFrame(report, "table_name string, removed long, kept long")
+
+
 def revenue_by_payment_method(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions, revenue and average amount per normalised payment method and currency."""
     return analytics.revenue_by_payment_method(inputs.current(spark, folder))
