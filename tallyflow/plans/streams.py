@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.text import hex_text
 from tallyflow.operators.analytics import utc_date
-from tallyflow.operators.current import new_history_rows
+from tallyflow.operators.current import append_new_history
 from tallyflow.plans import inputs
 from tallyflow.streaming import pipelines as pipe
 from tallyflow.streaming.sinks import (
@@ -129,7 +129,7 @@ def transaction_daily_partitions(spark: SparkSession, folder: str) -> DataFrame:
     source = pipe.drop_copies(inputs.archive_stream(spark, folder))
     rows = pipe.typed_records(source, strict=False).withColumn("tx_date", utc_date(F.col("transactionDate")))
     query = start_file_sink(
-        rows, run.output, run.checkpoint, "parquet", f"daily-{run.root[-8:]}", True, ("tx_date",)
+        pipe.gathered(rows, "tx_date"), run.output, run.checkpoint, "parquet", f"daily-{run.root[-8:]}", True, ("tx_date",)
     )
     run_to_end(query)
     table = spark.read.parquet(run.output)
@@ -138,13 +138,13 @@ def transaction_daily_partitions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def history_landing_append(spark: SparkSession, folder: str) -> DataFrame:
-    """Land decoded messages not yet in the history; returns the appended rows.
+def history_landing_append(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Append decoded messages that the history lacks to it; returns the appended rows.
 
-    The rows are appended to a landing table in the run folder; running the
-    same landing again against the history plus that table appends nothing.
+    ``table`` is the history to append to.  Without it the rows land in a copy of the
+    folder's history, in a run folder.  Landing again in the same table appends nothing.
     """
-    run = new_run(spark, "history_landing")
-    appended = new_history_rows(inputs.decoded(spark, folder), inputs.history(spark, folder))
-    appended.write.mode("append").parquet(run.output)
-    return spark.read.parquet(run.output)
+    if table is None:
+        table = new_run(spark, "history_landing").sub("txn_history.parquet")
+        inputs.history(spark, folder).write.parquet(table)
+    return append_new_history(inputs.decoded(spark, folder), table)
