@@ -200,10 +200,17 @@ SEGMENT_FEATURES = ["purchases", "spend", "avg_basket", "avg_units", "card_share
 
 
 def customer_profiles(current: DataFrame) -> DataFrame:
-    """Per customer: frequency, spend, basket size and payment mix."""
+    """Per customer: frequency, spend, basket size and payment mix.
+
+    Amounts count in typical purchases of their currency (its median amount), so
+    that spend in several currencies can be added up.
+    """
     pm = normalise_label("paymentMethod")
+    typical = current.groupBy("currency").agg(F.percentile_approx(F.abs("totalAmount"), 0.5).alias("typical"))
+    amount = F.col("totalAmount") / F.when(F.col("typical") > 0, F.col("typical")).otherwise(1.0)
     return (
-        current.where(F.col("customerId").isNotNull())
+        current.where(F.col("customerId").isNotNull()).join(typical, "currency", "left")
+        .withColumn("totalAmount", amount)
         .groupBy("customerId")
         .agg(
             F.count(F.lit(1)).cast("double").alias("purchases"),

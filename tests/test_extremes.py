@@ -18,8 +18,8 @@ def test_audit_takes_prices_beyond_the_decimal_range(spark):
 
 def test_segments_take_customers_whose_refunds_exceed_their_spend(spark):
     rows = spark.createDataFrame(
-        [(f"c{i}", float(i - 3), 1, "card") for i in range(12)],
-        "customerId string, totalAmount double, productQuantity int, paymentMethod string")
+        [(f"c{i}", 1.0, float(i - 3), 1, "card") for i in range(12)],
+        "customerId string, currency double, totalAmount double, productQuantity int, paymentMethod string")
     assert customer_segments(rows, k=2).count() == 12
 
 

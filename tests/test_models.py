@@ -42,3 +42,12 @@ def test_scoring_stream_alerts_are_high_scores_of_real_purchases(spark, small):
     decoded = inputs.decoded(spark, small).select("partition", "offset", "transactionId")
     assert alerts.join(decoded, ["partition", "offset", "transactionId"], "left_anti").count() == 0
     assert alerts.count() == alerts.select("partition", "offset").distinct().count()
+
+
+def test_spend_is_comparable_across_currencies(spark):
+    from tallyflow.operators.models import customer_profiles
+
+    rows = [("a", 1.0, 10.0), ("a", 1.0, 10.0), ("b", 2.0, 9000.0), ("b", 2.0, 9000.0), ("c", 1.0, 20.0), ("c", 3.0, 0.0)]
+    current = spark.createDataFrame(rows, "customerId string, currency double, totalAmount double").selectExpr(
+        "*", "'card' AS paymentMethod", "1 AS productQuantity")
+    assert {row.customerId: row.spend for row in customer_profiles(current).collect()} == {"a": 2.0, "b": 2.0, "c": 2.0}
