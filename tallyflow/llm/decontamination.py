@@ -2,8 +2,8 @@
 
 A spaced seed looks at some words of a short span and ignores the others, so a
 copied passage is still found where single words were replaced.  The seeds of
-every benchmark position are joined with those of every second document
-position.  A hit says where the item would lie in the document; there the words
+every benchmark position are joined with those of every document position.  A
+hit says where the item would lie in the document; there the words
 are compared one by one, and only passages that agree closely enough count.
 """
 
@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from tallyflow.llm.tables import broadcast_if_small, stored
 
-#: Word offsets that each seed looks at, all within a span of eight words.
-MASKS = ((0, 1, 2, 4, 7), (0, 3, 5, 6, 7))
-SPAN = 8
+#: Word offsets that each seed looks at.  Wherever a fifth of the words of an item, or of a
+#: window of 20, is replaced, one of these seeds still fits between the replaced words.
+MASKS = ((0, 1, 2, 3), (0, 1, 2, 4))
+#: Items with fewer words are not looked for.
+MIN_WORDS = 8
 
 
 def benchmark_overlaps(
@@ -34,21 +36,22 @@ def benchmark_overlaps(
     ``overlap`` is the best share of equal words over ``window`` consecutive
     words of the item (over the whole item if it is shorter) laid upon the
     document; pairs below ``min_agreement`` are left out.  Words are runs of
-    letters and digits in lower case.  Null and empty texts contain nothing, and
+    letters and digits in lower case.  With ``window`` and ``min_agreement`` as
+    given no pair is missed; a lower agreement can leave no seed unbroken.  Null and empty texts contain nothing, and
     items of fewer than eight words are too short to be told from chance, so they
     are never reported.  Repeated rows count once; an empty table on either side
     gives an empty result.
     """
     items = stored(
         benchmark.select(F.col(item_id_col).alias("item_id"), _words(item_text_col).alias("item"))
-        .filter(F.size("item") >= SPAN).distinct(),
+        .filter(F.size("item") >= MIN_WORDS).distinct(),
         "benchmark",
     )
-    wanted = items.select("item_id", F.explode(_seeds("item", 1)).alias("s")).select(
+    wanted = items.select("item_id", F.explode(_seeds("item")).alias("s")).select(
         "item_id", F.col("s.at").alias("item_at"), F.col("s.seed").alias("seed"))
     probes = (
         docs.select(F.col(id_col).alias("doc_id"), _words(text_col).alias("words"))
-        .select("doc_id", F.explode(_seeds("words", 2)).alias("s"))
+        .select("doc_id", F.explode(_seeds("words")).alias("s"))
         .select("doc_id", F.col("s.at").alias("at"), F.col("s.seed").alias("seed"))
     )
     hits = (
@@ -96,10 +99,13 @@ def _words(text_col: str) -> Column:
     return F.filter(words, lambda w: w != "")
 
 
-def _seeds(words: str, step: int) -> Column:
-    """Array of ``struct(at, seed)``: each mask's hash at every ``step``-th position that leaves a whole span."""
-    last = F.size(words) - SPAN
-    starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(step))).otherwise(F.array().cast("array<int>"))
+def _seeds(words: str) -> Column:
+    """Array of ``struct(at, seed)``: each mask's hash at every position where the shortest one fits.
+
+    A longer mask that reaches past the end hashes the words that are there.
+    """
+    last = F.size(words) - min(mask[-1] + 1 for mask in MASKS)
+    starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
 
     def at(start: Column) -> Column:
         return F.array(*(

@@ -2,10 +2,11 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from itertools import combinations
 
 from invented_prose import prose
 
-from tallyflow.llm.decontamination import contaminated_documents
+from tallyflow.llm.decontamination import MASKS, MIN_WORDS, contaminated_documents
 from tallyflow.llm.language_id import fit_languages, identify_languages
 from tallyflow.llm.secret_scan import scan_secrets
 from tallyflow.llm.sharding import assign_shards
@@ -57,6 +58,24 @@ def test_benchmark_passages_are_found_despite_replaced_words(spark, make_docs):
     assert contaminated_documents(make_docs([]), bench).collect() == []
 
 
+def test_every_placement_of_replaced_words_leaves_a_seed():
+    for width in range(MIN_WORDS, 21):
+        for replaced in combinations(range(width), width // 5):
+            assert any(seen.isdisjoint(replaced) for seen in (
+                {start + offset for offset in mask} for mask in MASKS for start in range(width - mask[-1])))
+
+
+def test_short_benchmark_items_are_found_at_every_word_offset(spark, make_docs):
+    short, ten = prose(41, 8).split(), prose(42, 10).split()
+    bench = spark.createDataFrame([(1, " ".join(short)), (2, " ".join(ten))], "item_id long, text string")
+    texts = {offset: " ".join([prose(5, offset), *short, prose(6, 9)]) for offset in range(4)}
+    pairs = list(combinations(range(10), 2))
+    for n, pair in enumerate(pairs):
+        texts[100 + n] = " ".join([prose(7, n % 2 + 1), *("changed" if i in pair else w for i, w in enumerate(ten))])
+    got = {row.doc_id: row.item_ids for row in contaminated_documents(make_docs(texts), bench).collect()}
+    assert got == {doc_id: [1] if doc_id < 100 else [2] for doc_id in texts}
+
+
 def test_languages_of_known_and_unseen_words(spark, make_docs):
     train = [("the cat and the dog are here", "en"), ("der hund und die katze sind hier", "de"), (None, "fr"), ("x", None)]
     model = fit_languages(spark.createDataFrame(train * 5, "text string, lang string"))
