@@ -17,11 +17,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.llm.tables import stored
+from tallyflow.llm.tables import broadcast_if_small, stored
 
 WORD = re.compile(r"[^\W\d_]+")
 LONGEST = 5
 UNDETERMINED = "und"
+#: How many terms each language takes over from all languages together.
+BORROWED = 100
 
 
 @dataclass
@@ -73,15 +75,22 @@ class LanguageModel:
 def fit_languages(
     labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", max_docs: int = 8_000, min_count: int = 3
 ) -> LanguageModel:
-    """Learn from about ``max_docs`` of the labelled rows, chosen by the texts' hash.
+    """Learn from about ``max_docs`` different texts of each language, chosen by their hash.
 
-    The sample bounds the model's size.  Words and n-grams seen fewer than
+    Languages with fewer texts are learned from all of them, and copies of a text
+    count once.  The sample bounds the model's size.  Words and n-grams seen fewer than
     ``min_count`` times are left to the backoff.  Rows without text or language
     are not used.
     """
     labelled = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
-    share = min(1.0, max_docs / max(1, labelled.count()))
-    sample = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    sizes = stored(
+        labelled.select("lang", F.xxhash64("text").alias("hash")).distinct().groupBy("lang").agg(
+            F.count("*").alias("texts")),
+        "language-sizes",
+    )
+    place = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
+    sample = labelled.join(broadcast_if_small(sizes), "lang").filter(place * F.col("texts") < max_docs).select(
+        "lang", "text").distinct()
     words = stored(
         sample.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("term"))
         .filter("term <> ''").groupBy("lang", "term").count(),
@@ -104,10 +113,20 @@ def fit_languages(
     table = table.reshape(len(counts), len(languages))
     is_gram = np.array([row["term"][0] == "\t" for row in counts], dtype=bool)
     for part in (is_gram, ~is_gram):
-        table[part] = np.log((table[part] + 0.5) / (table[part].sum(axis=0) + 1))
+        table[part] = _log_shares(table[part])
     return LanguageModel(languages, {row["term"]: i for i, row in enumerate(counts)}, table.astype("float32"))
 
 
+def _log_shares(counts: np.ndarray) -> np.ndarray:
+    """Log frequency of every term (row) in every language (column).
+
+    Each language is given ``BORROWED`` terms more, spread as in all languages
+    together, so a language with few texts does not win by the terms it never showed.
+    """
+    overall = counts.sum(axis=1, keepdims=True) / counts.sum()
+    return np.log((counts + BORROWED * overall) / (counts.sum(axis=0) + BORROWED))
+
+
 def identify_languages(
     docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:

@@ -95,6 +95,21 @@ def test_clauses_weigh_insults_by_what_surrounds_them():
     assert model.score(None) == model.score("") == model.score("harmless words") < 0.1
 
 
+def test_rare_languages_are_learned_beside_large_ones_and_copies_count_once(spark, make_docs):
+    large = [(f"the cat and the dog are here {prose(i, 5)}", "en") for i in range(400)]
+    rare = [(f"le chat est dans la maison {prose(900 + i, 2)}", "fr") for i in range(4)]
+
+    def fit(rows):
+        return fit_languages(spark.createDataFrame(rows, "text string, lang string"), max_docs=20)
+
+    model = fit(large + rare)
+    assert model.predict("le chat est dans la maison")[0] == "fr"
+    assert model.predict("the cat and the dog are here")[0] == model.predict(prose(5, 30))[0] == "en"
+    copied = fit(large + large[:1] * 500 + large[1:40] * 5 + rare)
+    assert {term: copied.scores[row].tolist() for term, row in copied.rows.items()} == {
+        term: model.scores[row].tolist() for term, row in model.rows.items()}
+
+
 def test_insults_are_learned_from_labels(spark, make_docs):
     texts = {i: " ".join([prose(i, 20), "grobble" if i % 5 == 0 else "nice", prose(i + 999, 20)]) for i in range(200)}
     labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in texts if i < 150], "doc_id long, toxic int")
