@@ -4,8 +4,9 @@ Small transducers read a clause from left to right.  One marks insults, one
 threats, and others carry what surrounds them: a target, a negation just before,
 reported speech.  Composed, they turn each trigger into a pattern such as
 "insult at a target, not negated", and the pattern's weight says how often text
-that matches it is toxic.  A document's score combines its matched clauses;
-words that match no pattern add nothing.
+that matches it is toxic beyond what chance explains.  A document's score is that
+of its strongest match, raised by the others as far as they fill the text; words
+that match no pattern add nothing.
 
 Insults are learned from labelled documents, as words or word beginnings, and so
 are the patterns' weights.  Function words are listed below.
@@ -13,6 +14,7 @@ are the patterns' weights.  Function words are listed below.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -38,8 +40,9 @@ WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 STEMS = (4, 5, 6)
 #: How many words a negation reaches.
 NEGATION_REACH = 3
-#: Share of toxic documents assumed for a pattern before any were seen, and how many documents that belief is worth.
-PRIOR = {"insult": 0.9, "threat": 0.3}
+#: Weight assumed for a pattern before any document showed it, and how many documents that belief is worth.
+#: Threatening verbs have many harmless uses, so only labels can make them count for much.
+PRIOR = {"insult": 0.9, "threat": 0.1}
 PRIOR_DOCS = 4
 #: Score of a document without a match.
 BASE = 0.02
@@ -83,20 +86,28 @@ class ToxicityModel:
         return found
 
     def score(self, text: str | None) -> float:
-        """Probability from 0 to 1 that at least one matched clause is toxic."""
-        harmless = 1 - BASE
-        for pattern, weight in self.matches(text):
-            harmless *= 1 - weight * self.patterns.get(pattern, prior(pattern))
-        return 1 - harmless
+        """Toxicity from 0 to 1.
+
+        The strongest match counts in full and the others by their mean over all
+        clauses, so weak matches do not add up however long the text is.
+        """
+        weights = sorted(weight * self.patterns.get(pattern, prior(pattern)) for pattern, weight in self.matches(text))
+        if not weights:
+            return BASE
+        strongest = weights.pop()
+        clauses = max(len(weights) + 1, len(CLAUSE.findall(text)))
+        others = math.exp(sum(math.log1p(-weight) for weight in weights) / clauses)
+        return 1 - (1 - BASE) * (1 - strongest) * others
 
 
 def prior(pattern: str) -> float:
-    """Weight of a pattern that no labelled document shows: negated and reported clauses count far less."""
+    """Weight of a pattern that no labelled document shows.
+
+    A target triples the odds; negated and reported clauses count far less.
+    """
     kind, *marks = pattern.split()
-    weight = PRIOR[kind]
-    if "target" in marks:
-        weight = 1 - (1 - weight) / 3
-    return weight * 0.3 ** (("negated" in marks) + ("reported" in marks))
+    odds = PRIOR[kind] / (1 - PRIOR[kind]) * (3 if "target" in marks else 1)
+    return odds / (1 + odds) * 0.3 ** (("negated" in marks) + ("reported" in marks))
 
 
 def fit_toxicity(
@@ -116,8 +127,10 @@ def fit_toxicity(
     chosen by the ids' hash, which bounds the lexicon.  Support counts different
     neighbours of a word, not documents, so the words of a text that was copied many
     times do not look toxic.  ``min_excess`` is how many standard deviations a word
-    must occur more often in toxic text than chance explains.  Without toxic rows the
-    lexicon is empty.
+    must occur more often in toxic text than chance explains.  A pattern's weight is
+    the toxic share of its documents, but at most the share of its toxic documents
+    that the rate in clean text does not explain, so a pattern that both use alike
+    weighs nothing.  Without toxic rows the lexicon is empty.
     """
     labels = labels.select(F.col(id_col).alias("labelled"), (F.col(label_col) == 1).alias("toxic")).dropna()
     size = {row["toxic"]: row["count"] for row in labels.groupBy("toxic").count().collect()}
@@ -151,9 +164,13 @@ def fit_toxicity(
         & (weight >= 0.8)).select("term", weight.alias("weight")).collect()
     model = ToxicityModel({row["term"]: row["weight"] for row in insults})
 
+    sampled = {row["toxic"]: row["count"] for row in sample.groupBy("toxic").count().collect()}
+    toxic_per_clean = sampled.get(True, 0) / max(1, sampled.get(False, 0))
     for row in _pattern_counts(sample, model).collect():
+        excess = max(0.0, row["toxic"] - (row["docs"] - row["toxic"]) * toxic_per_clean)
         belief = PRIOR_DOCS * prior(row["pattern"])
-        model.patterns[row["pattern"]] = (row["toxic"] + belief) / (row["docs"] + PRIOR_DOCS)
+        model.patterns[row["pattern"]] = min((row["toxic"] + belief) / (row["docs"] + PRIOR_DOCS),
+                                             (excess + belief) / (row["toxic"] + PRIOR_DOCS))
     return model
 
 

@@ -110,6 +110,18 @@ def test_rare_languages_are_learned_beside_large_ones_and_copies_count_once(spar
         term: model.scores[row].tolist() for term, row in model.rows.items()}
 
 
+def test_harmless_clauses_with_a_threatening_verb_do_not_reject_a_text():
+    assert ToxicityModel().score("They beat him to the summit.") < 0.5
+    weak = ToxicityModel(patterns={"threat target": 0.2})
+    assert weak.score("They beat him to the summit. The view was fine. " * 50) < 0.5
+
+
+def test_patterns_that_clean_text_uses_as_often_weigh_nothing(spark, make_docs):
+    texts = {i: f"{prose(i, 9)}. They beat him to the summit." for i in range(200)}
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in texts], "doc_id long, toxic int")
+    assert fit_toxicity(make_docs(texts), labels).patterns["threat target"] < 0.05
+
+
 def test_insults_are_learned_from_labels(spark, make_docs):
     texts = {i: " ".join([prose(i, 20), "grobble" if i % 5 == 0 else "nice", prose(i + 999, 20)]) for i in range(200)}
     labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in texts if i < 150], "doc_id long, toxic int")
