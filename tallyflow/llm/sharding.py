@@ -59,6 +59,20 @@ def assign_shards(
     equal in both, already do.  Null and empty texts have no bytes and still get a
     shard; null ids are hashed by their text.
     """
+    return _assigned(docs, max_bytes, id_col, text_col).select("doc_id", "shard", "depth", "n_bytes", "shard_bytes")
+
+
+def write_shards(
+    docs: DataFrame, path: str, max_bytes: int = 64 << 20, id_col: str = "doc_id", text_col: str = "text"
+) -> None:
+    """Write every row once below ``path``, one folder ``shard=...`` for each shard of :func:`assign_shards`."""
+    shards = _assigned(docs, max_bytes, id_col, text_col).select(F.col("hash").alias("row_hash"), "shard").distinct()
+    docs.join(shards, F.xxhash64(docs[id_col], docs[text_col]) == shards["row_hash"]).drop("row_hash").repartition(
+        "shard").write.partitionBy("shard").parquet(path)
+
+
+def _assigned(docs: DataFrame, max_bytes: int, id_col: str, text_col: str) -> DataFrame:
+    """The rows of :func:`assign_shards` with their ``hash``, which alone decides the shard."""
     hashed = stored(
         docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(id_col, text_col).alias("hash"),
                     F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("n_bytes")),
@@ -75,14 +89,7 @@ def assign_shards(
     for part in parts[1:]:
         whole = whole.unionByName(part)
     bit_text = F.lpad(F.bin("hash"), 64, "0")
-    return whole.select("doc_id", F.substring(bit_text, F.lit(1), F.col("depth")).alias("shard"), "depth", "n_bytes",
-                        "shard_bytes")
-
-
-def write_shards(docs: DataFrame, path: str, **options) -> None:
-    """Write the documents below ``path``, one folder ``shard=...`` for each shard."""
-    shards = assign_shards(docs, **options).select("doc_id", "shard").distinct()
-    docs.join(shards, "doc_id").repartition("shard").write.partitionBy("shard").parquet(path)
+    return whole.withColumn("shard", F.substring(bit_text, F.lit(1), F.col("depth")))
 
 
 def _prefix(column: str, bits: int):

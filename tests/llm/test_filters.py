@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 from invented_prose import prose
@@ -9,7 +9,7 @@ from invented_prose import prose
 from tallyflow.llm.decontamination import MASKS, MIN_WORDS, contaminated_documents
 from tallyflow.llm.language_id import fit_languages, identify_languages
 from tallyflow.llm.secret_scan import scan_secrets
-from tallyflow.llm.sharding import assign_shards
+from tallyflow.llm.sharding import assign_shards, write_shards
 from tallyflow.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_scorer
 
 
@@ -26,6 +26,14 @@ def test_shards_fit_and_their_prefixes_do_not_overlap(make_docs, texts):
     assert assign_shards(make_docs([])).collect() == []
 
 
+def test_written_shards_hold_every_row_once(spark, make_docs, tmp_path):
+    rows = [(i, prose(i, 50)) for i in range(60)] + [(None, prose(i, 50)) for i in range(60, 70)]
+    rows += [(1, prose(i, 50)) for i in range(70, 80)] + [(2, None), (2, None)]
+    write_shards(make_docs(rows), str(tmp_path / "shards"), max_bytes=5_000)
+    written = spark.read.parquet(str(tmp_path / "shards")).select("doc_id", "text").collect()
+    assert Counter(map(tuple, written)) == Counter(rows)
+
+
 def test_secrets_are_where_plain_patterns_find_them_and_weak_parts_need_company(make_docs):
     # All credentials here are made up for the test.
     secret = "Zq3" + "kT9w" * 10
