@@ -214,7 +214,7 @@ def group_offset_resume(spark: SparkSession, folder: str, group: str = "txn-type
 def topic_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """The archive compacted as a compacted topic would be: latest value per key, tombstoned keys removed."""
     # Copies share offset and value, so the latest-per-key aggregate needs no prior dedup.
-    archived = inputs.read_archive(spark, inputs.archive_path(folder), None, spread=False)
+    archived = inputs.read_archive(spark, inputs.archive_path(folder), None)
     return topic.compaction(archived.select("topic", "partition", "key", "offset", "value"))
 
 
@@ -246,7 +246,7 @@ def payload_size_profile(spark: SparkSession, folder: str) -> DataFrame:
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Latest committed offset per consumer group and partition against the end of the log."""
     commits = inputs.commits(spark, folder).dropDuplicates()
-    positions = inputs.read_archive(spark, inputs.archive_path(folder), None, spread=False)
+    positions = inputs.read_archive(spark, inputs.archive_path(folder), None)
     # Log bounds are min/max per partition: archive copies cannot change them.
     return topic.consumer_lag(commits, positions.select("topic", "partition", "offset"))
 
