@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.llm import (
+    chat_format,
     decontamination,
     exact_dedup,
+    hard_negatives,
     language_id,
     packing,
+    periodic_runs,
     secret_scan,
     sharding,
     simhash_dedup,
@@ -105,3 +108,33 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     token_files.write_token_files(read_table(spark, folder, "documents"), path)
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth row: ten for each of its five nearest rows of the same label."""
+    return hard_negatives.hard_negatives(vectors, is_anchor=F.col("vec_id") % 100 == 0)
+
+
+def formatted_chats(turns: DataFrame) -> DataFrame:
+    """Every conversation as training text, read back: digests of its turns and of what the model learns to write."""
+    chats = chat_format.format_conversations(turns).withColumn("turns", chat_format.read_turns(F.col("formatted")))
+    told = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    learned = F.array_join(chat_format.learned_texts(F.col("formatted"), F.col("spans")), "")
+    return chats.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(told, 256).alias("turns_sha256"),
+        F.char_length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"),
+        F.char_length("formatted").cast("long").alias("formatted_chars"))
+
+
+def periodic_passages(docs: DataFrame) -> DataFrame:
+    """Every document's periodic runs, the longest of them, and digests of all runs and of the text without repetitions."""
+    longest = F.try_element_at(F.array_sort(F.transform("runs", lambda r: F.struct(
+        F.negative(r["length"]).alias("shorter"), r["start"].alias("start"), r["period"].alias("period")))), F.lit(1))
+    length = F.negative(F.col("longest.shorter"))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    return periodic_runs.periodic_runs(docs).withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("longest.start").alias("start"),
+        length.alias("length"), F.col("longest.period").alias("period"),
+        F.floor(1000 * length / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.when(F.size("runs") > 0, F.concat(listed, F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
+        F.sha2("collapsed_text", 256).alias("collapsed_sha256"))
