@@ -50,14 +50,6 @@ def transaction_validation(spark: SparkSession, folder: str) -> DataFrame:
     return inputs.validation_outcomes(spark, folder).select("partition", "offset", "error", "null_record")
 
 
-def topic_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Every message of topic transaction with its envelope, key and value as hexadecimal text."""
-    msgs = inputs.messages(spark, folder)
-    return msgs.select(
-        F.hex("key").alias("key_hex"), F.hex("value").alias("value_hex"), "topic", "partition", "offset", "timestamp"
-    )
-
-
 def value_projection(spark: SparkSession, folder: str) -> DataFrame:
     """The payload of every transaction message, metadata dropped (value as hexadecimal text)."""
     return inputs.messages(spark, folder).select("partition", "offset", F.hex("value").alias("value_hex"))
@@ -148,12 +140,12 @@ def date_format_profile(spark: SparkSession, folder: str) -> DataFrame:
     v = last_value(F.col("e"), "transactionDate")
     kind = F.schema_of_variant(v)
     s = F.try_variant_get(v, "$", "string")
-    shaped = s.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?$")
+    shaped = s.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?$")
     fmt = (
         F.when(v.isNull() | (kind == "VOID"), "missing")
         .when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "epoch_millis")
         .when((kind == "STRING") & shaped & s.endswith("Z"), "iso_utc")
-        .when((kind == "STRING") & shaped & s.rlike(r"[+-]\d{2}:\d{2}$"), "iso_offset")
+        .when((kind == "STRING") & shaped & s.rlike(r"T.*[+-]\d{2}(:?\d{2})?$"), "iso_offset")
         .when((kind == "STRING") & shaped, "iso_no_zone")
         .otherwise("other")
     )

@@ -9,9 +9,9 @@
 SELECT CASE
          WHEN t IS NULL OR t = 'NULL' THEN 'missing'
          WHEN t IN ('UBIGINT', 'BIGINT') THEN 'epoch_millis'
-         WHEN t = 'VARCHAR' AND regexp_full_match(s, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?')
+         WHEN t = 'VARCHAR' AND regexp_full_match(s, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?')
            THEN CASE WHEN s LIKE '%Z' THEN 'iso_utc'
-                     WHEN regexp_matches(s, '[+-]\d{2}:\d{2}$') THEN 'iso_offset'
+                     WHEN regexp_matches(s, 'T.*[+-]\d{2}(:?\d{2})?$') THEN 'iso_offset'
                      ELSE 'iso_no_zone' END
          ELSE 'other' END AS format,
        count(*) AS messages

@@ -37,6 +37,16 @@ def read_archive(
     return _topic_filter(spark.read.schema(ENVELOPE).parquet(path), topics)
 
 
+def _watched(path: str) -> tuple[str, dict[str, str]]:
+    """The folder that a stream over ``path`` watches, with its options.
+
+    A stream watches a folder: for a single local file, the file's folder for that one name.
+    """
+    if os.path.isfile(path):
+        return os.path.dirname(path), {"pathGlobFilter": os.path.basename(path)}
+    return path, {}
+
+
 def stream_archive(
     spark: SparkSession,
     path: str,
@@ -47,17 +57,31 @@ def stream_archive(
 
     New files dropped into the folder (or folders matched by a glob) are
     picked up by later micro-batches, which is how an archive stands in for a
-    live topic.  A single local Parquet file is watched through its folder
-    with a file-name filter.
+    live topic.  Copies in the archive are delivered too; see
+    :func:`tallyflow.streaming.replay.replay_archive` for each message once.
     """
-    reader = spark.readStream.schema(ENVELOPE)
+    folder, options = _watched(path)
     if max_files_per_trigger is not None:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isfile(path):
-        # A stream watches a folder: watch the file's folder for that one name.
-        reader = reader.option("pathGlobFilter", os.path.basename(path))
-        path = os.path.dirname(path)
-    return _topic_filter(reader.parquet(path), topics)
+        options["maxFilesPerTrigger"] = str(max_files_per_trigger)
+    return _topic_filter(spark.readStream.schema(ENVELOPE).options(**options).parquet(folder), topics)
+
+
+def watch_archive(
+    spark: SparkSession, path: str, topics: str | Iterable[str] | None, max_files_per_trigger: int
+) -> DataFrame:
+    """Stream of where messages lie: topic, partition, offset, file and row, without reading any payload."""
+    messages = stream_archive(spark, path, topics, max_files_per_trigger)
+    return messages.select(
+        *MESSAGE_KEY, F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+
+
+def read_archive_files(
+    spark: SparkSession, path: str, files: Iterable[str], topics: str | Iterable[str] | None = None
+) -> DataFrame:
+    """The messages in some files of an archive, with file and row as :func:`watch_archive` names them."""
+    reader = spark.read.schema(ENVELOPE).option("basePath", _watched(path)[0])
+    return _topic_filter(reader.parquet(*files), topics).select(
+        *ENVELOPE.names, F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:
@@ -69,13 +93,3 @@ def distinct_messages(df: DataFrame) -> DataFrame:
     per key instead would force a sort-based aggregate over binary payloads.
     """
     return df.distinct()
-
-
-def distinct_messages_streaming(df: DataFrame) -> DataFrame:
-    """Streaming form of :func:`distinct_messages`: each message once, whenever its copies arrive.
-
-    The state store keeps the positions seen, a few bytes a message and no
-    payloads.  There is no watermark, so messages may arrive in any order and none
-    is ever taken for late.  Archives without copies do not need this.
-    """
-    return df.dropDuplicates(MESSAGE_KEY)
