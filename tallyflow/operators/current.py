@@ -17,13 +17,18 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyflow.schema import TRANSACTION_FIELDS, TRANSACTION_TOPIC
+from tallyflow.schema import TRANSACTION, TRANSACTION_FIELDS, TRANSACTION_TOPIC
 from tallyflow.session import shared_folder
 
 HISTORY_COLUMNS = [*TRANSACTION_FIELDS, "src_topic", "src_partition", "src_offset", "landed_at"]
 UPSERT_COLUMNS = [*TRANSACTION_FIELDS, "origin", "src_partition", "src_offset"]
 
+# A current record with when it became known, as stored tables keep it.
+CURRENT_SCHEMA = StructType([*TRANSACTION.fields]).add("origin", "string").add("src_partition", "integer").add(
+    "src_offset", "long").add("known_at", "timestamp")
+
 
 def dedup_latest(decoded: DataFrame) -> DataFrame:
     """One record per transactionId: the delivery with the greatest (timestamp, partition, offset).
@@ -124,30 +129,49 @@ def upsert_candidates(history: DataFrame, decoded: DataFrame) -> DataFrame:
     (timestamp, partition, offset) wins; among history rows the greatest
     (landed_at, src_partition, src_offset).
     """
-    hist = history.where(F.col("transactionId").isNotNull()).select(
+    return history_candidates(history).unionByName(topic_candidates(decoded))
+
+
+def history_candidates(history: DataFrame) -> DataFrame:
+    """History rows as :func:`upsert_candidates` has them."""
+    return history.where(F.col("transactionId").isNotNull()).select(
         *TRANSACTION_FIELDS,
         F.lit("history").alias("origin"),
         "src_partition",
         "src_offset",
         _rank(F.lit(0), F.col("landed_at"), F.col("src_partition"), F.col("src_offset")),
     )
-    topic = decoded.where(F.col("transactionId").isNotNull()).select(
+
+
+def topic_candidates(decoded: DataFrame) -> DataFrame:
+    """Decoded messages as :func:`upsert_candidates` has them."""
+    return decoded.where(F.col("transactionId").isNotNull()).select(
         *TRANSACTION_FIELDS,
         F.lit("topic").alias("origin"),
         F.col("partition").alias("src_partition"),
         F.col("offset").alias("src_offset"),
         _rank(F.lit(1), F.col("timestamp"), F.col("partition"), F.col("offset")),
     )
-    return hist.unionByName(topic)
 
 
-def upsert(candidates: DataFrame) -> DataFrame:
-    """One current record per transactionId from :func:`upsert_candidates` rows."""
+def latest_candidates(candidates: DataFrame) -> DataFrame:
+    """One current record per transactionId from :func:`upsert_candidates` rows, with when it became known."""
     payload = [c for c in UPSERT_COLUMNS if c != "transactionId"]
     agg = candidates.groupBy("transactionId").agg(
-        F.max_by(F.struct(*payload), F.col("_rank")).alias("_w")
+        F.max_by(F.struct(*payload, F.col("_rank.t").alias("known_at")), F.col("_rank")).alias("_w")
     )
-    return agg.select("transactionId", *[F.col(f"_w.{c}").alias(c) for c in payload]).select(*UPSERT_COLUMNS)
+    return agg.select("transactionId", "_w.*").select(*UPSERT_COLUMNS, "known_at")
+
+
+def precedence(of: str = "") -> Column:
+    """Precedence of a stored record (a column prefix ``of``), in the order of candidates."""
+    origin = (F.col(f"{of}origin") == "topic").cast("int")
+    return F.struct(origin, f"{of}known_at", f"{of}src_partition", f"{of}src_offset")
+
+
+def upsert(candidates: DataFrame) -> DataFrame:
+    """One current record per transactionId from :func:`upsert_candidates` rows."""
+    return latest_candidates(candidates).select(*UPSERT_COLUMNS)
 
 
 def history_upsert(history: DataFrame, decoded: DataFrame) -> DataFrame:
@@ -198,8 +222,12 @@ def history_corrections(history: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def canonical_json(records: DataFrame) -> Column:
-    """One JSON object of the 12 fields: nulls as JSON null, dates as UTC ISO text with 'Z'."""
-    return F.to_json(
+    """One JSON object of the 12 fields: nulls as JSON null, dates as UTC ISO text with 'Z'.
+
+    JSON has no infinite number, so one is written as a number too large for a double,
+    which reads back as infinite.
+    """
+    text = F.to_json(
         F.struct(*TRANSACTION_FIELDS),
         {
             "ignoreNullFields": "false",
@@ -207,6 +235,8 @@ def canonical_json(records: DataFrame) -> Column:
             "timeZone": "UTC",
         },
     )
+    # Quotes inside a text are escaped, so only a number's own field can look like this.
+    return F.regexp_replace(text, r'"(productPrice|currency|totalAmount)":"(-?)Infinity"', '"$1":$21e999')
 
 
 def canonical_messages(latest: DataFrame) -> DataFrame:

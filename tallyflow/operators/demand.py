@@ -19,6 +19,24 @@ def daily_baskets(current: DataFrame) -> DataFrame:
     return current.select("customerId", utc_date(F.col("transactionDate")).alias("tx_date"), "productId").dropna().distinct()
 
 
+def basket_pairs(baskets: DataFrame, tile: int = 500) -> DataFrame:
+    """``product_a, product_b``: every two products of a basket, once for each basket.
+
+    A basket of more than ``tile`` products is cut into groups of about that many.  Each two
+    groups meet on their own, so the pairs of one huge basket are made by many tasks.
+    """
+    basket = ["customerId", "tx_date"]
+    large = baskets.groupBy(*basket).count().where(F.col("count") > tile).select(
+        *basket, F.ceil(F.col("count") / tile).alias("groups"))
+    groups = F.coalesce("groups", F.lit(1))
+    dealt = baskets.join(large, basket, "left").select(
+        *basket, "productId", F.pmod(F.xxhash64("productId"), groups).alias("own"),
+        F.explode(F.sequence(F.lit(0), groups - 1)).alias("other"))
+    left = dealt.select(*basket, F.col("productId").alias("product_a"), F.col("own").alias("a"), F.col("other").alias("b"))
+    right = dealt.select(*basket, F.col("productId").alias("product_b"), F.col("other").alias("a"), F.col("own").alias("b"))
+    return left.join(right, [*basket, "a", "b"]).where("product_a < product_b").select("product_a", "product_b")
+
+
 def bought_together(baskets: DataFrame, one_in: int = 20_000) -> DataFrame:
     """Product pairs found in at least one of every ``one_in`` baskets, with confidence and lift.
 
@@ -32,9 +50,7 @@ def bought_together(baskets: DataFrame, one_in: int = 20_000) -> DataFrame:
     frequent = baskets.groupBy("productId").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") * one_in >= n)
     kept = baskets.join(frequent.select("productId"), "productId", "left_semi")
     pairs = (
-        kept.withColumnRenamed("productId", "product_a")
-        .join(kept.withColumnRenamed("productId", "product_b"), basket)
-        .where(F.col("product_a") < F.col("product_b"))
+        basket_pairs(kept)
         .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("baskets"))
         .where(F.col("baskets") * one_in >= n)
     )

@@ -161,39 +161,6 @@ def fraud_auc(current: DataFrame, disputes: DataFrame, scores: DataFrame) -> flo
     return BinaryClassificationEvaluator(rawPredictionCol="fraud_score", labelCol="label").evaluate(joined)
 
 
-def customer_stats(current: DataFrame) -> DataFrame:
-    """Purchases and mean amount per (customer, currency): the earlier history a scoring stream looks up.
-
-    Keyed like the training features, which count a customer's earlier
-    purchases in the same currency.
-    """
-    return current.where(F.col("customerId").isNotNull()).groupBy("customerId", "currency").agg(
-        F.count(F.lit(1)).cast("double").alias("prior_purchases"),
-        F.avg("totalAmount").alias("prior_avg_amount"),
-    )
-
-
-def stream_fraud_features(purchases: DataFrame, stats: DataFrame) -> DataFrame:
-    """Features of arriving purchases, with customer history from a static table (stream-static join)."""
-    rows = purchases.join(stats, ["customerId", "currency"], "left")
-    prior_n = F.coalesce(F.col("prior_purchases"), F.lit(0.0))
-    prior_avg = F.coalesce(F.col("prior_avg_amount"), F.lit(0.0))
-    expected = F.coalesce(F.col("productPrice") * F.col("productQuantity"), F.lit(0.0))
-    return rows.select(
-        *[c for c in purchases.columns],
-        F.log1p(F.greatest(F.col("totalAmount"), F.lit(0.0))).alias("log_amount"),
-        F.coalesce(utc_hour_of_day(F.col("transactionDate")), F.lit(-1)).cast("double").alias("hour"),
-        prior_n.alias("prior_purchases"),
-        prior_avg.alias("prior_avg_amount"),
-        F.when(prior_avg > 0, F.col("totalAmount") / prior_avg).otherwise(F.lit(0.0)).alias("amount_to_prior_avg"),
-        (F.col("totalAmount") - expected).alias("amount_gap"),
-        *_habit_features(),
-        normalise_label("paymentMethod").alias("payment_key"),
-        normalise_label("productCategory").alias("category_key"),
-        F.col("currency").cast("string").alias("currency_key"),
-    )
-
-
 # --- customer segments -----------------------------------------------------------
 
 SEGMENT_FEATURES = ["purchases", "spend", "avg_basket", "avg_units", "card_share", "wallet_share", "gift_share"]

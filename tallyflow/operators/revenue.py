@@ -11,26 +11,38 @@ from tallyflow.operators.analytics import utc_date
 REFUNDED = ("fraud", "merchant_error")
 
 
+def daily_rates(rates: DataFrame) -> DataFrame:
+    """``of, day, rate_date, until, rate``: each rate once for every UTC day on which it holds.
+
+    A rate holds until the next one of its currency; the last one has only its first day.
+    """
+    following = Window.partitionBy("currency").orderBy("rate_date")
+    valid = rates.dropDuplicates(["currency", "rate_date"]).withColumn("until", F.lead("rate_date").over(following))
+    days = F.sequence(utc_date(F.col("rate_date")), utc_date(F.coalesce("until", "rate_date")))
+    return valid.select(F.col("currency").alias("of"), F.explode(days).alias("day"), "rate_date", "until", "rate")
+
+
 def converted_daily(current: DataFrame, rates: DataFrame) -> DataFrame:
     """Per UTC day: purchases, their revenue in the reporting currency, and how many had no rate.
 
-    ``rates`` has ``currency, rate_date, rate``.  A rate holds until the next one of
-    its currency.
+    ``rates`` has ``currency, rate_date, rate``.  A purchase meets only the rates that hold on
+    its day, and the last one of its currency, which holds from then on.
     """
-    following = Window.partitionBy("currency").orderBy("rate_date")
-    valid = rates.dropDuplicates(["currency", "rate_date"]).select(
-        F.col("currency").alias("of"), "rate", "rate_date", F.lead("rate_date").over(following).alias("until"))
-    date = F.col("transactionDate")
-    holds = (F.col("currency") == F.col("of")) & (date >= F.col("rate_date")) & (
-        F.col("until").isNull() | (date < F.col("until")))
+    date, by_day = F.col("transactionDate"), daily_rates(rates)
+    holds = (F.col("currency") == F.col("of")) & (F.col("tx_date") == F.col("day")) & (
+        date >= F.col("rate_date")) & (date < F.col("until"))
+    last = by_day.where("until IS NULL").select(
+        F.col("of").alias("of_last"), F.col("rate_date").alias("last_from"), F.col("rate").alias("last_rate"))
+    rate = F.coalesce("rate", "last_rate")
     return (
-        current.where(date.isNotNull()).select("transactionDate", "currency", "totalAmount")
-        .join(valid, holds, "left")
-        .groupBy(utc_date(date).alias("tx_date"))
+        current.where(date.isNotNull()).select("transactionDate", "currency", "totalAmount", utc_date(date).alias("tx_date"))
+        .join(by_day, holds, "left")
+        .join(last, (F.col("currency") == F.col("of_last")) & (date >= F.col("last_from")), "left")
+        .groupBy("tx_date")
         .agg(
             F.count(F.lit(1)).alias("transactions"),
-            F.coalesce(F.sum(F.col("totalAmount") * F.col("rate")), F.lit(0.0)).alias("revenue"),
-            F.count_if(F.col("rate").isNull()).alias("unconverted"),
+            F.coalesce(F.sum(F.col("totalAmount") * rate), F.lit(0.0)).alias("revenue"),
+            F.count_if(rate.isNull()).alias("unconverted"),
         )
     )
 

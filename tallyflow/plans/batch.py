@@ -25,6 +25,7 @@ from tallyflow.schema import TRANSACTION_FIELDS, TRANSACTION_TEXT_CURRENCY, TRAN
 from tallyflow.sources.archive import read_archive
 from tallyflow.sources.kafka import write_topic
 from tallyflow.sources.tables import read_table
+from tallyflow.streaming.follow import current_table, merge_current
 from tallyflow.streaming.sinks import new_run
 
 RECORD_COLUMNS = ["partition", "offset", *TRANSACTION_FIELDS]
@@ -266,9 +267,16 @@ def history_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return cur.history_dedup(inputs.history(spark, folder))
 
 
-def history_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Current transactions: the history merged with decoded topic messages, newer messages winning."""
-    return inputs.current(spark, folder)
+def history_upsert(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Merge history and topic into a stored table of current transactions, newer messages winning; returns its rows.
+
+    ``table`` is the table's path.  Merging again updates only what is new; without a path
+    the table is a new one, in a run folder.
+    """
+    stored = current_table(spark, table or new_run(spark, "current_transactions").output)
+    candidates = cur.upsert_candidates(inputs.history(spark, folder), inputs.decoded_with_copies(spark, folder))
+    merge_current(stored, candidates, stored.next_version(spark))
+    return stored.read(spark).select(*cur.UPSERT_COLUMNS)
 
 
 def history_corrections(spark: SparkSession, folder: str) -> DataFrame:

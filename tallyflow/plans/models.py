@@ -7,9 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.operators import models
+from tallyflow.operators.current import history_candidates
 from tallyflow.plans import inputs
-from tallyflow.streaming import pipelines as pipe
-from tallyflow.streaming.sinks import new_run, run_to_end, start_file_sink
+from tallyflow.plans.streams import replay
+from tallyflow.streaming.follow import (
+    changed_records,
+    current_table,
+    groups_of,
+    merge_current,
+    merge_purchases,
+    reaching,
+)
+from tallyflow.streaming.sinks import RunFolders, new_run
+
+ALERTS = ("partition INT, offset BIGINT, transactionId STRING, customerId STRING, totalAmount DOUBLE, "
+          "transactionDate TIMESTAMP, fraud_score DOUBLE")
 
 
 def train_and_save_fraud_model(spark: SparkSession, folder: str, model_path: str) -> PipelineModel:
@@ -28,28 +40,43 @@ def fraud_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fraud_score_stream(
-    spark: SparkSession, folder: str, threshold: float = 0.8, model_path: str | None = None
+    spark: SparkSession, folder: str, threshold: float = 0.8, model_path: str | None = None, run: RunFolders | None = None
 ) -> DataFrame:
     """Score purchases as they arrive with the saved model; write high scores to an alert output.
 
+    A stored table of current transactions begins with the landed history and follows the
+    stream, so a purchase is scored with the features that training computes, from all that is known
+    of its customer by then.  Retries are no change and a transaction alerts once.
+
     ``model_path`` names a model saved by :func:`train_and_save_fraud_model`;
-    without one, a model is trained and saved first.
+    without one, a model is trained and saved first.  With the ``run`` of an earlier call the
+    stream goes on where it stopped.
     """
-    run = new_run(spark, "fraud_alerts")
+    run = run or new_run(spark, "fraud_alerts")
     if model_path is None:
         model_path = run.sub("model")
         train_and_save_fraud_model(spark, folder, model_path)
     model = PipelineModel.load(model_path)
-    stats = models.customer_stats(inputs.history(spark, folder))
-    source = pipe.drop_copies(inputs.archive_stream(spark, folder))
-    purchases = pipe.typed_records(source, strict=False)
-    scored = models.score_fraud(model, models.stream_fraud_features(purchases, stats))
-    alerts = scored.where(F.col("fraud_score") >= threshold).select(
-        "partition", "offset", "transactionId", "customerId", "totalAmount", "transactionDate", "fraud_score"
-    )
-    query = start_file_sink(alerts, run.output, run.checkpoint, "parquet", f"fraud-{run.root[-8:]}", True)
-    run_to_end(query)
-    return spark.read.parquet(run.output)
+    current = current_table(spark, run.sub("current"))
+    if not current.exists(spark):
+        merge_current(current, history_candidates(inputs.history(spark, folder)), 0)
+
+    def write(messages: DataFrame, batch_id: int) -> None:
+        session = messages.sparkSession
+        fresh = changed_records(merge_purchases(current, messages, batch_id + 1), sides=("after",))
+        alerted = session.read.schema(f"{ALERTS}, batch INT").parquet(run.output).where(F.col("batch") < batch_id)
+        known = reaching(current.read(session, batch_id + 2), groups_of(fresh, ("customerId",)), ("customerId",))
+        anonymous = fresh.where("customerId IS NULL")
+        rows = models.fraud_features(known.unionByName(anonymous)).join(fresh.select("transactionId"), "transactionId", "left_semi")
+        scored = models.score_fraud(model, rows).where(F.col("fraud_score") >= threshold).join(alerted, "transactionId", "left_anti")
+        scored.select(
+            F.col("src_partition").alias("partition"), F.col("src_offset").alias("offset"), "transactionId", "customerId",
+            "totalAmount", "transactionDate", "fraud_score",
+        ).write.mode("overwrite").parquet(f"{run.output}/batch={batch_id}")
+
+    spark.createDataFrame([], ALERTS).write.mode("append").parquet(f"{run.output}/batch=-1")
+    replay(spark, folder, "fraud", write, run)
+    return spark.read.schema(ALERTS).parquet(run.output).drop("batch")
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:

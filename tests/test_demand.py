@@ -6,7 +6,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import functions as F
 
-from tallyflow.operators.demand import category_forecast
+from tallyflow.operators.demand import basket_pairs, category_forecast
 from tallyflow.operators.erasure import erase_customers, mentions
 from tallyflow.plans import batch, inputs
 
@@ -56,3 +56,12 @@ def test_erasure_reports_every_table(spark, odd):
     report = {row.table_name: row for row in batch.customer_erasure(spark, odd).collect()}
     assert report.keys() == {"topic_archive", "txn_history", "disputes"}
     assert report["txn_history"].removed + report["txn_history"].kept == inputs.history(spark, odd).count()
+
+
+def test_pairs_of_a_huge_basket_are_made_by_many_tasks(spark):
+    day = date(2026, 3, 1)
+    rows = [("big", day, f"p{i:03d}") for i in range(60)] + [("small", day, "p001"), ("small", day, "p000"), ("one", day, "x")]
+    baskets = spark.createDataFrame(rows, "customerId string, tx_date date, productId string")
+    expected = sorted([(f"p{a:03d}", f"p{b:03d}") for b in range(60) for a in range(b)] + [("p000", "p001")])
+    assert sorted(map(tuple, basket_pairs(baskets, tile=7).collect())) == expected
+    assert sorted(map(tuple, basket_pairs(baskets).collect())) == expected

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from tallyflow.operators.analytics import amount_mismatch_audit
+from tallyflow.operators.current import canonical_messages
+from tallyflow.operators.decode import decode_transactions
 from tallyflow.operators.models import customer_segments
+from tallyflow.plans import windows
+from tallyflow.schema import ENVELOPE
 from tallyflow.session import shared_folder
 
 
@@ -35,3 +42,21 @@ def test_a_cluster_session_needs_a_shared_folder():
     session.sparkContext = session
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(session)
+
+
+def test_infinite_amounts_survive_the_canonical_topic(spark):
+    value = '{"transactionId":"a","totalAmount":1e999,"productPrice":-1e999,"name":"\\"totalAmount\\":\\"Infinity\\""}'
+    messages = spark.createDataFrame([(0, 0, value.encode())], "partition int, offset long, value binary")
+    records = decode_transactions(messages)
+    again = decode_transactions(canonical_messages(records).select(
+        F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset"), F.encode("value", "UTF-8").alias("value")))
+    assert again.collect() == records.collect() and records.first().totalAmount == float("inf")
+
+
+def test_late_output_keeps_the_date_of_a_purchase_dated_after_its_message(spark, tmp_path):
+    sent = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    value = b'{"transactionId":"a","transactionDate":"2026-03-02T00:00:00Z"}'
+    spark.createDataFrame([(None, value, "transaction", 0, 0, sent, 0)], ENVELOPE).write.parquet(
+        str(tmp_path / "topic_archive.parquet"))
+    row, = windows.late_side_output(spark, str(tmp_path)).selectExpr("route", "string(transactionDate) AS d", "string(event_time) AS e").collect()
+    assert tuple(row) == ("on_time", "2026-03-02 00:00:00", "2026-03-01 00:00:00")

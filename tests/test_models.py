@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tallyflow.operators import models
 from tallyflow.plans import inputs
 from tallyflow.plans import models as jobs
+from tallyflow.schema import TRANSACTION_FIELDS
+from tallyflow.streaming.sinks import new_run
 
 
 def test_fraud_scores_rank_confirmed_fraud_first(spark, data_root):
@@ -36,12 +38,20 @@ def test_recommendations_are_ranked_lists_of_known_products(spark, small):
     assert recs.join(known, "productId", "left_anti").count() == 0
 
 
-def test_scoring_stream_alerts_are_high_scores_of_real_purchases(spark, small):
-    alerts = jobs.fraud_score_stream(spark, small, threshold=0.5)
-    assert alerts.where(F.col("fraud_score") < 0.5).count() == 0
-    decoded = inputs.decoded(spark, small).select("partition", "offset", "transactionId")
-    assert alerts.join(decoded, ["partition", "offset", "transactionId"], "left_anti").count() == 0
-    assert alerts.count() == alerts.select("partition", "offset").distinct().count()
+def test_stream_scores_with_training_features_and_alerts_once(spark, small, tmp_path):
+    model = jobs.train_and_save_fraud_model(spark, small, str(tmp_path / "model"))
+    run = new_run(spark, "fraud")
+    alerts = [tuple(row) for row in jobs.fraud_score_stream(spark, small, 0.3, str(tmp_path / "model"), run).select(
+        "transactionId", F.round("fraud_score", 9)).collect()]
+    current = inputs.current(spark, small)
+    # What the topic holds unchanged from the history is no news to the stream.
+    known = inputs.history(spark, small).select(*TRANSACTION_FIELDS)
+    fresh = current.where("origin = 'topic'").select(*TRANSACTION_FIELDS).exceptAll(known.distinct())
+    scored = models.score_fraud(model, models.fraud_features(current)).where("fraud_score >= 0.3")
+    expected = scored.join(fresh.select("transactionId"), "transactionId", "left_semi").select(
+        "transactionId", F.round("fraud_score", 9)).collect()
+    assert alerts and sorted(alerts) == sorted(map(tuple, expected))
+    assert jobs.fraud_score_stream(spark, small, 0.3, str(tmp_path / "model"), run).count() == len(alerts)
 
 
 def test_spend_is_comparable_across_currencies(spark):
