@@ -19,13 +19,24 @@ from pyspark.sql import functions as F
 
 from tallyflow.llm.tables import broadcast_if_small, stored
 
-WORD = re.compile(r"[^\W\d_]+")
+#: Letters, and the few numbers without digits such as fractions and Roman numerals.
+_WORD = re.compile(r"[^\W\d_]+")
 LONGEST = 5
 UNDETERMINED = "und"
 #: How many terms each language takes over from all languages together.
 BORROWED = 100
 
 
+def word_counts(text: str | None) -> Counter:
+    """How often each word, a run of letters, occurs in lower case."""
+    words = Counter(_WORD.findall((text or "").lower()))
+    for mixed in [word for word in words if not word.isalpha()]:
+        for word in "".join(c if c.isalpha() else " " for c in mixed).split():
+            words[word] += words[mixed]
+        del words[mixed]
+    return words
+
+
 @dataclass
 class LanguageModel:
     """Log frequencies by language of words and of n-grams (keys start with a tab)."""
@@ -53,7 +64,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability; ``und`` and 0 without letters or without languages."""
-        words = Counter(WORD.findall((text or "").lower()))
+        words = word_counts(text)
         if not words or not self.languages:
             return UNDETERMINED, 0.0
         get = self.rows.get
@@ -73,14 +84,15 @@ class LanguageModel:
 
 
 def fit_languages(
-    labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", max_docs: int = 8_000, min_count: int = 3
+    labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", max_docs: int = 8_000, min_count: int = 3,
+    max_terms: int = 600_000,
 ) -> LanguageModel:
     """Learn from about ``max_docs`` different texts of each language, chosen by their hash.
 
     Languages with fewer texts are learned from all of them, and copies of a text
-    count once.  The sample bounds the model's size.  Words and n-grams seen fewer than
-    ``min_count`` times are left to the backoff.  Rows without text or language
-    are not used.
+    count once.  Words and n-grams seen fewer than ``min_count`` times are left to the
+    backoff, and so are the rarest beyond about ``max_terms``, which bounds the model's size: it
+    has one number for each term and language.  Rows without text or language are not used.
     """
     labelled = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     sizes = stored(
@@ -104,17 +116,27 @@ def fit_languages(
     )))
     by_gram = words.select("lang", "count", F.explode(grams).alias("term")).groupBy("lang", "term").agg(
         F.sum("count").alias("count"))
-    counts = words.unionByName(by_gram).groupBy("term").agg(
-        F.sum("count").alias("n"), F.map_from_entries(F.collect_list(F.struct("lang", "count"))).alias("by_lang")
-    ).filter(F.col("n") >= min_count).select("term", "by_lang").collect()
-
-    languages = sorted({lang for row in counts for lang in row["by_lang"]})
-    table = np.array([[row["by_lang"].get(lang, 0) for lang in languages] for row in counts], dtype=float)
-    table = table.reshape(len(counts), len(languages))
-    is_gram = np.array([row["term"][0] == "\t" for row in counts], dtype=bool)
+    languages = [row.lang for row in words.select("lang").distinct().orderBy("lang").collect()]
+    if not languages:
+        return LanguageModel([], {}, np.zeros((0, 0), "float32"))
+    by_lang = F.array(*(F.coalesce(F.sum(F.when(F.col("lang") == lang, F.col("count"))), F.lit(0)) for lang in languages))
+    terms = stored(
+        words.unionByName(by_gram).groupBy("term").agg(F.sum("count").alias("n"), by_lang.alias("by_lang"))
+        .filter(F.col("n") >= min_count), "terms")
+    fewest, kept = min_count, 0
+    for row in terms.groupBy(F.least("n", F.lit(10_000)).alias("n")).count().orderBy(F.desc("n")).collect():
+        kept += row["count"]
+        if kept > max_terms:
+            fewest = row["n"] + 1
+            break
+    # As columns, a term costs the driver little more than its letters and numbers.
+    chosen = terms.filter(F.col("n") >= fewest).select("term", "by_lang").toArrow()
+    rows = {term: i for i, term in enumerate(chosen["term"].to_pylist())}
+    table = chosen["by_lang"].combine_chunks().flatten().to_numpy().astype(float).reshape(len(rows), len(languages))
+    is_gram = np.array([term[0] == "\t" for term in rows], dtype=bool)
     for part in (is_gram, ~is_gram):
         table[part] = _log_shares(table[part])
-    return LanguageModel(languages, {row["term"]: i for i, row in enumerate(counts)}, table.astype("float32"))
+    return LanguageModel(languages, rows, table.astype("float32"))
 
 
 def _log_shares(counts: np.ndarray) -> np.ndarray:

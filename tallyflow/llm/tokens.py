@@ -35,7 +35,6 @@ class Encoder:
     def __init__(self, path: str, remember: int = 1_200_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.remember = remember
         self.known: dict[str, bytes] = {}
 

@@ -1,12 +1,13 @@
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 from invented_prose import prose
 
-from tallyflow.llm.decontamination import MASKS, MIN_WORDS, contaminated_documents
+from tallyflow.llm.decontamination import MASKS, MIN_WORDS, benchmark_overlaps, contaminated_documents
 from tallyflow.llm.language_id import fit_languages, identify_languages
 from tallyflow.llm.secret_scan import scan_secrets
 from tallyflow.llm.sharding import assign_shards, write_shards
@@ -56,7 +57,7 @@ def test_secrets_are_where_plain_patterns_find_them_and_weak_parts_need_company(
 def test_benchmark_passages_are_found_despite_replaced_words(spark, make_docs):
     item = prose(99, 30).split()
     changed = [*item[:9], "changed", *item[10:20], "again", *item[21:]]
-    bench = spark.createDataFrame([(1, " ".join(item)), (2, "too short"), (3, None)], "item_id long, text string")
+    bench = spark.createDataFrame([(1, " ".join(item)), (2, "quite short"), (3, None)], "item_id long, text string")
     docs = make_docs({
         1: prose(5, 40) + " " + " ".join(item) + " " + prose(6, 40), 2: prose(5, 41) + " " + " ".join(changed),
         3: " ".join(reversed(item)), 4: None, 5: "too short", 6: prose(8, 300), 7: " ".join(item).upper(),
@@ -84,12 +85,35 @@ def test_short_benchmark_items_are_found_at_every_word_offset(spark, make_docs):
     assert got == {doc_id: [1] if doc_id < 100 else [2] for doc_id in texts}
 
 
+def test_overlaps_equal_a_brute_force_search(spark, make_docs):
+    vocabulary, rng = prose(1, 12).split(), random.Random(5)
+    words = lambda n: [rng.choice(vocabulary) for _ in range(n)]
+    items = {i: words(n) for i, n in enumerate((1, 2, 4, 5, 6, 7, 8, 9, 15, 25))}
+    texts = {i: words(rng.randint(0, 12)) for i in range(30)}
+    for n, item in enumerate(items.values()):
+        changed = [rng.choice(vocabulary) if rng.random() < 0.15 else word for word in item]
+        texts[100 + n] = words(3) + changed + words(2)
+        texts[200 + n] = changed[:-1]
+    expected = set()
+    for (doc_id, text), (item_id, item) in product(texts.items(), items.items()):
+        width = min(20, len(item))
+        best = max((sum(0 <= at + i < len(text) and text[at + i] == item[i] for i in range(first, first + width)) / width
+                    for at in range(-len(item), len(text)) for first in range(len(item) - width + 1)), default=0)
+        if best >= 0.8:
+            expected.add((doc_id, item_id, round(best, 6)))
+    bench = spark.createDataFrame([(i, " ".join(item)) for i, item in items.items()], "item_id long, text string")
+    rows = [(i, " ".join(text)) for i, text in texts.items()] + [(None, " ".join(items[9]))]
+    got = {(row.doc_id, row.item_id, round(row.overlap, 6)) for row in benchmark_overlaps(make_docs(rows), bench).collect()}
+    assert {row for row in got if row[0] is not None} == expected
+    assert (None, 9, 1.0) in got
+
+
 def test_languages_of_known_and_unseen_words(spark, make_docs):
     train = [("the cat and the dog are here", "en"), ("der hund und die katze sind hier", "de"), (None, "fr"), ("x", None)]
     model = fit_languages(spark.createDataFrame(train * 5, "text string, lang string"))
-    docs = make_docs({1: "the dog", 2: "und katzen", 3: None, 4: "123 !", 5: ""})
+    docs = make_docs({1: "the dog", 2: "und katzen", 3: None, 4: "123 !", 5: "", 6: "½ ²³ Ⅷ ①"})
     got = {row.doc_id: row.lang_pred for row in identify_languages(docs, model).collect()}
-    assert got == {1: "en", 2: "de", 3: "und", 4: "und", 5: "und"}
+    assert got == {1: "en", 2: "de", 3: "und", 4: "und", 5: "und", 6: "und"}
     untrained = fit_languages(spark.createDataFrame([], "text string, lang string"))
     assert identify_languages(docs, untrained).first().lang_pred == "und"
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -19,7 +20,6 @@ pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKEN
 
 def plain_ids(text: str | None) -> list[int]:
     tokenizer = Tokenizer.from_file(default_tokenizer())
-    tokenizer.encode_special_tokens = True
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, END_ID]
 
 
@@ -54,16 +54,18 @@ def test_token_files_read_back_in_id_order(spark, make_docs, texts, tmp_path):
 
 def test_packed_pieces_cover_every_document_without_gaps(make_docs, texts):
     rows = pack_documents(make_docs(texts), capacity=64).collect()
+    ids = {doc_id: np.array(plain_ids(text), "<u4") for doc_id, text in texts.items()}
     pieces, sequences = defaultdict(list), defaultdict(list)
     for row in rows:
         pieces[row.doc_id].append((row.piece, row.start, row.length))
+        assert row.ids_crc32 == zlib.crc32(ids[row.doc_id][row.start:row.start + row.length].tobytes())
         sequences[row.sequence_id].append((row.offset, row.length))
-    for doc_id, text in texts.items():
+    for doc_id in texts:
         end = 0
         for n, (piece, start, length) in enumerate(sorted(pieces[doc_id])):
             assert (piece, start) == (n, end) and (length == 64 or n == 0)
             end += length
-        assert end == len(plain_ids(text))
+        assert end == len(ids[doc_id])
     for placed in sequences.values():
         end = 0
         for offset, length in sorted(placed):
