@@ -65,8 +65,12 @@ def assign_shards(
 def write_shards(
     docs: DataFrame, path: str, max_bytes: int = 64 << 20, id_col: str = "doc_id", text_col: str = "text"
 ) -> None:
-    """Write every row once below ``path``, one folder ``shard=...`` for each shard of :func:`assign_shards`."""
+    """Write every row once below ``path``, one folder ``shard=...`` for each shard of :func:`assign_shards`.
+
+    A column ``shard`` that the rows already have gives way to the name of their shard.
+    """
     shards = _assigned(docs, max_bytes, id_col, text_col).select(F.col("hash").alias("row_hash"), "shard").distinct()
+    docs = docs.drop("shard")
     docs.join(shards, F.xxhash64(docs[id_col], docs[text_col]) == shards["row_hash"]).drop("row_hash").repartition(
         "shard").write.partitionBy("shard").parquet(path)
 
@@ -89,7 +93,8 @@ def _assigned(docs: DataFrame, max_bytes: int, id_col: str, text_col: str) -> Da
     for part in parts[1:]:
         whole = whole.unionByName(part)
     bit_text = F.lpad(F.bin("hash"), 64, "0")
-    return whole.withColumn("shard", F.substring(bit_text, F.lit(1), F.col("depth")))
+    # The letter keeps names text when folders are read back, and the only shard of a small corpus named.
+    return whole.withColumn("shard", F.concat(F.lit("s"), F.substring(bit_text, F.lit(1), F.col("depth"))))
 
 
 def _prefix(column: str, bits: int):

@@ -138,8 +138,9 @@ def fit_toxicity(
         min(1.0, max_clean / max(1, size.get(False, 0))))
     chosen = labels.filter(F.pmod(F.xxhash64("labelled"), F.lit(1_000_000)) < share * 1_000_000)
     sample = stored(
-        docs.join(broadcast_if_small(chosen), F.col(id_col) == F.col("labelled"))
-        .select(F.col(text_col).alias("text"), "toxic").dropna().distinct(),
+        docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+        .join(broadcast_if_small(chosen), F.col("doc_id") == F.col("labelled"))
+        .select("text", "toxic").dropna().distinct(),
         "labelled",
     )
 

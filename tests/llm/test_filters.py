@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from itertools import combinations, product
 
 from invented_prose import prose
+from pyspark.sql import functions as F
 
 from tallyflow.llm.decontamination import MASKS, MIN_WORDS, benchmark_overlaps, contaminated_documents
 from tallyflow.llm.language_id import fit_languages, identify_languages
@@ -31,8 +32,12 @@ def test_written_shards_hold_every_row_once(spark, make_docs, tmp_path):
     rows = [(i, prose(i, 50)) for i in range(60)] + [(None, prose(i, 50)) for i in range(60, 70)]
     rows += [(1, prose(i, 50)) for i in range(70, 80)] + [(2, None), (2, None)]
     write_shards(make_docs(rows), str(tmp_path / "shards"), max_bytes=5_000)
-    written = spark.read.parquet(str(tmp_path / "shards")).select("doc_id", "text").collect()
-    assert Counter(map(tuple, written)) == Counter(rows)
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert Counter(map(tuple, written.select("doc_id", "text").collect())) == Counter(rows)
+    names = {row.shard for row in assign_shards(make_docs(rows), max_bytes=5_000).collect()}
+    assert {row.shard for row in written.select("shard").collect()} == names
+    write_shards(make_docs(rows).withColumn("shard", F.lit(1)), str(tmp_path / "one"))
+    assert {row.shard for row in spark.read.parquet(str(tmp_path / "one")).select("shard").collect()} == {"s"}
 
 
 def test_secrets_are_where_plain_patterns_find_them_and_weak_parts_need_company(make_docs):
@@ -157,7 +162,7 @@ def test_patterns_that_clean_text_uses_as_often_weigh_nothing(spark, make_docs):
 def test_insults_are_learned_from_labels(spark, make_docs):
     texts = {i: " ".join([prose(i, 20), "grobble" if i % 5 == 0 else "nice", prose(i + 999, 20)]) for i in range(200)}
     labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in texts if i < 150], "doc_id long, toxic int")
-    model = fit_toxicity(make_docs(texts), labels)
+    model = fit_toxicity(make_docs(texts).withColumns({"toxic": F.lit("x"), "labelled": F.lit(1)}), labels)
     assert "grobble" in model.insults and "nice" not in model.insults
     docs = make_docs({**texts, 500: None})
     scores = dict(docs.select("doc_id", toxicity_scorer(spark, model)("text")).collect())
