@@ -1,12 +1,12 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
-Small transducers read a clause from left to right.  One marks insults, one
-threats, and others carry what surrounds them: a target, a negation just before,
-reported speech.  Composed, they turn each trigger into a pattern such as
-"insult at a target, not negated", and the pattern's weight says how often text
-that matches it is toxic beyond what chance explains.  A document's score is that
-of its strongest match, raised by the others as far as they fill the text; words
-that match no pattern add nothing.
+Five small transducers read a clause word by word.  Two mark insults and threats,
+and three add what surrounds them: a target, a negation just before, reported
+speech.  Composed, they are one transducer that writes each trigger as a pattern
+such as "insult at a target, not negated", and the pattern's weight says how often
+text that matches it is toxic beyond what chance explains.  A document's score is
+that of its strongest match, raised by the others as far as they fill the text;
+words that match no pattern add nothing.
 
 Insults are learned from labelled documents, as words or word beginnings, and so
 are the patterns' weights.  Function words are listed below.
@@ -16,8 +16,9 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Hashable, Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache, reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,70 @@ PRIOR_DOCS = 4
 #: Score of a document without a match.
 BASE = 0.02
 
+#: What is known about a word: its classes, and the marks that transducers wrote on it.
+Marks = frozenset[str]
+NONE: Marks = frozenset()
+#: The order of marks in a pattern's name; each pattern starts with one of the first two.
+PATTERN = ("insult", "threat", "target", "negated", "reported")
+
+
+@dataclass(frozen=True)
+class Transducer:
+    """Reads each word's marks and writes them with others added.
+
+    ``read`` takes the state and a word's marks to the next state and the marks written.
+    ``close`` gives the marks that all triggers of a clause gain at its end.
+    """
+
+    start: Hashable
+    read: Callable[[Hashable, Marks], tuple[Hashable, Marks]]
+    close: Callable[[Hashable], Marks] = lambda state: NONE
+
+    def then(self, other: Transducer) -> Transducer:
+        """The composition: ``other`` reads what this one writes."""
+
+        def read(states, marks):
+            mine, marks = self.read(states[0], marks)
+            others, marks = other.read(states[1], marks)
+            return (mine, others), marks
+
+        return Transducer((self.start, other.start), read, lambda states: self.close(states[0]) | other.close(states[1]))
+
+
+def is_trigger(marks: Marks) -> bool:
+    return "insult" in marks or "threat" in marks
+
+
+def _marking(word_class: str, mark: str) -> Transducer:
+    """Marks words of a class as triggers, unless they are triggers already."""
+    return Transducer(None, lambda state, marks: (
+        None, marks | {mark} if word_class in marks and not is_trigger(marks) else marks))
+
+
+def _after(word_class: str, mark: str, reach: int | None = None) -> Transducer:
+    """Marks triggers that follow a word of a class in the same clause, within ``reach`` words if given."""
+
+    def read(left, marks):
+        written = marks | {mark} if left and is_trigger(marks) else marks
+        return (reach or 1) if word_class in marks else left if reach is None else max(0, left - 1), written
+
+    return Transducer(0, read)
+
+
+GRAMMAR = reduce(Transducer.then, [
+    _marking("insulting", "insult"),
+    _marking("threatening", "threat"),
+    Transducer(False, lambda seen, marks: (seen or "person" in marks, marks),
+               lambda seen: frozenset({"target"}) if seen else NONE),
+    _after("negation", "negated", NEGATION_REACH),
+    _after("report", "reported"),
+])
+#: The composed transducer's arcs, kept once followed: there are a few hundred.
+_follow = lru_cache(maxsize=None)(GRAMMAR.read)
+_LISTS = {"person": TARGETS, "negation": NEGATIONS, "report": REPORTS, "threatening": THREATS}
+_CLASSES = {word: frozenset(name for name, words in _LISTS.items() if word in words)
+            for word in frozenset().union(*_LISTS.values())}
+
 
 @dataclass
 class ToxicityModel:
@@ -69,20 +134,19 @@ class ToxicityModel:
                     if (weight := self.insult(word)) or word in THREATS}
         if not triggers:
             return []
+        classes = _CLASSES | {word: _CLASSES.get(word, NONE) | {"insulting"} for word, weight in triggers.items() if weight}
         found = []
         for clause in CLAUSE.findall(text):
             words = WORD.findall(clause)
             if triggers.keys().isdisjoint(words):
                 continue
-            targeted = not TARGETS.isdisjoint(words)
-            negated, reported = 0, False
+            state, written = GRAMMAR.start, []
             for word in words:
+                state, marks = _follow(state, classes.get(word, NONE))
                 if word in triggers:
-                    kind = "insult" if triggers[word] else "threat"
-                    marks = [kind] + ["target"] * targeted + ["negated"] * (negated > 0) + ["reported"] * reported
-                    found.append((" ".join(marks), triggers[word] or 1.0))
-                negated = NEGATION_REACH if word in NEGATIONS else max(0, negated - 1)
-                reported |= word in REPORTS
+                    written.append((marks, triggers[word] or 1.0))
+            closing = GRAMMAR.close(state)
+            found += [(" ".join(mark for mark in PATTERN if mark in marks | closing), weight) for marks, weight in written]
         return found
 
     def score(self, text: str | None) -> float:

@@ -168,3 +168,15 @@ def test_insults_are_learned_from_labels(spark, make_docs):
     scores = dict(docs.select("doc_id", toxicity_scorer(spark, model)("text")).collect())
     assert all((scores[i] >= 0.7) == (i % 5 == 0) for i in range(150, 200)) and scores[500] < 0.1
     assert fit_toxicity(make_docs([]), labels).insults == {}
+
+
+def test_composed_transducers_write_what_surrounds_a_trigger():
+    # The sentences and the insult are made up for the test.
+    model = ToxicityModel({"blorb": 0.9})
+    patterns = {
+        "blorb": ["insult"], "a blorb like you": ["insult target"], "you are not such a blorb": ["insult target negated"],
+        "not in a hundred years, blorb": ["insult"], "he said blorb": ["insult target reported"],
+        "blorb, they said": ["insult target"], "never hurt you": ["threat target negated"], "not so. blorb": ["insult"],
+        "you blorb, never kill": ["insult target", "threat target negated"], "you are kind": [], "": [],
+    }
+    assert {text: [pattern for pattern, _ in model.matches(text)] for text in patterns} == patterns
