@@ -1,19 +1,25 @@
 """Removing passages that an earlier document already has.
 
-Every document's rolling windows of ``window`` words are hashed and dealt out by
-hash, where equal windows meet and all but those of the smallest document id are
-repeats.  Overlapping repeats join up to maximal repeated passages, and the words
-they cover are removed.
-
-Rows of one window each would be several times the size of the corpus.  Windows
-therefore travel in packs: one row holds those of a whole batch of documents that
-fall into one range of hashes.  A batch sends each different window once, for its
-first document, so a passage that very many documents share stays small.
+Blocks of few words anchor the search.  Every document is an index of its blocks that
+do not overlap and probes the others' with its rolling runs of the same length.  A
+block is just long enough that each passage of ``window`` words holds a whole one, so
+only passages around a hit can repeat.  Those are extended to ``window`` words, and
+equal ones meet again: all but those of the smallest document id are repeats.
+Overlapping repeats join up to maximal repeated passages, and the words they cover are
+removed.
+
+Each hit is extended to passages, not against the documents that hold its block, so a
+frequent block costs no more than its own occurrences.
+
+Rows of one block or passage each would be several times the size of the corpus.  They
+travel in packs: one row holds those of a whole batch of documents that fall into one
+range of hashes.  A batch sends each different one once, for its first document, so a
+passage that very many documents share stays small.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,41 +27,47 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_ENTRY = np.dtype([("hash", "<u8"), ("doc", "<i8")])
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+#: Another multiplier, which decides where equal passages meet.
+_PLACE_STEP = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-def word_hashes(words: list[bytes]) -> np.ndarray:
+def word_hashes(text: str) -> np.ndarray:
+    words = text.encode().split()
     return np.fromiter(map(xxhash.xxh64_intdigest, words), "<u8", len(words))
 
 
-def window_hashes(words: np.ndarray, window: int) -> np.ndarray:
-    """A 64-bit hash of every run of ``window`` words, given the words' hashes."""
-    count = max(0, len(words) - window + 1)
+def window_hashes(words: np.ndarray, length: int, step: np.uint64 = _STEP) -> np.ndarray:
+    """A 64-bit hash of every run of ``length`` words, given the words' hashes."""
+    count = max(0, len(words) - length + 1)
     total = np.zeros(count, "<u8")
-    for i in range(window if count else 0):
-        total *= _STEP
+    for i in range(length if count else 0):
+        total *= step
         total += words[i:i + count]
     total ^= total >> np.uint64(32)
-    total *= _STEP
+    total *= step
     return total ^ (total >> np.uint64(29))
 
 
+def _entry(hash_type: str) -> np.dtype:
+    return np.dtype([("hash", hash_type), ("doc", "<i8")])
+
+
 def pack_entries(hashes: np.ndarray, docs: np.ndarray) -> bytes:
     """Entries as bytes, documents as differences, ordered by significance so that Spark's compression finds the zeros."""
-    entries = np.empty(len(hashes), _ENTRY)
+    entries = np.empty(len(hashes), _entry(hashes.dtype))
     entries["hash"], entries["doc"] = hashes, np.diff(docs, prepend=0)
-    return np.ascontiguousarray(entries.view(np.uint8).reshape(-1, _ENTRY.itemsize).T).tobytes()
+    return np.ascontiguousarray(entries.view(np.uint8).reshape(-1, entries.itemsize).T).tobytes()
 
 
-def unpack_entries(packs: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def unpack_entries(packs: Iterable[bytes], hash_type: str) -> tuple[np.ndarray, np.ndarray]:
+    entry = _entry(hash_type)
     parts = [
-        np.ascontiguousarray(np.frombuffer(pack, np.uint8).reshape(_ENTRY.itemsize, -1).T).view(_ENTRY)[:, 0]
+        np.ascontiguousarray(np.frombuffer(pack, np.uint8).reshape(entry.itemsize, -1).T).view(entry)[:, 0]
         for pack in packs if pack
     ]
-    if not parts:
-        return np.empty(0, "<u8"), np.empty(0, "<i8")
-    return np.concatenate([p["hash"] for p in parts]), np.concatenate([np.cumsum(p["doc"]) for p in parts])
+    return (np.concatenate([np.empty(0, hash_type), *(p["hash"] for p in parts)]),
+            np.concatenate([np.empty(0, "<i8"), *(np.cumsum(p["doc"]) for p in parts)]))
 
 
 def _dealt(parts: np.ndarray, hashes: np.ndarray, docs: np.ndarray) -> Iterator[tuple[int, bytes]]:
@@ -66,11 +78,36 @@ def _dealt(parts: np.ndarray, hashes: np.ndarray, docs: np.ndarray) -> Iterator[
         yield int(part), pack_entries(hashes[chosen], docs[chosen])
 
 
+def _hash_part(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """Equal ranges of the upper half of the hashes."""
+    return (hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+
+
+def _groups(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order in which equal hashes stand together, where each group starts in it, and each place's group."""
+    order = np.argsort(hashes, kind="stable")
+    new = np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0
+    return order, np.flatnonzero(new), np.cumsum(new) - 1
+
+
+def _by_doc(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(docs, kind="stable")
+    return hashes[order], docs[order]
+
+
 def _doc_part(docs: np.ndarray, parts: int) -> np.ndarray:
     """Spreads neighbouring ids over all parts."""
     return ((docs.astype("<u8") * _STEP) >> np.uint64(33)) % np.uint64(parts)
 
 
+def _of_docs(doc_ids: pd.Series, packs: Iterable[bytes], hash_type: str) -> Iterator[np.ndarray]:
+    """The hashes that the packs hold for each document."""
+    hashes, owners = _by_doc(*unpack_entries(packs, hash_type))
+    ids = doc_ids.to_numpy("<i8")
+    for start, end in zip(np.searchsorted(owners, ids), np.searchsorted(owners, ids, "right")):
+        yield hashes[start:end]
+
+
 def remove_repeated_passages(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -94,51 +131,88 @@ def remove_repeated_passages(
                         F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     parts = max(64, -(-size // part_bytes))
+    block = (window + 1) // 2
 
-    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """A batch's different blocks and probes, dealt by hash, and as hits those that several documents share."""
         for batch in batches:
             batch = batch.sort_values("doc_id")
-            hashed = [window_hashes(word_hashes(t.encode().split()), window) for t in batch["text"]]
-            hashes = np.concatenate([*hashed, np.empty(0, "<u8")])
-            owners = np.repeat(batch["doc_id"].to_numpy("<i8"), [len(h) for h in hashed])
-            order = np.argsort(hashes, kind="stable")
-            new = np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0
-            first_owner = np.empty_like(owners)
-            first_owner[order] = owners[order][np.flatnonzero(new)[np.cumsum(new) - 1]] if len(order) else owners
-            first = np.zeros(len(hashes), bool)
-            first[order[new]] = True
-            again = owners > first_owner
-            rows = [(part, True, pack) for part, pack in _dealt(
-                (hashes[first] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), hashes[first], owners[first])]
-            rows += [(part, False, pack) for part, pack in _dealt(
-                _doc_part(owners[again], parts), hashes[again], owners[again])]
-            yield pd.DataFrame(rows, columns=["part", "is_window", "pack"])
+            runs = [window_hashes(words, block) if len(words) >= window else words[:0] for words in map(word_hashes, batch["text"])]
+            hashes = np.concatenate([np.empty(0, "<u8"), *runs])
+            owners = np.repeat(batch["doc_id"].to_numpy("<i8"), [len(run) for run in runs])
+            aligned = np.concatenate([np.empty(0, bool), *(np.arange(len(run)) % block == 0 for run in runs)])
+            order, starts, group = _groups(hashes)
+            firsts, lasts = order[starts], order[np.append(starts[1:], len(order))[:len(starts)] - 1]
+            shared, indexed, probing = np.zeros((3, len(hashes)), bool)
+            shared[order] = (owners[firsts] != owners[lasts])[group]
+            indexed[firsts] = np.logical_or.reduceat(aligned[order], starts) if len(starts) else False
+            probing[firsts] = ~indexed[firsts]
+            # The upper half of a hash decides where it goes, the lower half is compared there.
+            lower = hashes.astype("<u4")
+            rows = [
+                (part, chosen is shared, chosen is indexed, pack)
+                for chosen, place in ((indexed, _hash_part(hashes, parts)), (probing, _hash_part(hashes, parts)),
+                                      (shared, _doc_part(owners, parts)))
+                for part, pack in _dealt(place[chosen], lower[chosen], owners[chosen])
+            ]
+            yield pd.DataFrame(rows, columns=["part", "found", "indexed", "pack"])
+
+    def hits(key: tuple, packs: pd.DataFrame) -> pd.DataFrame:
+        """Blocks that another batch probes and the probes that meet them, dealt by document."""
+        if key[1]:
+            return pd.DataFrame({"part": key[0], "pack": packs["pack"]})
+        packs = packs.sort_values("indexed")
+        hashes, owners = unpack_entries(packs["pack"], "<u4")
+        probes = len(unpack_entries(packs["pack"][~packs["indexed"]], "<u4")[0])
+        order, starts, group = _groups(hashes)
+        met = (np.diff(starts, append=len(order)) > 1) & np.logical_or.reduceat(order >= probes, starts)
+        chosen = order[met[group]]
+        hashes, owners = _by_doc(hashes[chosen], owners[chosen])
+        return pd.DataFrame(_dealt(_doc_part(owners, parts), hashes, owners), columns=["part", "pack"])
+
+    def passages(key: tuple, texts: pd.DataFrame, packs: pd.DataFrame) -> pd.DataFrame:
+        """The passages around all hits, different ones dealt by hash and repeated ones by document."""
+        texts = texts.sort_values("doc_id")
+        extended, places, sizes = [np.empty(0, "<u8")], [np.empty(0, "<u8")], []
+        for text, found in zip(texts["text"], _of_docs(texts["doc_id"], packs["pack"], "<u4")):
+            near = np.empty(0, np.int64)
+            if len(found):
+                words = word_hashes(text)
+                before = np.cumsum(np.isin(window_hashes(words, block).astype("<u4"), found))
+                before = np.concatenate([[0], before])
+                near = np.flatnonzero(before[window - block + 1:] > before[:len(before) - (window - block + 1)])
+                extended.append(window_hashes(words, window)[near])
+                places.append(window_hashes(words, window, _PLACE_STEP)[near])
+            sizes.append(len(near))
+        hashes, owners = np.concatenate(extended), np.repeat(texts["doc_id"].to_numpy("<i8"), sizes)
+        order, starts, group = _groups(hashes)
+        first, again = np.zeros((2, len(hashes)), bool)
+        first[order[starts]] = True
+        again[order] = owners[order] > owners[order[starts]][group]
+        rows = [
+            (part, chosen is again, pack)
+            for chosen, place in ((first, _hash_part(np.concatenate(places), parts)), (again, _doc_part(owners, parts)))
+            for part, pack in _dealt(place[chosen], hashes[chosen], owners[chosen])
+        ]
+        return pd.DataFrame(rows, columns=["part", "found", "pack"])
 
     def repeats(key: tuple, packs: pd.DataFrame) -> pd.DataFrame:
-        if not key[1]:  # already known to repeat, and dealt by document
+        """Passages that a smaller document id has too, dealt by document."""
+        if key[1]:
             return pd.DataFrame({"part": key[0], "pack": packs["pack"]})
-        hashes, owners = unpack_entries(list(packs["pack"]))
-        order = np.lexsort((owners, hashes))
-        hashes, owners = hashes[order], owners[order]
-        new = np.diff(hashes, prepend=~hashes[:1]) != 0
-        again = owners > owners[np.flatnonzero(new)[np.cumsum(new) - 1]]
-        hashes, owners = hashes[again], owners[again]
-        order = np.argsort(owners, kind="stable")
-        hashes, owners = hashes[order], owners[order]
-        return pd.DataFrame(_dealt(_doc_part(owners, parts), hashes, owners), columns=["part", "pack"])
+        hashes, owners = _by_doc(*unpack_entries(packs["pack"], "<u8"))
+        order, starts, group = _groups(hashes)
+        again = np.zeros(len(hashes), bool)
+        again[order] = owners[order] > owners[order[starts]][group]
+        return pd.DataFrame(_dealt(_doc_part(owners[again], parts), hashes[again], owners[again]), columns=["part", "pack"])
 
     def cut(key: tuple, texts: pd.DataFrame, packs: pd.DataFrame) -> pd.DataFrame:
-        hashes, owners = unpack_entries(list(packs["pack"]))
-        order = np.argsort(owners, kind="stable")
-        hashes, owners = hashes[order], owners[order]
-        ids = texts["doc_id"].to_numpy("<i8")
-        starts, ends = np.searchsorted(owners, ids), np.searchsorted(owners, ids, "right")
         rows = []
-        for doc_id, text, start, end in zip(ids, texts["text"], starts, ends):
+        for doc_id, text, found in zip(texts["doc_id"], texts["text"], _of_docs(texts["doc_id"], packs["pack"], "<u8")):
             words = text.encode().split()
             kept = words
-            if start < end:
-                repeated = np.isin(window_hashes(word_hashes(words), window), hashes[start:end])
+            if len(found):
+                repeated = np.isin(window_hashes(word_hashes(text), window), found)
                 change = np.zeros(len(words) + 1, np.int64)
                 change[:len(repeated)] += repeated
                 change[window:window + len(repeated)] -= repeated
@@ -146,17 +220,19 @@ def remove_repeated_passages(
             rows.append((doc_id, len(words), len(words) - len(kept), b" ".join(kept).decode()))
         return pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "kept_text"])
 
-    repeated = (
-        texts.mapInPandas(windows, "part long, is_window boolean, pack binary")
-        .groupBy("part", "is_window").applyInPandas(repeats, "part long, pack binary")
-    )
     @F.pandas_udf("long")
     def part_of(ids: pd.Series) -> pd.Series:
         return pd.Series(_doc_part(ids.to_numpy("<i8"), parts).astype("int64"))
 
-    cleaned = (
-        texts.withColumn("part", part_of("doc_id")).groupBy("part")
-        .cogroup(repeated.groupBy("part"))
-        .applyInPandas(cut, "doc_id long, n_words long, n_removed long, kept_text string")
+    placed = texts.withColumn("part", part_of("doc_id")).groupBy("part")
+    anchored = (
+        texts.mapInPandas(anchors, "part long, found boolean, indexed boolean, pack binary")
+        .groupBy("part", "found").applyInPandas(hits, "part long, pack binary")
+    )
+    repeated = (
+        placed.cogroup(anchored.groupBy("part")).applyInPandas(passages, "part long, found boolean, pack binary")
+        .groupBy("part", "found").applyInPandas(repeats, "part long, pack binary")
     )
+    cleaned = placed.cogroup(repeated.groupBy("part")).applyInPandas(
+        cut, "doc_id long, n_words long, n_removed long, kept_text string")
     return cleaned.withColumn("doc_id", F.when(F.col("doc_id") != -(1 << 62), F.col("doc_id")))
