@@ -12,9 +12,9 @@ Each hit is extended to passages, not against the documents that hold its block,
 frequent block costs no more than its own occurrences.
 
 Rows of one block or passage each would be several times the size of the corpus.  They
-travel in packs: one row holds those of a whole batch of documents that fall into one
-range of hashes.  A batch sends each different one once, for its first document, so a
-passage that very many documents share stays small.
+travel in packs: one row holds those of a slice of the corpus that fall into one range
+of hashes.  A slice sends each different one once, for its first document, so a passage
+that very many documents share stays small.
 """
 
 from __future__ import annotations
@@ -100,6 +100,13 @@ def _doc_part(docs: np.ndarray, parts: int) -> np.ndarray:
     return ((docs.astype("<u8") * _STEP) >> np.uint64(33)) % np.uint64(parts)
 
 
+def _slices(batches: Iterator[pd.DataFrame], chars: int = 4 << 20) -> Iterator[pd.DataFrame]:
+    """The batches cut into slices of about so many characters, as rows alone do not bound a task's memory."""
+    for batch in batches:
+        for _, texts in batch.groupby(batch["text"].str.len().cumsum() // chars):
+            yield texts
+
+
 def _of_docs(doc_ids: pd.Series, packs: Iterable[bytes], hash_type: str) -> Iterator[np.ndarray]:
     """The hashes that the packs hold for each document."""
     hashes, owners = _by_doc(*unpack_entries(packs, hash_type))
@@ -134,8 +141,8 @@ def remove_repeated_passages(
     block = (window + 1) // 2
 
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """A batch's different blocks and probes, dealt by hash, and as hits those that several documents share."""
-        for batch in batches:
+        """A slice's different blocks and probes, dealt by hash, and as hits those that several documents share."""
+        for batch in _slices(batches):
             batch = batch.sort_values("doc_id")
             runs = [window_hashes(words, block) if len(words) >= window else words[:0] for words in map(word_hashes, batch["text"])]
             hashes = np.concatenate([np.empty(0, "<u8"), *runs])
@@ -148,17 +155,15 @@ def remove_repeated_passages(
             indexed[firsts] = np.logical_or.reduceat(aligned[order], starts) if len(starts) else False
             probing[firsts] = ~indexed[firsts]
             # The upper half of a hash decides where it goes, the lower half is compared there.
-            lower = hashes.astype("<u4")
             rows = [
                 (part, chosen is shared, chosen is indexed, pack)
-                for chosen, place in ((indexed, _hash_part(hashes, parts)), (probing, _hash_part(hashes, parts)),
-                                      (shared, _doc_part(owners, parts)))
-                for part, pack in _dealt(place[chosen], lower[chosen], owners[chosen])
+                for chosen, place, by in ((indexed, _hash_part, hashes), (probing, _hash_part, hashes), (shared, _doc_part, owners))
+                for part, pack in _dealt(place(by[chosen], parts), hashes[chosen].astype("<u4"), owners[chosen])
             ]
             yield pd.DataFrame(rows, columns=["part", "found", "indexed", "pack"])
 
     def hits(key: tuple, packs: pd.DataFrame) -> pd.DataFrame:
-        """Blocks that another batch probes and the probes that meet them, dealt by document."""
+        """Blocks that another slice probes and the probes that meet them, dealt by document."""
         if key[1]:
             return pd.DataFrame({"part": key[0], "pack": packs["pack"]})
         packs = packs.sort_values("indexed")
