@@ -13,6 +13,7 @@ key group.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -156,11 +157,7 @@ def topic_candidates(decoded: DataFrame) -> DataFrame:
 
 def latest_candidates(candidates: DataFrame) -> DataFrame:
     """One current record per transactionId from :func:`upsert_candidates` rows, with when it became known."""
-    payload = [c for c in UPSERT_COLUMNS if c != "transactionId"]
-    agg = candidates.groupBy("transactionId").agg(
-        F.max_by(F.struct(*payload, F.col("_rank.t").alias("known_at")), F.col("_rank")).alias("_w")
-    )
-    return agg.select("transactionId", "_w.*").select(*UPSERT_COLUMNS, "known_at")
+    return upsert(candidates.withColumn("known_at", F.col("_rank.t")), [*UPSERT_COLUMNS, "known_at"])
 
 
 def precedence(of: str = "") -> Column:
@@ -169,18 +166,20 @@ def precedence(of: str = "") -> Column:
     return F.struct(origin, f"{of}known_at", f"{of}src_partition", f"{of}src_offset")
 
 
-def upsert(candidates: DataFrame) -> DataFrame:
-    """One current record per transactionId from :func:`upsert_candidates` rows."""
-    return latest_candidates(candidates).select(*UPSERT_COLUMNS)
+def upsert(candidates: DataFrame, columns: Sequence[str] = UPSERT_COLUMNS) -> DataFrame:
+    """One current record per transactionId from :func:`upsert_candidates` rows; only ``columns`` are shuffled."""
+    payload = [c for c in columns if c != "transactionId"]
+    agg = candidates.groupBy("transactionId").agg(F.max_by(F.struct(*payload), F.col("_rank")).alias("_w"))
+    return agg.select("transactionId", "_w.*").select(*columns)
 
 
-def history_upsert(history: DataFrame, decoded: DataFrame) -> DataFrame:
-    """Merge decoded messages into the history: one current record per transactionId.
+def history_upsert(history: DataFrame, decoded: DataFrame, columns: Sequence[str] = UPSERT_COLUMNS) -> DataFrame:
+    """Merge decoded messages into the history: one current record per transactionId, or some ``columns`` of it.
 
     Archive copies need no removal here: they carry equal precedence and equal
     values, so whichever wins gives the same record.
     """
-    return upsert(upsert_candidates(history, decoded))
+    return upsert(upsert_candidates(history, decoded), columns)
 
 
 def transactions_as_of(history: DataFrame, decoded: DataFrame, as_of: datetime | str) -> DataFrame:

@@ -26,6 +26,19 @@ from tallyflow.session import shared_folder
 
 TRAIN_CUTOFF = "2026-03-15 00:00:00+00:00"
 
+#: What labels and features of the fraud model are made of.
+FRAUD_INPUTS = [
+    "transactionId",
+    "customerId",
+    "transactionDate",
+    "currency",
+    "totalAmount",
+    "productPrice",
+    "productQuantity",
+    "productCategory",
+    "paymentMethod",
+]
+
 NUMERIC_FEATURES = [
     "totalAmount",
     "log_amount",
@@ -74,14 +87,14 @@ def fraud_features(current: DataFrame) -> DataFrame:
     """Features from each transaction's own fields and the same customer's earlier purchases.
 
     Earlier purchases come from the block-wise running totals, so a customer
-    with a huge history does not land in one task.
+    with a huge history does not land in one task.  Purchases without customer
+    or date have no earlier ones.
     """
-    running = running_customer_spend(current).select(
-        "transactionId",
-        (F.col("purchase_no") - 1).alias("prior_purchases"),
-        "cumulative_spend",
-    )
-    rows = current.join(running, "transactionId", "left")
+    key = ("customerId", "currency", "transactionId", "transactionDate")
+    running = running_customer_spend(current, keep=[c for c in current.columns if c not in key])
+    running = running.withColumn("prior_purchases", F.col("purchase_no") - 1).drop("purchase_no")
+    apart = current.where(F.col("customerId").isNull() | F.col("transactionDate").isNull())
+    rows = running.unionByName(apart, allowMissingColumns=True)
     prior_n = F.coalesce(F.col("prior_purchases"), F.lit(0)).cast("double")
     prior_spend = F.coalesce(F.col("cumulative_spend") - F.col("totalAmount"), F.lit(0.0))
     prior_avg = F.when(prior_n > 0, prior_spend / prior_n).otherwise(F.lit(0.0))
@@ -124,13 +137,19 @@ def fraud_pipeline(seed: int = 11) -> Pipeline:
     return Pipeline(stages=[*indexers, encoder, assembler, forest])
 
 
-def train_fraud_model(current: DataFrame, disputes: DataFrame, cutoff: datetime | str = TRAIN_CUTOFF) -> PipelineModel:
-    """Fit the fraud model on labelled purchases dated before ``cutoff``.
+def model_rows(features: DataFrame) -> DataFrame:
+    """The columns of :func:`fraud_features` that training and scoring read."""
+    return features.select(
+        "transactionId", "transactionDate", "label", *NUMERIC_FEATURES, "payment_key", "category_key", "currency_key")
+
+
+def train_fraud_model(features: DataFrame, cutoff: datetime | str = TRAIN_CUTOFF) -> PipelineModel:
+    """Fit the fraud model on purchases with features and a label, dated before ``cutoff``.
 
-    Positives are rare, so each class gets half the total weight.
+    ``features`` is read once for each pass of the training.  Positives are rare,
+    so each class gets half the total weight.
     """
-    labelled = fraud_features(fraud_labels(current, disputes))
-    train = labelled.where(
+    train = features.where(
         F.col("label").isNotNull() & (F.col("transactionDate") < F.lit(cutoff).cast("timestamp"))
     )
     rate = train.agg(F.avg("label")).scalar()
@@ -146,12 +165,10 @@ def score_fraud(model: PipelineModel, features: DataFrame) -> DataFrame:
     return scored.withColumn("fraud_score", vector_to_array(F.col("probability"))[1])
 
 
-def fraud_scores(
-    current: DataFrame, disputes: DataFrame, model: PipelineModel, cutoff: datetime | str = TRAIN_CUTOFF
-) -> DataFrame:
+def fraud_scores(features: DataFrame, model: PipelineModel, cutoff: datetime | str = TRAIN_CUTOFF) -> DataFrame:
     """Scores of every purchase dated at or after ``cutoff``."""
-    feats = fraud_features(current).where(F.col("transactionDate") >= F.lit(cutoff).cast("timestamp"))
-    return score_fraud(model, feats).select("transactionId", "fraud_score")
+    later = features.where(F.col("transactionDate") >= F.lit(cutoff).cast("timestamp"))
+    return score_fraud(model, later).select("transactionId", "fraud_score")
 
 
 def fraud_auc(current: DataFrame, disputes: DataFrame, scores: DataFrame) -> float:

@@ -12,6 +12,8 @@ contributes only as many rows as it has active hours.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,17 +24,21 @@ def _block(ts_col: str, block_micros: int) -> F.Column:
     return F.floor(F.unix_micros(ts_col) / F.lit(block_micros)).alias("_block")
 
 
-def running_customer_spend(current: DataFrame, block_micros: int = HOUR_MICROS) -> DataFrame:
+def running_customer_spend(
+    current: DataFrame, block_micros: int = HOUR_MICROS, keep: Sequence[str] = ()
+) -> DataFrame:
     """Purchase number and cumulative spend within (customerId, currency).
 
     Rows are ordered by transactionDate, then transactionId; purchase_no
     starts at 1 and cumulative_spend includes the row itself.  The rows are
     shuffled once, by (customer, currency, block); block totals come from the
     already partitioned rows, and only the small block table moves again.
+    The columns ``keep`` travel with the rows, so nothing need be joined back to them.
     """
     key = ["customerId", "currency"]
     rows = current.where(F.col("customerId").isNotNull() & F.col("transactionDate").isNotNull()).select(
-        *key, "transactionId", "transactionDate", "totalAmount", _block("transactionDate", block_micros)
+        *key, "transactionId", "transactionDate", F.col("totalAmount").alias("_amount"),
+        _block("transactionDate", block_micros), *keep,
     )
     block = Window.partitionBy(*key, "_block")
     ordered = block.orderBy("transactionDate", "transactionId")
@@ -42,7 +48,8 @@ def running_customer_spend(current: DataFrame, block_micros: int = HOUR_MICROS)
         "transactionId",
         "transactionDate",
         F.row_number().over(ordered).alias("_rn"),
-        F.sum("totalAmount").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_run"),
+        F.sum("_amount").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_run"),
+        *keep,
     )
     per_block = local.groupBy(*key, "_block").agg(F.max("_rn").alias("_n"), F.max_by("_run", "_rn").alias("_s"))
     before = Window.partitionBy(*key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
@@ -60,6 +67,7 @@ def running_customer_spend(current: DataFrame, block_micros: int = HOUR_MICROS)
         "transactionDate",
         (F.col("_prior_n") + F.col("_rn")).cast("long").alias("purchase_no"),
         (F.col("_prior_s") + F.col("_run")).alias("cumulative_spend"),
+        *keep,
     )
 
 

@@ -24,9 +24,21 @@ ALERTS = ("partition INT, offset BIGINT, transactionId STRING, customerId STRING
           "transactionDate TIMESTAMP, fraud_score DOUBLE")
 
 
-def train_and_save_fraud_model(spark: SparkSession, folder: str, model_path: str) -> PipelineModel:
-    """Train on labelled purchases before the cutoff and save the model for the scoring stream."""
-    model = models.train_fraud_model(inputs.materialised(inputs.current(spark, folder)), inputs.disputes(spark, folder))
+def fraud_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every current purchase with its label and features, made once for all passes of training and for scoring."""
+    current = inputs.current(spark, folder, models.FRAUD_INPUTS)
+    labelled = inputs.materialised(models.fraud_labels(current, inputs.disputes(spark, folder)))
+    return inputs.materialised(models.model_rows(models.fraud_features(labelled)))
+
+
+def train_and_save_fraud_model(
+    spark: SparkSession, folder: str, model_path: str, rows: DataFrame | None = None
+) -> PipelineModel:
+    """Train on labelled purchases before the cutoff and save the model for the scoring stream.
+
+    ``rows`` are those of :func:`fraud_rows`, if they exist already.
+    """
+    model = models.train_fraud_model(fraud_rows(spark, folder) if rows is None else rows)
     model.write().overwrite().save(model_path)
     return model
 
@@ -34,9 +46,8 @@ def train_and_save_fraud_model(spark: SparkSession, folder: str, model_path: str
 def fraud_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Fraud probability of every purchase dated on or after the training cutoff."""
     run = new_run(spark, "fraud_model")
-    model = train_and_save_fraud_model(spark, folder, run.sub("model"))
-    current = inputs.materialised(inputs.current(spark, folder))
-    return models.fraud_scores(current, inputs.disputes(spark, folder), model)
+    rows = fraud_rows(spark, folder)
+    return models.fraud_scores(rows, train_and_save_fraud_model(spark, folder, run.sub("model"), rows))
 
 
 def fraud_score_stream(

@@ -61,3 +61,14 @@ def test_spend_is_comparable_across_currencies(spark):
     current = spark.createDataFrame(rows, "customerId string, currency double, totalAmount double").selectExpr(
         "*", "'card' AS paymentMethod", "1 AS productQuantity")
     assert {row.customerId: row.spend for row in customer_profiles(current).collect()} == {"a": 2.0, "b": 2.0, "c": 2.0}
+
+
+def test_fraud_features_are_made_without_joining_purchases_to_themselves(spark, small):
+    nobody = F.expr("if(productQuantity = 1, NULL, customerId)")
+    current = inputs.materialised(inputs.current(spark, small, models.FRAUD_INPUTS).withColumn("customerId", nobody))
+    features = models.fraud_features(current)
+    assert "transactionId" not in "".join(
+        line for line in features._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line)
+    assert features.count() == current.count()
+    apart = features.where("customerId IS NULL OR transactionDate IS NULL")
+    assert apart.count() > 0 and apart.where("prior_purchases != 0 OR prior_avg_amount != 0").count() == 0
