@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -19,14 +20,19 @@ def daily_baskets(current: DataFrame) -> DataFrame:
     return current.select("customerId", utc_date(F.col("transactionDate")).alias("tx_date"), "productId").dropna().distinct()
 
 
-def basket_pairs(baskets: DataFrame, tile: int = 500) -> DataFrame:
+def basket_pairs(baskets: DataFrame, tile: int = 500, pairs_per_task: int = 4_000_000) -> DataFrame:
     """``product_a, product_b``: every two products of a basket, once for each basket.
 
     A basket of more than ``tile`` products is cut into groups of about that many.  Each two
     groups meet on their own, so the pairs of one huge basket are made by many tasks.
+    A task makes about ``pairs_per_task`` pairs: baskets are small and their pairs many, so
+    the size of the baskets alone would give too few tasks, and each has to count its pairs.
     """
     basket = ["customerId", "tx_date"]
-    large = baskets.groupBy(*basket).count().where(F.col("count") > tile).select(
+    sizes = baskets.groupBy(*basket).count()
+    pairs = sizes.agg(F.sum(F.col("count") * (F.col("count") - 1) / 2)).first()[0] or 0
+    tasks = max(baskets.sparkSession.sparkContext.defaultParallelism, math.ceil(pairs / pairs_per_task))
+    large = sizes.where(F.col("count") > tile).select(
         *basket, F.ceil(F.col("count") / tile).alias("groups"))
     groups = F.coalesce("groups", F.lit(1))
     dealt = baskets.join(large, basket, "left").select(
@@ -34,7 +40,9 @@ def basket_pairs(baskets: DataFrame, tile: int = 500) -> DataFrame:
         F.explode(F.sequence(F.lit(0), groups - 1)).alias("other"))
     left = dealt.select(*basket, F.col("productId").alias("product_a"), F.col("own").alias("a"), F.col("other").alias("b"))
     right = dealt.select(*basket, F.col("productId").alias("product_b"), F.col("other").alias("a"), F.col("own").alias("b"))
-    return left.join(right, [*basket, "a", "b"]).where("product_a < product_b").select("product_a", "product_b")
+    place = [*basket, "a", "b"]
+    met = left.repartition(tasks, *place).join(right.repartition(tasks, *place), place)
+    return met.where("product_a < product_b").select("product_a", "product_b")
 
 
 def bought_together(baskets: DataFrame, one_in: int = 20_000) -> DataFrame:

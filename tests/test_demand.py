@@ -65,3 +65,11 @@ def test_pairs_of_a_huge_basket_are_made_by_many_tasks(spark):
     expected = sorted([(f"p{a:03d}", f"p{b:03d}") for b in range(60) for a in range(b)] + [("p000", "p001")])
     assert sorted(map(tuple, basket_pairs(baskets, tile=7).collect())) == expected
     assert sorted(map(tuple, basket_pairs(baskets).collect())) == expected
+
+
+def test_many_pairs_are_made_by_many_tasks(spark):
+    rows = [(f"c{i}", date(2026, 3, 1), f"p{j:02d}") for i in range(60) for j in range(20)]
+    baskets = spark.createDataFrame(rows, "customerId string, tx_date date, productId string")
+    pairs = basket_pairs(baskets, pairs_per_task=300)
+    assert pairs.rdd.getNumPartitions() == 60 * 190 // 300
+    assert {tuple(row) for row in pairs.groupBy("product_a", "product_b").count().select("count").collect()} == {(60,)}
