@@ -8,8 +8,11 @@ id list passes through the driver.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
@@ -239,6 +242,53 @@ def _numbered(ids: DataFrame, name: str, number: str) -> DataFrame:
     return numbered.checkpoint(eager=True)
 
 
+def _blocks(factors: DataFrame, name: str, size: int) -> DataFrame:
+    """Rows of up to ``size`` ids with their factors, one after another in a flat array."""
+    rows = factors.groupBy(F.floor(F.col("id") / size)).agg(F.collect_list(F.struct("id", "features")).alias("r"))
+    return rows.select(F.col("r.id").alias(name), F.flatten("r.features").alias(f"{name}_factors"))
+
+
+def top_columns(values: np.ndarray, k: int, width: int = 64) -> np.ndarray:
+    """For each row the columns of its ``k`` greatest values, in no order.
+
+    These lie in the ``k`` groups of ``width`` columns with the greatest maxima, so only those are searched.
+    """
+    rows, n = values.shape
+    groups = n // width
+    if groups <= k:
+        return np.argpartition(values, n - k, axis=1)[:, n - k:]
+    even = values[:, :groups * width].reshape(rows, width, groups)
+    chosen = np.argpartition(even.max(axis=1), groups - k, axis=1)[:, groups - k:]
+    columns = (chosen[:, :, None] + np.arange(width) * groups).reshape(rows, -1)
+    rest = np.broadcast_to(np.arange(groups * width, n), (rows, n - groups * width))
+    columns = np.hstack([columns, rest])
+    top = np.argpartition(np.take_along_axis(values, columns, 1), columns.shape[1] - k, axis=1)[:, -k:]
+    return np.take_along_axis(columns, top, 1)
+
+
+def best_items(users: DataFrame, items: DataFrame, k: int, user_block: int = 512, item_block: int = 16_384) -> DataFrame:
+    """``user, pos, item, rating``: the ``k`` items with the greatest inner product for every user, from position 0.
+
+    Both tables have ``id`` and ``features``.  Every block of users meets every block
+    of items as one matrix product, of which the best ``k`` for each user go on.
+    """
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for user, left, item, right in batch[["user", "user_factors", "item", "item_factors"]].itertuples(index=False):
+                ratings = left.reshape(len(user), -1) @ right.reshape(len(item), -1).T
+                n = min(k, len(item))
+                top = top_columns(ratings, n)
+                yield pd.DataFrame({
+                    "user": np.repeat(user, n), "item": item[top].ravel(), "rating": np.take_along_axis(ratings, top, 1).ravel()})
+
+    # The blocks are few and small, but each is much work.
+    dealt = _blocks(users, "user", user_block).repartition(4 * users.sparkSession.sparkContext.defaultParallelism)
+    scored = dealt.crossJoin(_blocks(items, "item", item_block)).mapInPandas(score, "user int, item int, rating float")
+    best = F.slice(F.sort_array(F.collect_list(F.struct("rating", "item")), asc=False), 1, k)
+    return scored.groupBy("user").agg(best.alias("best")).select("user", F.posexplode("best").alias("pos", "b")).select(
+        "user", "pos", "b.item", "b.rating")
+
+
 def product_recommendations(current: DataFrame, k: int = 10, rank: int = 16, seed: int = 5) -> DataFrame:
     """Top ``k`` products per customer from implicit feedback (purchase counts) with ALS.
 
@@ -255,14 +305,14 @@ def product_recommendations(current: DataFrame, k: int = 10, rank: int = 16, see
         regParam=0.05, alpha=10.0, coldStartStrategy="drop", seed=seed,
     )
     model = als.fit(ratings)
-    recs = model.recommendForAllUsers(k).select("user", F.posexplode("recommendations").alias("pos", "rec"))
     return (
-        recs.join(users, "user")
-        .join(items, F.col("rec.item") == items["item"])
+        best_items(model.userFactors, model.itemFactors, k)
+        .join(users, "user")
+        .join(items, "item")
         .select(
             "customerId",
             (F.col("pos") + 1).cast("int").alias("rank"),
             "productId",
-            F.col("rec.rating").cast("double").alias("score"),
+            F.col("rating").cast("double").alias("score"),
         )
     )

@@ -97,4 +97,5 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Ten products per customer from implicit purchase feedback (ALS)."""
-    return models.product_recommendations(inputs.materialised(inputs.current(spark, folder)))
+    bought = inputs.current(spark, folder, ("customerId", "productId"))
+    return models.product_recommendations(inputs.materialised(bought))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tallyflow.operators import models
@@ -72,3 +73,14 @@ def test_fraud_features_are_made_without_joining_purchases_to_themselves(spark,
     assert features.count() == current.count()
     apart = features.where("customerId IS NULL OR transactionDate IS NULL")
     assert apart.count() > 0 and apart.where("prior_purchases != 0 OR prior_avg_amount != 0").count() == 0
+
+
+def test_best_items_are_those_of_the_whole_product(spark):
+    rng = np.random.default_rng(1)
+    factors = [rng.normal(size=(n, 4)).astype("float32") for n in (30, 1000)]
+    users, items = (spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(side)], "id int, features array<float>")
+                    for side in factors)
+    expected = np.argsort(-(factors[0] @ factors[1].T), axis=1)[:, :10]
+    for blocks in ((7, 90), (512, 16_384)):
+        rows = models.best_items(users, items, 10, *blocks).orderBy("user", "pos").collect()
+        assert [row.item for row in rows] == expected.ravel().tolist() and [row.pos for row in rows[:10]] == list(range(10))
