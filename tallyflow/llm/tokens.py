@@ -14,8 +14,20 @@ END_ID = 2
 #: A single blank between two visible characters always starts a new pre-token in byte-level BPE.
 _SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 _SPACE_RUN = re.compile(r"\s\s")
-#: A word and the marks after it are separate pre-tokens as well.
-_WORD_AND_MARKS = re.compile(r"( ?[^\W\d_]+)([.,;:!?]+)")
+#: A word, the marks after it, a single line break and the next line's first word are separate pre-tokens as well.
+_WORD_AND_MARKS = re.compile(r"( ?[^\W\d_]+)([.,;:!?&%$#*]+)(?:(\n)([^\W\d_]+)([.,;:!?]+)?)?")
+#: Latin letters, digits or common marks alone are one pre-token, which the model codes without further splitting.
+_ONE_PRE_TOKEN = re.compile(r" ?(?:[A-Za-zÀ-ÖØ-öø-ʯ]+|[0-9]+|[.,;:!?&%$#*]+)")
+
+
+def _byte_letters() -> dict[int, str]:
+    """The letter by which byte-level vocabularies write each byte: itself if visible, else the next from U+0100 on."""
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [byte for byte in range(256) if byte not in visible]
+    return {byte: chr(0x100 + i) for i, byte in enumerate(others)}
+
+
+_BYTE_LETTERS = _byte_letters()
 
 
 def default_tokenizer() -> str:
@@ -35,6 +47,10 @@ class Encoder:
     def __init__(self, path: str, remember: int = 1_200_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        # A word or mark that the file adds as a token of its own is found by the tokenizer only.
+        added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        self.direct = not any(_ONE_PRE_TOKEN.fullmatch(token) for token in added)
         self.remember = remember
         self.known: dict[str, bytes] = {}
 
@@ -52,13 +68,20 @@ class Encoder:
 
     def _learn(self, pieces: set[str]) -> None:
         known = self.known
-        joined = {piece: m.groups() for piece in pieces if (m := _WORD_AND_MARKS.fullmatch(piece))}
+        joined = {piece: [*filter(None, m.groups())] for piece in pieces if (m := _WORD_AND_MARKS.fullmatch(piece))}
         single = list({*pieces.difference(joined), *(part for parts in joined.values() for part in parts)}.difference(known))
-        for piece, coded in zip(single, self.tokenizer.encode_batch_fast(single, add_special_tokens=False)):
+        mixed = []
+        for piece in single:
+            if self.direct and _ONE_PRE_TOKEN.fullmatch(piece):
+                ids = [token.id for token in self.model.tokenize(piece.encode().decode("latin-1").translate(_BYTE_LETTERS))]
+                known[piece] = struct.pack(f"<{len(ids)}I", *ids)
+            else:
+                mixed.append(piece)
+        for piece, coded in zip(mixed, self.tokenizer.encode_batch_fast(mixed, add_special_tokens=False) if mixed else ()):
             ids = coded.ids
             known[piece] = struct.pack(f"<{len(ids)}I", *ids)
-        for piece, (word, marks) in joined.items():
-            known[piece] = known[word] + known[marks]
+        for piece, parts in joined.items():
+            known[piece] = b"".join([known[part] for part in parts])
 
 
 @lru_cache(maxsize=1)

@@ -29,6 +29,19 @@ def test_pieces_have_the_ids_of_the_whole_text(text):
     assert Encoder(default_tokenizer(), remember=3).encode(text).tolist() == plain_ids(text)
 
 
+@settings(max_examples=60, deadline=None)
+@given(st.text(alphabet="aZÀÖ×Øö÷ʯʰªµ²½ßя'09 .,!&\n", max_size=30))
+def test_words_have_the_ids_of_the_whole_text(text):
+    assert Encoder(default_tokenizer()).encode(text).tolist() == plain_ids(text)
+
+
+def test_plain_words_need_no_splitting_by_the_tokenizer():
+    text = "Ein schöner Tag, 12 Uhr! Déjà vu..."
+    encoder = Encoder(default_tokenizer())
+    encoder.tokenizer = None
+    assert encoder.encode(text).tolist() == plain_ids(text)
+
+
 @settings(max_examples=50, deadline=None)
 @given(st.lists(st.integers(0, range_coder.MAX_ID - 1) | st.integers(0, 3), max_size=300), st.integers(1, 40))
 def test_range_coder_round_trip(ids, times):
