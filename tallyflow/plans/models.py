@@ -10,14 +10,7 @@ from tallyflow.operators import models
 from tallyflow.operators.current import history_candidates
 from tallyflow.plans import inputs
 from tallyflow.plans.streams import replay
-from tallyflow.streaming.follow import (
-    changed_records,
-    current_table,
-    groups_of,
-    merge_current,
-    merge_purchases,
-    reaching,
-)
+from tallyflow.streaming.follow import current_table, merge_with_news, purchase_candidates
 from tallyflow.streaming.sinks import RunFolders, new_run
 
 ALERTS = ("partition INT, offset BIGINT, transactionId STRING, customerId STRING, totalAmount DOUBLE, "
@@ -68,17 +61,16 @@ def fraud_score_stream(
         model_path = run.sub("model")
         train_and_save_fraud_model(spark, folder, model_path)
     model = PipelineModel.load(model_path)
-    current = current_table(spark, run.sub("current"))
+    current = current_table(spark, run.sub("current"), fields=models.FRAUD_INPUTS)
     if not current.exists(spark):
-        merge_current(current, history_candidates(inputs.history(spark, folder)), 0)
+        merge_with_news(current, history_candidates(inputs.history(spark, folder)), 0)
 
     def write(messages: DataFrame, batch_id: int) -> None:
         session = messages.sparkSession
-        fresh = changed_records(merge_purchases(current, messages, batch_id + 1), sides=("after",))
+        purchases = merge_with_news(current, purchase_candidates(messages), batch_id + 1).select(
+            *models.FRAUD_INPUTS, "src_partition", "src_offset", "news")
         alerted = session.read.schema(f"{ALERTS}, batch INT").parquet(run.output).where(F.col("batch") < batch_id)
-        known = reaching(current.read(session, batch_id + 2), groups_of(fresh, ("customerId",)), ("customerId",))
-        anonymous = fresh.where("customerId IS NULL")
-        rows = models.fraud_features(known.unionByName(anonymous)).join(fresh.select("transactionId"), "transactionId", "left_semi")
+        rows = models.fraud_features(_of_customers_with_news(purchases)).where("news")
         scored = models.score_fraud(model, rows).where(F.col("fraud_score") >= threshold).join(alerted, "transactionId", "left_anti")
         scored.select(
             F.col("src_partition").alias("partition"), F.col("src_offset").alias("offset"), "transactionId", "customerId",
@@ -90,6 +82,18 @@ def fraud_score_stream(
     return spark.read.schema(ALERTS).parquet(run.output).drop("batch")
 
 
+def _of_customers_with_news(purchases: DataFrame, few: int = 100_000) -> DataFrame:
+    """Purchases of customers who have any news, and news without a customer.
+
+    If these customers are many, all purchases stay: finding theirs would cost a shuffle of the table.
+    """
+    customers = purchases.where("news AND customerId IS NOT NULL").select(F.col("customerId").alias("_customer")).distinct()
+    if customers.limit(few + 1).count() > few:
+        return purchases
+    found = purchases.join(F.broadcast(customers), F.col("customerId") == F.col("_customer"), "left")
+    return found.where("news OR _customer IS NOT NULL").drop("_customer")
+
+
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Customer spending segments by k-means over frequency, spend, basket size and payment mix."""
     return models.customer_segments(inputs.materialised(inputs.current(spark, folder)))

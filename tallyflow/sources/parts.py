@@ -70,13 +70,35 @@ class PartTable:
             return
         kept = self.read(spark, version, touched).join(keys, self.key, "left_anti")
         new = kept.select(*self.schema.names).unionByName(rows).withColumn("part", self.part())
-        folder = f"{self.path}/rows/version={version}"
-        new.hint("rebalance", "part").write.partitionBy("part").mode("overwrite").parquet(folder)
+        self.write(new.hint("rebalance", "part"), version, touched)
+
+    def write(self, rows: DataFrame, version: int, touched: Iterable[int] | None = None) -> None:
+        """Make ``rows``, which have their ``part``, all the rows of the ``touched`` parts, by default of those they lie in.
+
+        Columns that the table does not have are kept beside the others, for :meth:`written`.
+        """
+        spark = rows.sparkSession
+        folder = self._folder(version)
+        rows.write.partitionBy("part").mode("overwrite").parquet(folder)
         # A part without rows has no folder.
         written = spark.read.schema(StructType([*self.schema.fields]).add("part", "integer")).parquet(folder).groupBy("part").count()
         counts = {row["part"]: row["count"] for row in written.collect()}
-        current = spark.createDataFrame([(part, version, counts.get(part, 0), self.parts) for part in touched], CURRENT)
-        current.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/current/{version}")
+        touched = counts if touched is None else touched
+        if touched:
+            current = spark.createDataFrame([(part, version, counts.get(part, 0), self.parts) for part in touched], CURRENT)
+            current.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/current/{version}")
+
+    def written(self, spark: SparkSession, version: int, schema: StructType) -> DataFrame:
+        """The rows that a version wrote, with other columns than the table's if they were kept."""
+        return spark.read.schema(schema).parquet(self._folder(version)).select(*schema.names)
+
+    def not_written(self, spark: SparkSession, version: int) -> DataFrame:
+        """The rows that were current at a version in parts that it did not write."""
+        current = self._current(spark, version + 1)
+        return self.read(spark, version + 1, [part for part, (latest, _) in current.items() if latest != version])
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/rows/version={version}"
 
     def exists(self, spark: SparkSession, before: int | None = None) -> bool:
         """Whether the table has any rows, or had before a version."""

@@ -10,7 +10,7 @@ and the tables always equal a batch run over all messages so far.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,9 +24,16 @@ from tallyflow.sources.parts import PartTable
 from tallyflow.streaming.replay import WriteBatch
 
 
-def current_table(spark: SparkSession, path: str, parts: int | None = None) -> PartTable:
-    """A stored table with the current record of every transaction."""
-    return PartTable.open(spark, path, CURRENT_SCHEMA, "transactionId", parts)
+def current_table(
+    spark: SparkSession, path: str, parts: int | None = None, fields: Sequence[str] = TRANSACTION_FIELDS
+) -> PartTable:
+    """A stored table with the current record of every transaction, or some ``fields`` of it.
+
+    The fields left out are kept as one hash, ``others``, which tells when they were corrected.
+    """
+    left_out = {*TRANSACTION_FIELDS}.difference(fields)
+    schema = StructType([field for field in CURRENT_SCHEMA if field.name not in left_out])
+    return PartTable.open(spark, path, schema.add("others", "long") if left_out else schema, "transactionId", parts)
 
 
 def merge_current(table: PartTable, candidates: DataFrame, version: int) -> DataFrame:
@@ -55,6 +62,45 @@ def merge_current(table: PartTable, candidates: DataFrame, version: int) -> Data
     return changes
 
 
+def merge_with_news(table: PartTable, candidates: DataFrame, version: int) -> DataFrame:
+    """Merge records into a current table; returns all current records, of which ``news`` marks those added or corrected.
+
+    This suits jobs that go on with the whole table: stored and new records meet in one shuffle, by
+    part, and are written from there, marked.  :func:`merge_current` moves records more often, but
+    writes only parts in which something changed.
+    """
+    spark = candidates.sparkSession
+    names = table.schema.names
+    # A hash skips nulls, so it takes in where they are.
+    others = F.xxhash64(*(part for name in TRANSACTION_FIELDS if name not in names for part in (F.col(name), F.isnull(name))))
+    known = candidates.withColumn("known_at", F.col("_rank.t"))
+    new = (known.withColumn("others", others) if "others" in names else known).select(*names)
+    if stored := table.exists(spark, version):
+        new.persist()
+    try:
+        touched = table.touched(new) if stored else None
+        old = table.read(spark, version, touched) if stored else spark.createDataFrame([], table.schema)
+        table.write(merged_records(table, old, new), version, touched)
+    finally:
+        new.unpersist()
+    written = table.written(spark, version, StructType([*table.schema.fields]).add("news", "boolean"))
+    return written.unionByName(table.not_written(spark, version).withColumn("news", F.lit(False)))
+
+
+def merged_records(table: PartTable, old: DataFrame, new: DataFrame) -> DataFrame:
+    """The record that takes precedence for every transaction, and whether it differs from the old one."""
+    both = old.withColumn("stored", F.lit(True)).unionByName(new.withColumn("stored", F.lit(False)))
+    # A stored record wins over an equal one.
+    order = F.struct(precedence(), "stored")
+    fields = [name for name in table.schema.names if name != "transactionId"]
+    content = F.struct(*(name for name in fields if name in (*TRANSACTION_FIELDS, "others")))
+    merged = both.withColumn("part", table.part()).repartition("part").groupBy("part", "transactionId").agg(
+        F.max_by(F.struct(*fields, content.alias("content")), order).alias("record"),
+        F.max_by(content, F.when(F.col("stored"), order)).alias("before"))
+    return merged.select("part", "transactionId", *(f"record.{name}" for name in fields),
+                         (~F.col("before").eqNullSafe(F.col("record.content"))).alias("news"))
+
+
 @dataclass(frozen=True)
 class Followed:
     """A table over current purchases that is kept up to date group by group.
@@ -104,10 +150,14 @@ def changed_records(changes: DataFrame, sides: tuple[str, ...] = ("before", "aft
     return changes.where(F.col("before").isNull() | ~before.eqNullSafe(after)).select(F.inline(F.array(*sides)))
 
 
+def purchase_candidates(messages: DataFrame) -> DataFrame:
+    """Purchase messages as records to merge."""
+    return topic_candidates(decode_transactions(messages, keep=("partition", "offset", "timestamp")))
+
+
 def merge_purchases(current: PartTable, messages: DataFrame, version: int) -> DataFrame:
     """:func:`merge_current` for purchase messages."""
-    decoded = decode_transactions(messages, keep=("partition", "offset", "timestamp"))
-    return merge_current(current, topic_candidates(decoded), version)
+    return merge_current(current, purchase_candidates(messages), version)
 
 
 def follow_purchases(followed: Followed, current: PartTable, result: PartTable) -> WriteBatch:

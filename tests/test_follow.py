@@ -16,6 +16,7 @@ from tallyflow.plans import batch, inputs, windows
 from tallyflow.schema import ENVELOPE
 from tallyflow.sources.parts import PartTable
 from tallyflow.streaming import windows as win
+from tallyflow.streaming.follow import current_table, merge_with_news, merged_records, purchase_candidates
 from tallyflow.streaming.sinks import new_run
 
 T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
@@ -109,3 +110,20 @@ def test_a_change_made_again_after_a_failure_gives_the_same_table(spark):
     table.replace(frame([("b", 0), ("c", 0)]), frame([]), 2)
     assert table.read(spark).count() == 0 and not table.exists(spark)
     assert PartTable.open(spark, table.path, schema, "id").parts == 3
+
+
+def test_records_move_once_and_tell_what_is_news(spark, tmp_path):
+    table = current_table(spark, str(tmp_path / "t"), 3, fields=("transactionId", "totalAmount"))
+
+    def merge(version, *messages):
+        merged = merge_with_news(table, purchase_candidates(spark.createDataFrame(messages, ENVELOPE)), version)
+        return {row.transactionId: (row.src_offset, row.news) for row in merged.collect()}
+
+    merge(0, purchase(1, 1, "c", 0), purchase(2, 2, "c", 0), purchase(3, 3, "c", 0))
+    later = (purchase(4, 1, "c", 0, sent=1, product="p2"), purchase(5, 2, "c", 0, sent=1), purchase(6, 4, "c", 0, sent=1))
+    # Another product is news though the table does not keep it; the same purchase sent again is none.
+    assert merge(1, *later) == {"t1": (4, True), "t2": (5, False), "t3": (3, False), "t4": (6, True)}
+    assert merge(2, *later) == {"t1": (4, False), "t2": (5, False), "t3": (3, False), "t4": (6, False)}
+    assert table.read(spark).count() == 4
+    plan = merged_records(table, table.read(spark), table.read(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
