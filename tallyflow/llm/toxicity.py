@@ -213,9 +213,10 @@ def fit_toxicity(
         w.alias("word"), F.xxhash64(F.get("words", i - 1), F.get("words", i + 1)).alias("beside")))
     terms = F.array(F.col("word"), *(
         F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in STEMS))
+    # Words move once, before each becomes several terms: equal terms beside the same words are then in one task.
     support = (
         sample.select("toxic", words.alias("words")).select("toxic", F.explode(seen).alias("s")).select("toxic", "s.*")
-        .select("toxic", "beside", F.explode(terms).alias("term")).filter("term IS NOT NULL").distinct()
+        .repartition("beside").select("toxic", "beside", F.explode(terms).alias("term")).filter("term IS NOT NULL").distinct()
         .groupBy("term").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
     )
     support = stored(support.filter(F.col("toxic") + F.col("clean") >= min_support), "support")
