@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -13,9 +14,8 @@ from tokenizers import Tokenizer
 END_ID = 2
 #: A single blank between two visible characters always starts a new pre-token in byte-level BPE.
 _SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
-_SPACE_RUN = re.compile(r"\s\s")
 #: A word, the marks after it, a single line break and the next line's first word are separate pre-tokens as well.
-_WORD_AND_MARKS = re.compile(r"( ?[^\W\d_]+)([.,;:!?&%$#*]+)(?:(\n)([^\W\d_]+)([.,;:!?]+)?)?")
+_WORD_AND_MARKS = re.compile(r"([^\W\d_]+)([.,;:!?&%$#*]+)(?:(\n)([^\W\d_]+)([.,;:!?]+)?)?")
 #: Latin letters, digits or common marks alone are one pre-token, which the model codes without further splitting.
 _ONE_PRE_TOKEN = re.compile(r" ?(?:[A-Za-zÀ-ÖØ-öø-ʯ]+|[0-9]+|[.,;:!?&%$#*]+)")
 
@@ -28,6 +28,8 @@ def _byte_letters() -> dict[int, str]:
 
 
 _BYTE_LETTERS = _byte_letters()
+_BLANK = _BYTE_LETTERS[ord(" ")]
+_END = END_ID.to_bytes(4, "little")
 
 
 def default_tokenizer() -> str:
@@ -35,16 +37,30 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+class _UnsafeCut(Exception):
+    """A blank beside other white space, which may belong to the same pre-token."""
+
+
+class _Pieces(dict[str, bytes]):
+    """Ids of pieces, asked of ``missing`` where they are not known."""
+
+    def __init__(self, missing: Callable[[str], bytes]):
+        self.missing = missing
+
+    def __missing__(self, piece: str) -> bytes:
+        return self.missing(piece)
+
+
 class Encoder:
     """Encodes texts piece by piece and remembers the ids of pieces it has seen.
 
     Byte-level BPE never merges across a blank that follows a visible character,
     so encoding the pieces between such blanks gives the same ids as encoding the
     whole text, and a frequent word is encoded once.  ``remember`` bounds the
-    memory, at about 200 bytes a piece: beyond so many the encoder starts anew.
+    memory, at about 170 bytes a piece: the half not asked for lately is forgotten.
     """
 
-    def __init__(self, path: str, remember: int = 1_200_000):
+    def __init__(self, path: str, remember: int = 1_600_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
@@ -52,36 +68,50 @@ class Encoder:
         added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
         self.direct = not any(_ONE_PRE_TOKEN.fullmatch(token) for token in added)
         self.remember = remember
-        self.known: dict[str, bytes] = {}
+        #: Pieces that follow a blank, without it; ``older`` has those asked for before ``known`` was begun.
+        self.known, self.older = _Pieces(self._after_blank), {}
+        #: Marks, line breaks and words that begin a line.
+        self.part = lru_cache(1 << 16)(self._code)
 
     def encode(self, text: str | None) -> np.ndarray:
         """The text's ids and the end id, as little-endian unsigned 32-bit integers."""
-        text = text or ""
-        first, *rest = _SAFE_CUT.split(text) if _SPACE_RUN.search(text) else text.split(" ")
-        pieces = [first, *(" " + piece for piece in rest)] if rest else [first]
-        if missing := set(pieces).difference(self.known):
-            if len(self.known) + len(missing) > self.remember:
-                self.known.clear()
-                missing = set(pieces)
-            self._learn(missing)
-        return np.frombuffer(b"".join([*map(self.known.__getitem__, pieces), END_ID.to_bytes(4, "little")]), "<u4")
-
-    def _learn(self, pieces: set[str]) -> None:
-        known = self.known
-        joined = {piece: [*filter(None, m.groups())] for piece in pieces if (m := _WORD_AND_MARKS.fullmatch(piece))}
-        single = list({*pieces.difference(joined), *(part for parts in joined.values() for part in parts)}.difference(known))
-        mixed = []
-        for piece in single:
-            if self.direct and _ONE_PRE_TOKEN.fullmatch(piece):
-                ids = [token.id for token in self.model.tokenize(piece.encode().decode("latin-1").translate(_BYTE_LETTERS))]
-                known[piece] = struct.pack(f"<{len(ids)}I", *ids)
+        if len(self.known) > self.remember // 2:
+            self.known, self.older = _Pieces(self._after_blank), self.known
+        first, *rest = (text or "").split(" ")
+        try:
+            coded = [*map(self.known.__getitem__, rest)]
+        except _UnsafeCut:
+            first, *rest = _SAFE_CUT.split(text)
+            # Only the text's last piece can end in white space.
+            coded = [*map(self.known.__getitem__, rest[:-1]), *(self._code(" " + piece) for piece in rest[-1:])]
+        return np.frombuffer(b"".join([self._code(first), *coded, _END]), "<u4")
+
+    def _after_blank(self, piece: str) -> bytes:
+        """Ids of a blank and a piece that is not among the known ones."""
+        ids = self.older.pop(piece, None)
+        if ids is None:
+            if joined := _WORD_AND_MARKS.fullmatch(piece):
+                word, *parts = joined.groups("")
+                ids = self.known[word] + b"".join(map(self.part, parts))
+            elif not piece or piece[0].isspace() or piece[-1].isspace():
+                raise _UnsafeCut
+            else:
+                ids = self._code(" " + piece)
+        self.known[piece] = ids
+        return ids
+
+    def _code(self, piece: str) -> bytes:
+        if not piece:
+            return b""
+        if self.direct and _ONE_PRE_TOKEN.fullmatch(piece):
+            if piece.isascii():
+                letters = piece.replace(" ", _BLANK)
             else:
-                mixed.append(piece)
-        for piece, coded in zip(mixed, self.tokenizer.encode_batch_fast(mixed, add_special_tokens=False) if mixed else ()):
-            ids = coded.ids
-            known[piece] = struct.pack(f"<{len(ids)}I", *ids)
-        for piece, parts in joined.items():
-            known[piece] = b"".join([known[part] for part in parts])
+                letters = piece.encode().decode("latin-1").translate(_BYTE_LETTERS)
+            ids = [token.id for token in self.model.tokenize(letters)]
+        else:
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=1)

@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections import defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -42,6 +43,15 @@ def test_plain_words_need_no_splitting_by_the_tokenizer():
     assert encoder.encode(text).tolist() == plain_ids(text)
 
 
+def test_a_frequent_word_outlasts_a_full_memory():
+    encoder, coded = Encoder(default_tokenizer(), remember=4), []
+    model = encoder.model
+    encoder.model = SimpleNamespace(tokenize=lambda letters: coded.append(letters) or model.tokenize(letters))
+    for word in "one two three four five six seven eight".split():
+        encoder.encode(f"x often {word}")
+    assert coded.count("Ġoften") == 1
+
+
 @settings(max_examples=50, deadline=None)
 @given(st.lists(st.integers(0, range_coder.MAX_ID - 1) | st.integers(0, 3), max_size=300), st.integers(1, 40))
 def test_range_coder_round_trip(ids, times):
