@@ -208,18 +208,7 @@ def fit_toxicity(
         "labelled",
     )
 
-    words = F.filter(F.split(F.lower("text"), r"[^\p{L}']+"), lambda w: w != "")
-    seen = F.transform("words", lambda w, i: F.struct(
-        w.alias("word"), F.xxhash64(F.get("words", i - 1), F.get("words", i + 1)).alias("beside")))
-    terms = F.array(F.col("word"), *(
-        F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in STEMS))
-    # Words move once, before each becomes several terms: equal terms beside the same words are then in one task.
-    support = (
-        sample.select("toxic", words.alias("words")).select("toxic", F.explode(seen).alias("s")).select("toxic", "s.*")
-        .repartition("beside").select("toxic", "beside", F.explode(terms).alias("term")).filter("term IS NOT NULL").distinct()
-        .groupBy("term").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
-    )
-    support = stored(support.filter(F.col("toxic") + F.col("clean") >= min_support), "support")
+    support = stored(term_support(sample).filter(F.col("toxic") + F.col("clean") >= min_support), "support")
     # A word's chance share is that of all words, not of documents: toxic ones may be longer.
     total = support.agg(F.sum("toxic"), F.sum("clean")).first()
     toxic_share = (total[0] or 0) / max(1, (total[0] or 0) + (total[1] or 0))
@@ -240,6 +229,21 @@ def fit_toxicity(
     return model
 
 
+def term_support(sample: DataFrame) -> DataFrame:
+    """``term, toxic, clean``: for every word and word beginning, how many different neighbours it has in either text."""
+    words = F.filter(F.split(F.lower("text"), r"[^\p{L}']+"), lambda w: w != "")
+    seen = F.transform("words", lambda w, i: F.struct(
+        w.alias("word"), F.xxhash64(F.get("words", i - 1), F.get("words", i + 1)).alias("beside")))
+    terms = F.array(F.col("word"), *(
+        F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in STEMS))
+    # Words move once, before each becomes several terms: equal terms beside the same words are then in one task.
+    return (
+        sample.select("toxic", words.alias("words")).select("toxic", F.explode(seen).alias("s")).select("toxic", "s.*")
+        .repartition("beside").select("toxic", "beside", F.explode(terms).alias("term")).filter("term IS NOT NULL").distinct()
+        .groupBy("term").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
+    )
+
+
 def _pattern_counts(sample: DataFrame, model: ToxicityModel) -> DataFrame:
     """``pattern, docs, toxic``: a handful of rows, one for each pattern that occurs."""
 

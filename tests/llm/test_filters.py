@@ -12,7 +12,7 @@ from tallyflow.llm.decontamination import MASKS, MIN_WORDS, benchmark_overlaps,
 from tallyflow.llm.language_id import fit_languages, identify_languages
 from tallyflow.llm.secret_scan import scan_secrets
 from tallyflow.llm.sharding import assign_shards, write_shards
-from tallyflow.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_scorer
+from tallyflow.llm.toxicity import ToxicityModel, fit_toxicity, term_support, toxicity_scorer
 
 
 def test_shards_fit_and_their_prefixes_do_not_overlap(make_docs, texts):
@@ -180,3 +180,12 @@ def test_composed_transducers_write_what_surrounds_a_trigger():
         "you blorb, never kill": ["insult target", "threat target negated"], "you are kind": [], "": [],
     }
     assert {text: [pattern for pattern, _ in model.matches(text)] for text in patterns} == patterns
+
+
+def test_words_are_shuffled_before_they_become_terms(spark):
+    sample = spark.createDataFrame([("you fool, you fools", True), ("you fool", False)], "text string, toxic boolean")
+    support = term_support(sample)
+    assert {row.term: (row.toxic, row.clean) for row in support.collect()} == {
+        "you": (2, 1), "fool": (1, 1), "fool*": (2, 1), "fools": (1, 0), "fools*": (1, 0)}
+    plan = support._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange" in line and "beside" in line and "term" in line]
