@@ -16,6 +16,11 @@ END_ID = 2
 _SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 #: A word, the marks after it, a single line break and the next line's first word are separate pre-tokens as well.
 _WORD_AND_MARKS = re.compile(r"([^\W\d_]+)([.,;:!?&%$#*]+)(?:(\n)([^\W\d_]+)([.,;:!?]+)?)?")
+#: Marks between a letter and white space, and a line break between such marks and a letter, are separate as well.
+_MARKS = re.compile(r"([.,;:!?&%$#*](?<=[^\W\d_].)[.,;:!?&%$#*]*)(?=[ \n])")
+_LINE_BREAK = re.compile(r"\n(?<=[.,;:!?&%$#*]\n)(?=[^\W\d_])")
+#: Stands before a piece that does not follow a blank.
+_JOINED = "\0"
 #: Latin letters, digits or common marks alone are one pre-token, which the model codes without further splitting.
 _ONE_PRE_TOKEN = re.compile(r" ?(?:[A-Za-zÀ-ÖØ-öø-ʯ]+|[0-9]+|[.,;:!?&%$#*]+)")
 
@@ -77,7 +82,11 @@ class Encoder:
         """The text's ids and the end id, as little-endian unsigned 32-bit integers."""
         if len(self.known) > self.remember // 2:
             self.known, self.older = _Pieces(self._after_blank), self.known
-        first, *rest = (text or "").split(" ")
+        text = text or ""
+        if _JOINED in text:
+            return np.frombuffer(self._code(text) + _END, "<u4")
+        # Words without their marks repeat far more often.
+        first, *rest = _LINE_BREAK.sub(r"\n \0", _MARKS.sub(r" \0\1", text)).split(" ")
         try:
             coded = [*map(self.known.__getitem__, rest)]
         except _UnsafeCut:
@@ -90,7 +99,11 @@ class Encoder:
         """Ids of a blank and a piece that is not among the known ones."""
         ids = self.older.pop(piece, None)
         if ids is None:
-            if joined := _WORD_AND_MARKS.fullmatch(piece):
+            if self.direct and piece.isascii() and piece.isalpha():
+                ids = self._code_letters(_BLANK + piece)
+            elif piece[:1] == _JOINED:
+                ids = self._code(piece[1:])
+            elif joined := _WORD_AND_MARKS.fullmatch(piece):
                 word, *parts = joined.groups("")
                 ids = self.known[word] + b"".join(map(self.part, parts))
             elif not piece or piece[0].isspace() or piece[-1].isspace():
@@ -108,9 +121,13 @@ class Encoder:
                 letters = piece.replace(" ", _BLANK)
             else:
                 letters = piece.encode().decode("latin-1").translate(_BYTE_LETTERS)
-            ids = [token.id for token in self.model.tokenize(letters)]
-        else:
-            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+            return self._code_letters(letters)
+        ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _code_letters(self, letters: str) -> bytes:
+        """Ids of one pre-token that is written in the vocabulary's letters."""
+        ids = [token.id for token in self.model.tokenize(letters)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
 

@@ -36,6 +36,21 @@ def test_words_have_the_ids_of_the_whole_text(text):
     assert Encoder(default_tokenizer()).encode(text).tolist() == plain_ids(text)
 
 
+# Texts with odd marks and zero characters, made up for the test.
+@pytest.mark.parametrize("text", [
+    "one, two. Three!\nFour... five_, six.,\n seven.\n\nEight? ",
+    "one \0, two\0.\nThree", "\0", "x², y½.\nZ", ",. a\n.b",
+])
+def test_marks_and_line_breaks_have_the_ids_of_the_whole_text(text):
+    assert Encoder(default_tokenizer()).encode(text).tolist() == plain_ids(text)
+
+
+def test_a_word_is_remembered_without_its_marks():
+    encoder = Encoder(default_tokenizer())
+    encoder.encode("a word, word. word!\nA word; end")
+    assert [piece for piece in encoder.known if "word" in piece] == ["word"]
+
+
 def test_plain_words_need_no_splitting_by_the_tokenizer():
     text = "Ein schöner Tag, 12 Uhr! Déjà vu..."
     encoder = Encoder(default_tokenizer())
@@ -58,6 +73,29 @@ def test_range_coder_round_trip(ids, times):
     assert range_coder.decode(range_coder.encode(np.array(ids * times))).tolist() == ids * times
 
 
+def test_coded_size_follows_the_frequency_of_ids():
+    ids = np.random.default_rng(1).geometric(0.02, 200_000) * 997 % 50_000
+    shares = np.unique(ids, return_counts=True)[1] / len(ids)
+    assert len(range_coder.encode(ids)) * 8 < 1.05 * len(ids) * -(shares * np.log2(shares)).sum()
+
+
+def test_successors_of_one_and_of_two_ids_are_predicted():
+    rng = np.random.default_rng(1)
+    first = rng.integers(0, 200, 40_000)
+    after_one = np.stack([first, first + 1000], axis=1).reshape(-1)
+    pairs = rng.integers(0, 30, (40_000, 2))
+    after_two = np.column_stack([pairs, 1000 + (pairs[:, 0] * 7 + pairs[:, 1] * 11) % 30]).reshape(-1)
+    assert len(range_coder.encode(after_one)) * 8 < 1.25 * len(first) * np.log2(200)
+    assert len(range_coder.encode(after_two)) * 8 < 1.25 * len(pairs) * 2 * np.log2(30)
+
+
+def test_damaged_predictions_are_noticed():
+    data = bytearray(range_coder.encode(np.arange(10_000)))
+    data[40] ^= 1
+    with pytest.raises(ValueError, match="damaged"):
+        range_coder.decode(bytes(data))
+
+
 def test_damaged_segments_are_noticed():
     data = bytearray(range_coder.encode(np.arange(10_000)))
     data[-200] ^= 1
